@@ -1,0 +1,37 @@
+"""Recoding expressions driven by the code lists."""
+
+from __future__ import annotations
+
+from itertools import chain
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from shelterstar.codes import MISSING_OUTCOME_TYPE_ID, OUTCOME_LABELS, OUTCOME_TYPE_IDS, SEX_CODES
+
+
+def _lookup(mapping: dict, key: Column) -> Column:
+    pairs = [F.lit(v) for v in chain.from_iterable(mapping.items())]
+    return F.try_element_at(F.create_map(*pairs), key)
+
+
+def sex_code(sex_upon_outcome: Column) -> Column:
+    """M for a male label, F for a female label, null otherwise (Unknown, missing or unlisted)."""
+    return _lookup({k: v[0] for k, v in SEX_CODES.items() if v[0] is not None}, sex_upon_outcome)
+
+
+def fixed_status(sex_upon_outcome: Column) -> Column:
+    """True for Neutered or Spayed, false for Intact, null otherwise."""
+    return _lookup({k: v[1] for k, v in SEX_CODES.items() if v[1] is not None}, sex_upon_outcome)
+
+
+def outcome_type_id(outcome_type: Column) -> Column:
+    """Id of an outcome label; a missing (null) type is the id of 'NA'.
+
+    Labels outside the code list give null, so callers can reject them; the input is
+    expected to have missing-value tokens already turned into null.
+    """
+    ids = {k: OUTCOME_TYPE_IDS[k] for k in OUTCOME_LABELS}
+    return F.when(outcome_type.isNull(), F.lit(MISSING_OUTCOME_TYPE_ID)).otherwise(
+        _lookup(ids, outcome_type)
+    )
