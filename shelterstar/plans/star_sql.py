@@ -183,3 +183,80 @@ SELECT animal_id,
   row_number() OVER (PARTITION BY animal_id ORDER BY ts, src_row)
     = count(*) OVER (PARTITION BY animal_id) AS is_current
 FROM starts"""
+
+_DIM_ANIMALS = "(SELECT DISTINCT animal_id, name, dob, sex, animal_type, breed, color FROM clean_star_rows)"
+_DIM_DATES = "(SELECT DISTINCT date_id, CAST(ts AS DATE) AS date, year(ts) AS year, month(ts) AS month, day(ts) AS day FROM clean_star_rows)"
+_FACT = "(SELECT row_number() OVER (ORDER BY src_row) AS outcome_id, * FROM clean_star_rows)"
+_TYPE_IDS = "(SELECT unnest(range(1, 12)) AS outcome_type_id, 'x' AS outcome_type)"
+
+CHECK_UNIQUE_KEY_SQL = CLEAN_STAR_ROWS_CTE + f"""
+SELECT animal_id, count(*) AS n_rows FROM {_DIM_ANIMALS}
+GROUP BY animal_id HAVING count(*) > 1 OR animal_id IS NULL"""
+
+CHECK_FOREIGN_KEY_SQL = CLEAN_STAR_ROWS_CTE + f"""
+SELECT outcome_id, 'animal_id' AS column_name, animal_id AS value FROM {_FACT} f
+WHERE animal_id IS NOT NULL AND animal_id NOT IN (SELECT animal_id FROM {_DIM_ANIMALS} WHERE animal_id IS NOT NULL)
+UNION ALL
+SELECT outcome_id, 'date_id', date_id FROM {_FACT} f
+WHERE date_id IS NOT NULL AND date_id NOT IN (SELECT date_id FROM {_DIM_DATES})
+UNION ALL
+SELECT outcome_id, 'outcome_type_id', CAST(outcome_type_id AS VARCHAR) FROM {_FACT} f
+WHERE outcome_type_id IS NOT NULL AND outcome_type_id NOT IN (SELECT outcome_type_id FROM {_TYPE_IDS})"""
+
+CHECK_NOT_NULL_SQL = CLEAN_STAR_ROWS_CTE + f"""
+SELECT 'dim_animals' AS table_name, 'animal_id' AS column_name, count(*) FILTER (WHERE animal_id IS NULL) AS null_rows FROM {_DIM_ANIMALS}
+UNION ALL SELECT 'dim_animals', 'animal_type', count(*) FILTER (WHERE animal_type IS NULL) FROM {_DIM_ANIMALS}
+UNION ALL SELECT 'dim_outcome_types', 'outcome_type_id', 0
+UNION ALL SELECT 'dim_outcome_types', 'outcome_type', 0
+UNION ALL SELECT 'dim_dates', 'date_id', count(*) FILTER (WHERE date_id IS NULL) FROM {_DIM_DATES}
+UNION ALL SELECT 'dim_dates', 'date', count(*) FILTER (WHERE date IS NULL) FROM {_DIM_DATES}
+UNION ALL SELECT 'dim_dates', 'year', count(*) FILTER (WHERE year IS NULL) FROM {_DIM_DATES}
+UNION ALL SELECT 'dim_dates', 'month', count(*) FILTER (WHERE month IS NULL) FROM {_DIM_DATES}
+UNION ALL SELECT 'dim_dates', 'day', count(*) FILTER (WHERE day IS NULL) FROM {_DIM_DATES}
+UNION ALL SELECT 'fct_outcomes', 'animal_id', count(*) FILTER (WHERE animal_id IS NULL) FROM clean_star_rows
+UNION ALL SELECT 'fct_outcomes', 'date_id', count(*) FILTER (WHERE date_id IS NULL) FROM clean_star_rows
+UNION ALL SELECT 'fct_outcomes', 'time', count(*) FILTER (WHERE time IS NULL) FROM clean_star_rows
+UNION ALL SELECT 'fct_outcomes', 'outcome_type_id', count(*) FILTER (WHERE outcome_type_id IS NULL) FROM clean_star_rows"""
+
+CHECK_MAX_LENGTH_SQL = CLEAN_STAR_ROWS_CTE + f"""
+SELECT 'dim_animals' AS table_name, 'animal_id' AS column_name, animal_id AS value,
+  CAST(length(animal_id) AS INTEGER) AS length, count(*) AS n_rows
+FROM {_DIM_ANIMALS} WHERE length(animal_id) > 7 GROUP BY animal_id
+UNION ALL SELECT 'dim_animals', 'sex', sex, CAST(length(sex) AS INTEGER), count(*)
+FROM {_DIM_ANIMALS} WHERE length(sex) > 1 GROUP BY sex
+UNION ALL SELECT 'dim_dates', 'date_id', date_id, CAST(length(date_id) AS INTEGER), count(*)
+FROM {_DIM_DATES} WHERE length(date_id) > 8 GROUP BY date_id
+UNION ALL SELECT 'fct_outcomes', 'animal_id', animal_id, CAST(length(animal_id) AS INTEGER), count(*)
+FROM clean_star_rows WHERE length(animal_id) > 7 GROUP BY animal_id
+UNION ALL SELECT 'fct_outcomes', 'date_id', date_id, CAST(length(date_id) AS INTEGER), count(*)
+FROM clean_star_rows WHERE length(date_id) > 8 GROUP BY date_id"""
+
+CHECK_CODE_LISTS_SQL = CLEAN_STAR_ROWS_CTE + """
+SELECT 'outcome_type' AS column_name, m_type AS value, count(*) AS n_rows FROM tok
+WHERE m_type IS NOT NULL AND m_type NOT IN ('Adoption','Transfer','Return to Owner','Euthanasia','Died',
+  'Rto-Adopt','Disposal','Missing','Relocate','Stolen') GROUP BY m_type
+UNION ALL
+SELECT 'sex_upon_outcome', m_sex, count(*) FROM tok
+WHERE m_sex IS NOT NULL AND m_sex NOT IN ('Neutered Male','Spayed Female','Intact Male','Intact Female','Unknown')
+GROUP BY m_sex"""
+
+OUTCOME_ROW_VALIDATION_SQL = CLEAN_STAR_ROWS_CTE + """
+, v AS (
+  SELECT src_row, p_ts, m_type, m_sex, animal_id, m_dob,
+    CASE WHEN regexp_full_match(m_dob, '\\d{2}/\\d{2}/\\d{4}') THEN CAST(try_strptime(m_dob, '%m/%d/%Y') AS DATE) END AS p_dob
+  FROM tok)
+SELECT src_row, 'bad_datetime' AS reason FROM v WHERE p_ts IS NULL
+UNION ALL SELECT src_row, 'bad_outcome_type' FROM v WHERE m_type IS NOT NULL AND m_type NOT IN
+  ('Adoption','Transfer','Return to Owner','Euthanasia','Died','Rto-Adopt','Disposal','Missing','Relocate','Stolen')
+UNION ALL SELECT src_row, 'bad_sex' FROM v WHERE m_sex IS NOT NULL AND m_sex NOT IN
+  ('Neutered Male','Spayed Female','Intact Male','Intact Female','Unknown')
+UNION ALL SELECT src_row, 'long_animal_id' FROM v WHERE length(animal_id) > 7
+UNION ALL SELECT src_row, 'bad_birth_date' FROM v WHERE m_dob IS NOT NULL AND p_dob IS NULL
+UNION ALL SELECT src_row, 'birth_after_outcome' FROM v WHERE p_dob > CAST(p_ts AS DATE)"""
+
+REPEATED_EXPORT_LINES_SQL = """
+SELECT min(src_row) AS first_src_row, count(*) AS n_rows, count(DISTINCT export_file) AS n_files
+FROM outcome_rows
+GROUP BY animal_id, name, datetime, monthyear, date_of_birth, outcome_type, outcome_subtype,
+  animal_type, sex_upon_outcome, age_upon_outcome, breed, color
+HAVING count(*) > 1"""
