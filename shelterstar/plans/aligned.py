@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -161,20 +162,22 @@ ALIGNED_SCHEMAS = {
 def load_aligned(raw: DataFrame, target: str) -> dict[str, int]:
     """Append the wide table and the aligned star under target (tables are created if absent).
 
-    The cleaned rows are written once as the wide table; the star tables are projections
-    of what was written, so the input is parsed only once.  The quarantine goes to
-    ``target/quarantine``.  Returns the rows written per table.
+    The cleaned rows of this run are kept (memory and disk) while the five tables are
+    appended, so the input is parsed once; lost cached blocks are recomputed from the input.
+    The quarantine goes to ``target/quarantine``.  Returns the rows written per table.
     """
-    spark = raw.sparkSession
     table_append(aligned_quarantine_from(raw), f"{target}/quarantine")
-    table_append(aligned_rows_from(raw), f"{target}/outcomes", WIDE_SCHEMA)
-    written = spark.read.parquet(f"{target}/outcomes")
-    star_tables = aligned_star_from(written)
-    counts = {"outcomes": written.count()}
-    for name in ("dim_animal", "dim_time", "dim_outcometype", "fct_animal"):
-        table_append(star_tables[name], f"{target}/{name}", ALIGNED_SCHEMAS[name])
-        counts[name] = counts["outcomes"]
-    return counts
+    wide = aligned_rows_from(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {}
+        tables = {"outcomes": wide, **aligned_star_from(wide)}
+        for name in ("outcomes", "dim_animal", "dim_time", "dim_outcometype", "fct_animal"):
+            observed = Observation(name)
+            table_append(tables[name].observe(observed, F.count(F.lit(1)).alias("rows")), f"{target}/{name}", ALIGNED_SCHEMAS[name])
+            counts[name] = observed.get["rows"]
+        return counts
+    finally:
+        wide.unpersist()
 
 
 # -- reports ---------------------------------------------------------------------------------

@@ -35,8 +35,8 @@ def test_load_creates_then_appends(spark, sf001):
     raw = read_outcome_rows(spark, sf001)
     first = A.load_aligned(raw, target)
     second = A.load_aligned(raw, target)
-    assert second["outcomes"] == 2 * first["outcomes"]
-    for name in ("dim_animal", "dim_time", "dim_outcometype", "fct_animal"):
+    assert second == first
+    for name in ("outcomes", "dim_animal", "dim_time", "dim_outcometype", "fct_animal"):
         assert spark.read.parquet(f"{target}/{name}").count() == 2 * first["outcomes"]
     quarantine = spark.read.parquet(f"{target}/quarantine")
     assert quarantine.count() > 0 and set(r[0] for r in quarantine.select("reason").distinct().collect()) == {"bad_datetime"}
