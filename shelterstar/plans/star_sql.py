@@ -260,3 +260,15 @@ FROM outcome_rows
 GROUP BY animal_id, name, datetime, monthyear, date_of_birth, outcome_type, outcome_subtype,
   animal_type, sex_upon_outcome, age_upon_outcome, breed, color
 HAVING count(*) > 1"""
+
+STAR_BUILD_LOAD_SQL = CLEAN_STAR_ROWS_CTE + f"""
+, dac AS (SELECT *, count(*) OVER (PARTITION BY animal_id) AS n FROM {_DIM_ANIMALS}),
+v AS (
+  SELECT 'dim_animals' AS t, count(*) AS r,
+    count(*) FILTER (WHERE animal_id IS NULL OR n > 1 OR length(animal_id) > 7 OR animal_type IS NULL) AS b
+  FROM dac
+  UNION ALL SELECT 'dim_dates', count(*), 0 FROM (SELECT DISTINCT date_id FROM clean_star_rows)
+  UNION ALL SELECT 'dim_outcome_types', 11, 0
+  UNION ALL SELECT 'fct_outcomes', count(*), count(*) FILTER (WHERE animal_id IS NULL OR date_id IS NULL
+    OR time IS NULL OR outcome_type_id IS NULL OR length(animal_id) > 7) FROM clean_star_rows)
+SELECT t AS table_name, r AS rows, b AS violations, (SELECT max(b) FROM v) = 0 AS published FROM v"""
