@@ -68,6 +68,11 @@ def month_name_padded(ts: Column) -> Column:
     return F.rpad(F.date_format(ts, "MMMM"), 9, " ")
 
 
-def local_date(instant: Column, zone: str) -> Column:
-    """Calendar date of an instant in the given zone, with its daylight-saving rules."""
-    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), instant.cast("timestamp_ntz")))
+def local_date(instant: Column, zone: str, session_zone: str) -> Column:
+    """Calendar date of an instant (a zoned timestamp) in zone, with its daylight-saving rules.
+
+    The instant is first rendered as wall time of the session zone (what a cast to
+    timestamp_ntz does), then converted from that zone to the target zone.
+    """
+    wall = instant.cast("timestamp_ntz")
+    return F.to_date(F.convert_timezone(F.lit(session_zone), F.lit(zone), wall))

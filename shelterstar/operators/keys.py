@@ -43,19 +43,26 @@ def number_rows(
     partition_cols: Sequence[str] = (),
     prefix_cols: Sequence[str] = (),
     tie_cols: Sequence[str] = (),
+    bucket_col: str | None = None,
     target_buckets: int = 1 << 16,
 ) -> DataFrame:
-    """Add out_col: 1-based position of each row ordered by (prefix_cols, order_col, tie_cols)
-    within each partition_cols group, with no gaps.
+    """Add out_col: 1-based position of each row ordered by
+    (prefix_cols, bucket_col, order_col, tie_cols) within each partition_cols group, no gaps.
 
-    order_col must be integral.  Runs one small aggregate for the column's range, one partial
-    aggregate for bucket sizes, and one shuffle to number rows within buckets.
+    Without bucket_col, order_col must be integral: one small aggregate finds its range and
+    the rows are cut into at most target_buckets buckets of equal width.  With bucket_col
+    (for example the page a record came from), that column is the bucket and no range pass
+    is needed.  Then one partial aggregate counts bucket sizes and one shuffle numbers rows
+    within buckets.
     """
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return df.withColumn(out_col, F.lit(None).cast("bigint"))
-    width = max(1, -(-(int(hi) - int(lo) + 1) // target_buckets))
-    b = df.withColumn(_BUCKET, ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    if bucket_col is not None:
+        b = df.withColumn(_BUCKET, F.col(bucket_col))
+    else:
+        lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+        if lo is None:
+            return df.withColumn(out_col, F.lit(None).cast("bigint"))
+        width = max(1, -(-(int(hi) - int(lo) + 1) // target_buckets))
+        b = df.withColumn(_BUCKET, ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
     keys = [*partition_cols, *prefix_cols, _BUCKET]
     counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COUNT))
     w = Window.partitionBy(*partition_cols).orderBy(*prefix_cols, _BUCKET)
@@ -70,26 +77,28 @@ def number_rows(
 def first_seen_keys(
     df: DataFrame,
     value_cols: Sequence[str],
-    order_col: str,
+    order_cols: Sequence[str],
     key_col: str,
     partition_cols: Sequence[str] = (),
-    prefix_cols: Sequence[str] = (),
+    bucket_col: str | None = None,
 ) -> DataFrame:
     """Distinct value_cols rows per partition_cols group, numbered 1..n in order of first appearance.
 
-    Appearance order is (prefix_cols, order_col) of the input rows; nulls compare equal.
-    The distinct step is a partial-then-final aggregate, so a hot value is combined map-side.
+    Appearance order is the lexicographic order of order_cols (unique per row within a
+    group); nulls in value_cols compare equal.  bucket_col, if given, must be one of
+    order_cols and is used as the numbering bucket (see number_rows).  The distinct step is a
+    partial-then-final aggregate, so a hot value is combined map-side.
     """
-    first = F.min(F.struct(*[F.col(c) for c in prefix_cols], F.col(order_col).alias("__o"))).alias("__first")
+    first = F.min(F.struct(*[F.col(c).alias(f"__o{i}") for i, c in enumerate(order_cols)])).alias("__first")
     distinct = df.groupBy(*partition_cols, *value_cols).agg(first)
     flat = distinct.select(
-        *partition_cols,
-        *value_cols,
-        *[F.col(f"__first.{c}").alias(f"__p_{c}") for c in prefix_cols],
-        F.col("__first.__o").alias("__o"),
+        *partition_cols, *value_cols, *[F.col(f"__first.__o{i}").alias(f"__o{i}") for i in range(len(order_cols))]
     )
+    names = [f"__o{i}" for i in range(len(order_cols))]
+    bucket = names[list(order_cols).index(bucket_col)] if bucket_col is not None else None
+    prefix = [n for n in names[:-1] if n != bucket]
     numbered = number_rows(
-        flat, "__o", key_col, partition_cols=partition_cols, prefix_cols=[f"__p_{c}" for c in prefix_cols]
+        flat, names[-1], key_col, partition_cols=partition_cols, prefix_cols=prefix, bucket_col=bucket
     )
     return numbered.select(*partition_cols, key_col, *value_cols)
 
