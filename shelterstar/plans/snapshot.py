@@ -13,7 +13,7 @@ page, and the table of pages is small.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,20 +119,25 @@ def _landed_rows(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+_DIM_KEYS = {"dim_animal_versions": "animal_key", "dim_months": "date_key", "dim_observed_outcomes": "outcome_type_key"}
+
+
 def _check_star(tables: dict[str, DataFrame]) -> list[str]:
-    """Problems found: repeated dimension keys, or fact keys missing from a dimension."""
+    """Problems found: repeated dimension keys, or fact keys null or missing from a dimension.
+
+    One aggregate per dimension for its key, and one pass over the fact joined to the
+    three key sets.
+    """
     problems = []
-    keys = {"dim_animal_versions": "animal_key", "dim_months": "date_key", "dim_observed_outcomes": "outcome_type_key"}
     fact = tables["fct_keyed"]
-    for dim, key in keys.items():
+    flagged = fact
+    for dim, key in _DIM_KEYS.items():
         d = tables[dim]
         if d.groupBy(key).count().where("count > 1").limit(1).count():
             problems.append(f"{dim}.{key} repeated")
-        present = fact.where(F.col(key).isNotNull())
-        if present.join(d.select(key), key, "left_anti").limit(1).count():
-            problems.append(f"fct_keyed.{key} missing from {dim}")
-        if fact.where(F.col(key).isNull()).limit(1).count():
-            problems.append(f"fct_keyed.{key} null")
+        flagged = flagged.join(d.select(key, F.lit(True).alias(f"__in_{key}")), key, "left")
+    missing = flagged.agg(*[F.count_if(F.col(f"__in_{k}").isNull()).alias(k) for k in _DIM_KEYS.values()]).first()
+    problems.extend(f"fct_keyed.{k} null or missing from its dimension" for k in _DIM_KEYS.values() if missing[k])
     return problems
 
 
@@ -151,18 +156,26 @@ def refresh_snapshot_star(spark: SparkSession, pages: DataFrame, run_date, base:
     try:
         if clean.limit(1).count() == 0:
             return []
-        tables = snapshot_star_from(clean)
+        dims = {
+            "dim_animal_versions": dim_animal_versions_from(clean),
+            "dim_months": dim_months_from(clean),
+            "dim_observed_outcomes": dim_observed_outcomes_from(clean),
+        }
         staged = {}
-        for name, df in tables.items():
-            table_replace(df.drop("snapshot_date"), f"{base}/staging/{name}")
+        for name, df in dims.items():
+            table_replace(df, f"{base}/staging/{name}")
             staged[name] = spark.read.parquet(f"{base}/staging/{name}")
+        table_replace(fct_keyed_from(clean, staged), f"{base}/staging/fct_keyed")
+        staged["fct_keyed"] = spark.read.parquet(f"{base}/staging/fct_keyed")
+        staged = {name: df.drop("snapshot_date") for name, df in staged.items()}
         problems = _check_star(staged)
         if problems:
             raise ValueError(f"snapshot star for {run_date} failed its checks: {problems}")
         out = []
         for published, name in PUBLISHED.items():
-            table_replace(staged[name], f"{base}/published/{published}")
-            out.append((run_date, published, spark.read.parquet(f"{base}/published/{published}").count()))
+            observed = Observation(published)
+            table_replace(staged[name].observe(observed, F.count(F.lit(1)).alias("rows")), f"{base}/published/{published}")
+            out.append((run_date, published, observed.get["rows"]))
         return out
     finally:
         clean.unpersist()
