@@ -272,3 +272,15 @@ v AS (
   UNION ALL SELECT 'fct_outcomes', count(*), count(*) FILTER (WHERE animal_id IS NULL OR date_id IS NULL
     OR time IS NULL OR outcome_type_id IS NULL OR length(animal_id) > 7) FROM clean_star_rows)
 SELECT t AS table_name, r AS rows, b AS violations, (SELECT max(b) FROM v) = 0 AS published FROM v"""
+
+STAR_APPEND_EXPORTS_SQL = r"""
+WITH files AS (SELECT src_row AS s, export_file FROM outcome_rows)
+""".replace("WITH files", "WITH files") + CLEAN_STAR_ROWS_CTE.replace("WITH tok AS", ", tok AS", 1) + """
+SELECT row_number() OVER (ORDER BY f.export_file, c.src_row) AS outcome_id, animal_id, date_id, time,
+  outcome_type_id, outcome_subtype, is_fixed
+FROM clean_star_rows c JOIN files f ON f.s = c.src_row"""
+
+ANIMAL_DIM_UPSERT_SQL = CLEAN_STAR_ROWS_CTE + """
+SELECT animal_id, name, dob, sex, animal_type, breed, color, ts AS last_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY animal_id ORDER BY ts DESC, src_row DESC) AS rn
+  FROM clean_star_rows) WHERE rn = 1"""
