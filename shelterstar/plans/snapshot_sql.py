@@ -100,3 +100,5 @@ UNION ALL SELECT snapshot_date, 'datedimension', count(*) FROM (
 UNION ALL SELECT snapshot_date, 'outcomedimension', count(*) FROM (
   SELECT DISTINCT snapshot_date, outcome_type FROM clean) GROUP BY 1
 UNION ALL SELECT snapshot_date, 'outcomesfact', count(*) FROM clean GROUP BY 1"""
+
+STREAM_FEED_LANDING_SQL = FEED_SNAPSHOT_LAND_SQL

@@ -284,3 +284,33 @@ ANIMAL_DIM_UPSERT_SQL = CLEAN_STAR_ROWS_CTE + """
 SELECT animal_id, name, dob, sex, animal_type, breed, color, ts AS last_ts FROM (
   SELECT *, row_number() OVER (PARTITION BY animal_id ORDER BY ts DESC, src_row DESC) AS rn
   FROM clean_star_rows) WHERE rn = 1"""
+
+STREAM_EXPORT_INGEST_SQL = CLEAN_STAR_ROWS_CTE + """
+, raw AS (SELECT * FROM outcome_rows),
+firsts AS (
+  SELECT min(src_row) AS src_row FROM raw JOIN clean_star_rows c USING (src_row)
+  GROUP BY raw.animal_id, raw.name, raw.datetime, raw.monthyear, raw.date_of_birth, raw.outcome_type,
+    raw.outcome_subtype, raw.animal_type, raw.sex_upon_outcome, raw.age_upon_outcome, raw.breed, raw.color)
+SELECT c.src_row, animal_id, name, dob, sex, is_fixed, animal_type, breed, color, ts, date_id, time,
+  outcome_type_id, outcome_subtype
+FROM clean_star_rows c JOIN firsts USING (src_row)"""
+
+STREAM_DAILY_COUNTS_SQL = STREAM_EXPORT_INGEST_SQL.replace(
+    """SELECT c.src_row, animal_id, name, dob, sex, is_fixed, animal_type, breed, color, ts, date_id, time,
+  outcome_type_id, outcome_subtype
+FROM clean_star_rows c JOIN firsts USING (src_row)""",
+    """SELECT CAST(c.ts AS DATE) AS date, outcome_type_id, count(*) AS ct
+FROM clean_star_rows c JOIN firsts USING (src_row) GROUP BY 1, 2""",
+)
+
+STREAM_WEEKLY_COUNTS_WATERMARKED_SQL = CLEAN_STAR_ROWS_CTE + r"""
+, g AS (
+  SELECT c.ts, CAST(regexp_extract(o.export_file, '(\d{4}-\d{2}-\d{2})\.csv$', 1) AS DATE) AS export_date
+  FROM clean_star_rows c JOIN outcome_rows o USING (src_row)),
+em AS (SELECT export_date, max(ts) AS m FROM g GROUP BY 1),
+wm AS (SELECT export_date, max(m) OVER (ORDER BY export_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+         - INTERVAL 28 DAY AS wm FROM em)
+SELECT CAST(date_trunc('week', ts) AS DATE) AS week_start,
+  count(*) FILTER (WHERE NOT late) AS ct, count(*) FILTER (WHERE late) AS late_rows
+FROM (SELECT g.ts, COALESCE(g.ts < wm.wm, false) AS late FROM g JOIN wm USING (export_date))
+GROUP BY 1"""
