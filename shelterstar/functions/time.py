@@ -10,33 +10,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_US_TIME = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2}):(\d{2}) (AM|PM)$"
-_ISO_MINUTE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$"
-_US_DATE = r"^(\d{2})/(\d{2})/(\d{4})$"
+_US_TIME = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$"
+_ISO_MINUTE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
+_US_DATE = r"^\d{2}/\d{2}/\d{4}$"
 
 
-def _part(c: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(c, pattern, i).try_cast("int")
+def _int(c: Column, pos: int, length: int) -> Column:
+    """Integer at a fixed 1-based position (the shape is checked by a pattern first)."""
+    return F.substring(c, pos, length).try_cast("int")
 
 
 def parse_us_time(c: Column) -> Column:
-    """'MM/dd/yyyy hh:mm:ss AM|PM' as timestamp_ntz; null unless it is a real time."""
-    p = _US_TIME
-    h12 = _part(c, p, 4)
-    hour = F.when(F.regexp_extract(c, p, 7) == "PM", h12 % 12 + 12).otherwise(h12 % 12)
-    ts = F.try_make_timestamp_ntz(
-        _part(c, p, 3), _part(c, p, 1), _part(c, p, 2), hour, _part(c, p, 5), _part(c, p, 6)
-    )
-    return F.when(c.rlike(p) & (h12 >= 1) & (h12 <= 12), ts)
+    """'MM/dd/yyyy hh:mm:ss AM|PM' as timestamp_ntz; null unless it is a real time.
+
+    The shape is fixed-width, so one pattern check and fixed-position substrings suffice.
+    """
+    h12 = _int(c, 12, 2)
+    hour = F.when(F.substring(c, 21, 2) == "PM", h12 % 12 + 12).otherwise(h12 % 12)
+    ts = F.try_make_timestamp_ntz(_int(c, 7, 4), _int(c, 1, 2), _int(c, 4, 2), hour, _int(c, 15, 2), _int(c, 18, 2))
+    return F.when(c.rlike(_US_TIME) & (h12 >= 1) & (h12 <= 12), ts)
 
 
 def parse_iso_minute_time(c: Column) -> Column:
     """'yyyy-MM-dd HH:mm' as timestamp_ntz; null unless it is a real time."""
-    p = _ISO_MINUTE
-    ts = F.try_make_timestamp_ntz(
-        _part(c, p, 1), _part(c, p, 2), _part(c, p, 3), _part(c, p, 4), _part(c, p, 5), F.lit(0)
-    )
-    return F.when(c.rlike(p), ts)
+    ts = F.try_make_timestamp_ntz(_int(c, 1, 4), _int(c, 6, 2), _int(c, 9, 2), _int(c, 12, 2), _int(c, 15, 2), F.lit(0))
+    return F.when(c.rlike(_ISO_MINUTE), ts)
 
 
 def parse_outcome_time(c: Column) -> Column:
@@ -46,11 +44,8 @@ def parse_outcome_time(c: Column) -> Column:
 
 def parse_us_date(c: Column) -> Column:
     """'MM/dd/yyyy' as a date; null unless it is a real date."""
-    p = _US_DATE
-    d = F.try_make_timestamp_ntz(
-        _part(c, p, 3), _part(c, p, 1), _part(c, p, 2), F.lit(0), F.lit(0), F.lit(0)
-    )
-    return F.when(c.rlike(p), F.to_date(d))
+    d = F.try_make_timestamp_ntz(_int(c, 7, 4), _int(c, 1, 2), _int(c, 4, 2), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(c.rlike(_US_DATE), F.to_date(d))
 
 
 def date_key(ts: Column) -> Column:
