@@ -1,4 +1,4 @@
-"""Reference SQL of the aligned model and its reports, for DuckDB over raw ``outcome_rows``."""
+"""Plain SQL statements of the aligned model and its reports, for DuckDB over raw ``outcome_rows``."""
 
 from __future__ import annotations
 

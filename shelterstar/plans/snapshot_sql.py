@@ -1,4 +1,4 @@
-"""Reference SQL of the feed landing, run audit and snapshot star, for DuckDB over ``feed_pages``."""
+"""Plain SQL statements of the feed landing, run audit and snapshot star, for DuckDB over ``feed_pages``."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL of the star reports, for DuckDB over the raw ``outcome_rows`` table.
+"""Plain SQL statements of the star reports, for DuckDB over the raw ``outcome_rows`` table.
 
 These statements restate what each report returns in plain SQL, independently of the Spark
 code, and the tests compare the two.  ``CLEAN_STAR_ROWS_CTE`` derives the cleaned good rows
