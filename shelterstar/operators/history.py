@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from shelterstar.operators.keys import number_rows
 
 
-def _epoch():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def status_changes(df: DataFrame, key: str, ts: str, tie: str, status: str) -> DataFrame:
     """Rows (key, ts, tie, status) where a new version of status starts."""
     rows = df.select(key, ts, tie, status).withColumn("__slice", F.date_trunc("month", F.col(ts)))
@@ -36,15 +32,13 @@ def status_changes(df: DataFrame, key: str, ts: str, tie: str, status: str) -> D
     others = rows.where(F.col("__rn") > 1).withColumn("__before", F.lit(None))
     both = firsts.unionByName(others, allowMissingColumns=True)
     is_start = F.col("__prev").isNull() | ~F.col("__prev.v").eqNullSafe(F.col(status))
-    return both.where(is_start).select(key, ts, tie, status)
+    return both.where(is_start).select(key, ts, tie, status, "__slice")
 
 
 def scd2_history(df: DataFrame, key: str, ts: str, tie: str, status: str) -> DataFrame:
     """Versions of status per key: version, status, valid_from, valid_to, is_current."""
-    starts = status_changes(df, key, ts, tie, status).withColumn(
-        "__t", F.timestamp_diff("MICROSECOND", _epoch(), F.col(ts))
-    )
-    numbered = number_rows(starts, "__t", "version", partition_cols=[key], tie_cols=[tie])
+    starts = status_changes(df, key, ts, tie, status)
+    numbered = number_rows(starts, ts, "version", partition_cols=[key], tie_cols=[tie], bucket_col="__slice")
     nxt = numbered.select(
         F.col(key).alias("__k"), (F.col("version") - 1).alias("__v"), F.col(ts).alias("valid_to")
     )

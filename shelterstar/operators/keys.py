@@ -44,19 +44,23 @@ def number_rows(
     prefix_cols: Sequence[str] = (),
     tie_cols: Sequence[str] = (),
     bucket_col: str | None = None,
+    width: int | None = None,
     target_buckets: int = 1 << 16,
 ) -> DataFrame:
     """Add out_col: 1-based position of each row ordered by
     (prefix_cols, bucket_col, order_col, tie_cols) within each partition_cols group, no gaps.
 
-    Without bucket_col, order_col must be integral: one small aggregate finds its range and
-    the rows are cut into at most target_buckets buckets of equal width.  With bucket_col
-    (for example the page a record came from), that column is the bucket and no range pass
-    is needed.  Then one partial aggregate counts bucket sizes and one shuffle numbers rows
-    within buckets.
+    Without bucket_col, order_col must be integral and rows are cut into buckets of equal
+    width: a given ``width`` (right for dense positions such as source row numbers, where a
+    bucket then holds at most ``width`` rows), or else a width found by one small aggregate
+    over the column's range so that there are at most target_buckets buckets.  With
+    bucket_col (for example the page a record came from), that column is the bucket.  Then
+    one partial aggregate counts bucket sizes and one shuffle numbers rows within buckets.
     """
     if bucket_col is not None:
         b = df.withColumn(_BUCKET, F.col(bucket_col))
+    elif width is not None:
+        b = df.withColumn(_BUCKET, F.floor(F.col(order_col) / F.lit(int(width))).cast("bigint"))
     else:
         lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
         if lo is None:

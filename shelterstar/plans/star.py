@@ -187,12 +187,21 @@ def dim_outcome_types(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, DIM_OUTCOME_TYPES_SCHEMA)
 
 
+# Source positions are dense, so buckets of this many positions hold at most this many rows.
+SOURCE_BUCKET_WIDTH = 1 << 20
+
+
 def fct_outcomes_from(clean: DataFrame) -> DataFrame:
     """One fact per cleaned row, keyed by its 1-based rank in source order."""
-    numbered = number_rows(clean, "src_row", "outcome_id")
+    numbered = number_rows(clean, "src_row", "outcome_id", width=SOURCE_BUCKET_WIDTH)
     return numbered.select(*FCT_OUTCOMES_SCHEMA.fieldNames())
 
 
+def fct_rows_from(clean: DataFrame) -> DataFrame:
+    """Fact rows without their serial key, for checks that do not need it."""
+    return clean.select(*[c for c in FCT_OUTCOMES_SCHEMA.fieldNames() if c != "outcome_id"])
+
+
 def clean_star_rows(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned and recoded outcome rows of the data folder root (good rows only)."""
     return clean_outcomes(read_outcome_rows(spark, root))

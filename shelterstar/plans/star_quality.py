@@ -29,6 +29,7 @@ from shelterstar.plans.star import (
     dim_dates_from,
     dim_outcome_types,
     fct_outcomes_from,
+    fct_rows_from,
 )
 from shelterstar.session import new_run_dir
 from shelterstar.sources.tables import read_outcome_rows, table_replace
@@ -60,13 +61,16 @@ STAR_REFERENCES = {
 }
 
 
-def star_tables(spark: SparkSession, clean: DataFrame) -> dict[str, DataFrame]:
-    """The four star tables built from cleaned rows, dimensions first."""
+def star_tables(spark: SparkSession, clean: DataFrame, numbered: bool = True) -> dict[str, DataFrame]:
+    """The four star tables built from cleaned rows, dimensions first.
+
+    With numbered=False the fact has no outcome_id (for checks that do not look at it).
+    """
     return {
         "dim_animals": dim_animals_from(clean),
         "dim_dates": dim_dates_from(clean),
         "dim_outcome_types": dim_outcome_types(spark),
-        "fct_outcomes": fct_outcomes_from(clean),
+        "fct_outcomes": fct_outcomes_from(clean) if numbered else fct_rows_from(clean),
     }
 
 
@@ -222,9 +226,9 @@ def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """Null counts of the star model's required columns."""
-    return check_not_null_from(star_tables(spark, clean_star_rows(spark, root)))
+    return check_not_null_from(star_tables(spark, clean_star_rows(spark, root), numbered=False))
 
 
 def check_max_length(spark: SparkSession, root: str) -> DataFrame:
     """Star values longer than their declared width."""
-    return check_max_length_from(star_tables(spark, clean_star_rows(spark, root)))
+    return check_max_length_from(star_tables(spark, clean_star_rows(spark, root), numbered=False))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shelterstar.codes import ADOPTION_ID
 from shelterstar.functions import age_band, years_at
-from shelterstar.plans.star import clean_star_rows
+from shelterstar.plans.star import clean_outcomes, clean_star_rows
+from shelterstar.sources.tables import read_outcome_rows
 
 
 def band_at_outcome(clean: DataFrame) -> Column:
@@ -204,9 +205,13 @@ def adoption_rate_by_age(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cat_adoption_rate_by_age(spark: SparkSession, root: str) -> DataFrame:
-    """Adoption rate per age band for cats only."""
-    clean = clean_star_rows(spark, root)
-    return adoption_rate_by_age_from(clean.where(F.col("animal_type") == F.lit("Cat")))
+    """Adoption rate per age band for cats only.
+
+    The type filter is applied to the raw rows ('Cat' is not a missing-value token, so this
+    is the same rows), which lets it reach the Parquet scan.
+    """
+    raw = read_outcome_rows(spark, root).where(F.col("animal_type") == F.lit("Cat"))
+    return adoption_rate_by_age_from(clean_outcomes(raw))
 
 
 def adoption_share_by_age(spark: SparkSession, root: str) -> DataFrame:
