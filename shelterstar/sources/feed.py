@@ -16,6 +16,7 @@ a rerun of a date replaces that date only.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,12 +106,17 @@ def attempt_status(served: DataFrame) -> DataFrame:
     return agg.select(*ATTEMPT, F.col("records").cast("bigint").alias("records"), F.coalesce(complete, F.lit(False)).alias("complete"))
 
 
-def snapshot_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(records of complete latest attempts, failed (feed, run_date, attempt) rows)."""
-    served = served_pages(latest_attempts(pages))
+def snapshot_rows(pages: DataFrame, served: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(records of complete latest attempts, failed (feed, run_date, attempt) rows).
+
+    ``served`` may pass in already decoded pages of the latest attempts.
+    """
+    served = served if served is not None else served_pages(latest_attempts(pages))
     status = attempt_status(served)
     complete = status.where("complete").select(*ATTEMPT)
-    failed = latest_attempts(pages).select(*ATTEMPT).distinct().join(complete, list(ATTEMPT), "left_anti")
+    failed = status.where(~F.col("complete")).select(*ATTEMPT).unionByName(
+        latest_attempts(pages).select(*ATTEMPT).distinct().join(status.select(*ATTEMPT), list(ATTEMPT), "left_anti")
+    )
     recs = served.join(complete, list(ATTEMPT), "left_semi").select(
         F.col("run_date").alias("snapshot_date"),
         "feed",
@@ -125,10 +131,13 @@ def snapshot_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:
-    """Write snapshot rows partitioned by date; only the dates present are replaced."""
+    """Write snapshot rows partitioned by date; only the dates present are replaced.
+
+    Rows are written by the tasks that decoded them (no extra shuffle): a date holds a whole
+    data set, so gathering a date into one task would not scale.
+    """
     (
         rows.select(*SNAPSHOT_SCHEMA.fieldNames())
-        .repartition("snapshot_date", "feed")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")
@@ -144,13 +153,20 @@ def read_snapshot(spark: SparkSession, path: str, snapshot_date=None) -> DataFra
     return df
 
 
-def land_feed(pages: DataFrame, path: str, failed_path: str | None = None) -> DataFrame:
-    """Land complete runs under path; record failed run attempts; return the failures."""
-    rows, failed = snapshot_rows(pages)
-    write_snapshot(rows, path)
-    if failed_path is not None:
-        failed.write.mode("append").parquet(failed_path)
-    return failed
+def land_feed(pages: DataFrame, path: str, failed_path: str | None = None) -> None:
+    """Land complete runs under path and, if failed_path is given, record failed run attempts.
+
+    The pages are decoded once and kept (memory and disk) while the snapshot and the
+    failures are written; lost cached blocks are recomputed from the pages.
+    """
+    served = served_pages(latest_attempts(pages)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, failed = snapshot_rows(pages, served)
+        write_snapshot(rows, path)
+        if failed_path is not None:
+            failed.write.mode("append").parquet(failed_path)
+    finally:
+        served.unpersist()
 
 
 def run_audit(pages: DataFrame) -> DataFrame:
