@@ -72,3 +72,24 @@ SELECT datetime, outcome_type,
   count(*) OVER (PARTITION BY outcome_type ORDER BY datetime
                  RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_total
 FROM aligned ORDER BY datetime"""
+
+FLAT_CLEAN_EXPORT_SQL = """
+WITH t AS (
+  SELECT src_row,
+    CASE WHEN animal_id IN ('NULL','N/A','NA','None','') THEN NULL ELSE animal_id END AS animal_id,
+    CASE WHEN name IN ('NULL','N/A','NA','None','') THEN NULL ELSE name END AS name,
+    CASE WHEN datetime IN ('NULL','N/A','NA','None','') THEN NULL ELSE datetime END AS datetime,
+    CASE WHEN monthyear IN ('NULL','N/A','NA','None','') THEN NULL ELSE monthyear END AS monthyear,
+    CASE WHEN date_of_birth IN ('NULL','N/A','NA','None','') THEN NULL ELSE date_of_birth END AS date_of_birth,
+    CASE WHEN outcome_type IN ('NULL','N/A','NA','None','') THEN NULL ELSE outcome_type END AS outcome_type,
+    CASE WHEN outcome_subtype IN ('NULL','N/A','NA','None','') THEN NULL ELSE outcome_subtype END AS outcome_subtype,
+    CASE WHEN animal_type IN ('NULL','N/A','NA','None','') THEN NULL ELSE animal_type END AS animal_type,
+    CASE WHEN sex_upon_outcome IN ('NULL','N/A','NA','None','') THEN NULL ELSE sex_upon_outcome END AS sex_upon_outcome,
+    CASE WHEN age_upon_outcome IN ('NULL','N/A','NA','None','') THEN NULL ELSE age_upon_outcome END AS age_upon_outcome,
+    CASE WHEN breed IN ('NULL','N/A','NA','None','') THEN NULL ELSE breed END AS breed,
+    CASE WHEN color IN ('NULL','N/A','NA','None','') THEN NULL ELSE color END AS color
+  FROM outcome_rows)
+SELECT src_row, animal_id, name, datetime, date_of_birth, outcome_type, outcome_subtype, animal_type,
+  age_upon_outcome, breed, color, string_split(monthyear, ' ')[1] AS month, string_split(monthyear, ' ')[2] AS year,
+  CASE WHEN sex_upon_outcome = 'Unknown' THEN NULL ELSE sex_upon_outcome END AS sex
+FROM t"""

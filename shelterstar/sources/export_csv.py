@@ -96,3 +96,44 @@ def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     bad = typed.where(F.col("__reason").isNotNull()).select("file_name", "line_no", F.col("__reason").alias("reason"))
     return good, bad
+
+
+def read_export_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read CSV export files from storage with the declared schema (never inferred).
+
+    Returns (good typed records with their file_name, bad records with file_name and reason).
+    Records whose field count does not match are caught by the reader's corrupt-record
+    column; dates are checked as in ``parse_export_lines``.  The CSV reader does not expose
+    line numbers, so bad records are located by file and text.
+    """
+    schema = T.StructType([*RAW_RECORD_SCHEMA.fields, T.StructField("_corrupt", T.StringType())])
+    raw = (
+        spark.read.schema(schema)
+        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"})
+        .option("header", "true")
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt")
+        .csv(path)
+        .select("*", F.col("_metadata.file_path").alias("file_name"))
+    )
+    fields = {f: missing_to_null(F.col(f)) for f in RECORD_FIELDS}
+    typed = raw.select(
+        "file_name", "_corrupt", *[fields[f].alias(f) for f in RECORD_FIELDS]
+    ).withColumns({"__dt": parse_us_time(F.col("datetime")), "__dob": parse_us_date(F.col("date_of_birth"))})
+    reason = (
+        F.when(F.col("_corrupt").isNotNull(), F.lit("wrong_field_count"))
+        .when(F.col("__dt").isNull(), F.lit("bad_datetime"))
+        .when(F.col("date_of_birth").isNotNull() & F.col("__dob").isNull(), F.lit("bad_birth_date"))
+    )
+    typed = typed.withColumn("__reason", reason)
+    good = typed.where(F.col("__reason").isNull()).select(
+        "file_name",
+        *[
+            F.col("__dt").alias(f) if f == "datetime" else F.col("__dob").alias(f) if f == "date_of_birth" else F.col(f)
+            for f in RECORD_FIELDS
+        ],
+    )
+    bad = typed.where(F.col("__reason").isNotNull()).select(
+        "file_name", F.coalesce("_corrupt", F.concat_ws(",", *RECORD_FIELDS)).alias("text"), F.col("__reason").alias("reason")
+    )
+    return good, bad

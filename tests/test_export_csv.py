@@ -90,3 +90,21 @@ def test_quotes_tokens_bom_and_bad_records(spark):
     assert sorted((r.line_no, r.reason) for r in bad.collect()) == [
         (2, "bad_header"), (3, "bad_datetime"), (4, "wrong_field_count")
     ]
+
+
+def test_reading_files_gives_the_records_of_the_line_table(spark, sf001, tmp_path):
+    from collections import defaultdict
+
+    from shelterstar.sources.export_csv import read_export_files
+
+    lines = spark.read.parquet(f"{sf001}/export_lines.parquet").orderBy("line_id").collect()
+    files = defaultdict(list)
+    for r in lines:
+        files[r.file_name].append(r.line)
+    for name, text in files.items():
+        out = tmp_path / name.replace("/", "_")
+        out.write_bytes(("\n".join(text) + "\n").encode("utf-8"))
+    good, bad = read_export_files(spark, str(tmp_path))
+    expected, _ = parse_export_lines(spark.read.parquet(f"{sf001}/export_lines.parquet"))
+    assert canon(good.drop("file_name").collect()) == canon(expected.drop("file_name", "line_no").collect())
+    assert bad.count() == 0
