@@ -22,7 +22,8 @@ from shelterstar.plans.star import (
 )
 from shelterstar.plans.star_quality import star_tables
 from shelterstar.session import new_run_dir
-from shelterstar.sources.tables import read_outcome_rows, table_define, table_replace
+from shelterstar.sources.tables import conform, read_outcome_rows, table_define, table_replace
+from shelterstar.sources.targets import ParquetTarget
 
 STAR_SCHEMAS = {
     "dim_animals": DIM_ANIMALS_SCHEMA,
@@ -97,11 +98,18 @@ def validate_star(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
     }
 
 
-def build_and_publish_star(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
-    """Run the star job into target; return one report row per table."""
-    table_replace(quarantined_outcomes(raw), f"{target}/quarantine")
-    for name, schema in STAR_SCHEMAS.items():
-        table_define(spark, f"{target}/{name}", schema)
+def build_and_publish_star(spark: SparkSession, raw: DataFrame, target) -> DataFrame:
+    """Run the star job; return one report row per table.
+
+    target is a folder (Parquet tables, created typed and empty when absent, plus the
+    quarantine) or a ``ParquetTarget`` / ``JdbcTarget``.
+    """
+    if isinstance(target, str):
+        folder = target
+        table_replace(quarantined_outcomes(raw), f"{folder}/quarantine")
+        for name, schema in STAR_SCHEMAS.items():
+            table_define(spark, f"{folder}/{name}", schema)
+        target = ParquetTarget(folder)
     clean = clean_outcomes(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = star_tables(spark, clean)
@@ -111,8 +119,8 @@ def build_and_publish_star(spark: SparkSession, raw: DataFrame, target: str) ->
         if publish:
             for name in ("dim_animals", "dim_dates", "dim_outcome_types", "fct_outcomes"):
                 observed = Observation(name)
-                out = tables[name].observe(observed, F.count(F.lit(1)).alias("rows"))
-                table_replace(out, f"{target}/{name}", STAR_SCHEMAS[name])
+                out = conform(tables[name], STAR_SCHEMAS[name]).observe(observed, F.count(F.lit(1)).alias("rows"))
+                target.replace(out, name)
                 checked[name] = (observed.get["rows"], checked[name][1])
         tables["fct_outcomes"].unpersist()
     finally:

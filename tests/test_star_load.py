@@ -32,3 +32,20 @@ def test_clean_input_is_published_with_dimensions_and_fact(spark, sf001):
     assert all(r.published and r.violations == 0 for r in report.values())
     for name, r in report.items():
         assert spark.read.parquet(f"{target}/{name}").count() == r.rows
+
+
+def test_publish_to_an_in_process_jdbc_database(spark, sf001):
+    from shelterstar.sources.targets import JdbcTarget
+
+    raw = read_outcome_rows(spark, sf001)
+    one_per_id = raw.where(F.length("animal_id") == 7).groupBy("animal_id").agg(F.min("src_row").alias("src_row"))
+    clean_input = raw.join(one_per_id, ["animal_id", "src_row"], "left_semi")
+    # an embedded in-memory database of this process only; no server is started
+    target = JdbcTarget("jdbc:derby:memory:shelterstar_star;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    report = {r.table_name: r for r in build_and_publish_star(spark, clean_input, target).collect()}
+    assert all(r.published for r in report.values())
+    for name, r in report.items():
+        assert target.read(spark, name).count() == r.rows
+    # publishing again replaces the rows instead of adding to them
+    build_and_publish_star(spark, clean_input, target)
+    assert target.read(spark, "fct_outcomes").count() == report["fct_outcomes"].rows
