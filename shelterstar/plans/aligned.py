@@ -216,10 +216,18 @@ def cat_adoption_percent_from(wide: DataFrame) -> DataFrame:
 
 
 def adopted_cats_by_current_age_from(wide: DataFrame, as_of: str = "2024-01-10") -> DataFrame:
+    """Cat rows of animals with any adoption, banded by completed years on as_of.
+
+    Cat rows are counted per (animal, band) before the semi join with adopted animals, so an
+    animal with very many rows reaches the join as at most four rows.
+    """
     adopted_ids = wide.where(F.col("outcome_type") == "Adoption").select("animal_id").distinct()
-    cats = wide.where(F.col("animal_type") == "Cat").join(adopted_ids, "animal_id", "left_semi")
     years = completed_years(parse_us_date(F.col("date_of_birth")), F.lit(as_of).cast("date"))
-    counts = cats.groupBy(age_band(years, "Unknown").alias("age_category")).agg(F.count(F.lit(1)).alias("count"))
+    cats = wide.where(F.col("animal_type") == "Cat").groupBy(
+        "animal_id", age_band(years, "Unknown").alias("age_category")
+    ).agg(F.count(F.lit(1)).alias("__n"))
+    kept = cats.join(adopted_ids, "animal_id", "left_semi")
+    counts = kept.groupBy("age_category").agg(F.sum("__n").cast("bigint").alias("count"))
     return counts.select("age_category", "count", _percent("count", Window.partitionBy()).alias("percentage"))
 
 

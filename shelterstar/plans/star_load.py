@@ -65,27 +65,35 @@ def _key_violations(dim: DataFrame, key: str) -> tuple[int, int]:
 
 
 def _fact_violations(fact: DataFrame, tables: dict[str, DataFrame]) -> tuple[int, int]:
-    """Fact rows with a required value missing, a key absent from its dimension or a long id."""
+    """Fact rows with a required value missing, a key absent from its dimension or a long id.
+
+    Fact rows are first counted per (animal_id, date_id, outcome_type_id, time missing), a
+    partial aggregate, so a hot animal id reaches the joins as a few rows instead of all its
+    facts; then the key combinations are checked against the dimensions.
+    """
+    per_keys = fact.groupBy(
+        "animal_id", "date_id", "outcome_type_id", F.col("time").isNull().alias("__time_null")
+    ).agg(F.count(F.lit(1)).alias("__n"))
     animals = tables["dim_animals"].select(F.col("animal_id").alias("__a")).distinct()
     dates = tables["dim_dates"].select(F.col("date_id").alias("__d")).distinct()
     types = tables["dim_outcome_types"].select(F.col("outcome_type_id").alias("__t")).distinct()
     flagged = (
-        fact.join(animals, fact["animal_id"] == animals["__a"], "left")
+        per_keys.join(animals, per_keys["animal_id"] == animals["__a"], "left")
         .join(dates, F.col("date_id") == dates["__d"], "left")
         .join(F.broadcast(types), F.col("outcome_type_id") == types["__t"], "left")
     )
     bad = (
         F.col("animal_id").isNull()
         | F.col("date_id").isNull()
-        | F.col("time").isNull()
+        | F.col("__time_null")
         | F.col("outcome_type_id").isNull()
         | F.col("__a").isNull()
         | F.col("__d").isNull()
         | F.col("__t").isNull()
         | (F.length("animal_id") > 7)
     )
-    row = flagged.agg(F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad")).first()
-    return int(row["rows"]), int(row["bad"])
+    row = flagged.agg(F.sum("__n").alias("rows"), F.sum(F.when(bad, F.col("__n")).otherwise(0)).alias("bad")).first()
+    return int(row["rows"] or 0), int(row["bad"] or 0)
 
 
 def validate_star(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
