@@ -25,6 +25,7 @@ from shelterstar.functions import (
     strip_marker,
     time_of_day,
 )
+from shelterstar.functions import sqltext
 from shelterstar.operators.keys import number_rows
 from shelterstar.sources.tables import read_outcome_rows
 
@@ -91,39 +92,36 @@ FCT_OUTCOMES_SCHEMA = T.StructType(
 def with_star_fields(raw: DataFrame) -> DataFrame:
     """Raw outcome rows with the cleaned star columns and a quarantine ``reason`` (null if good).
 
-    The raw record fields stay available, so callers can compare rows as exported.
+    The raw record fields stay available, so callers can compare rows as exported.  The
+    projection is built as SQL text (see ``functions.sqltext``) in two steps: the outcome
+    time and the two labels first, then everything derived from them.
     """
-    name = missing_to_null(F.col("name"))
-    otype = missing_to_null(F.col("outcome_type"))
-    sex_label = missing_to_null(F.col("sex_upon_outcome"))
-    typed = raw.withColumns(
-        {
-            "__ts": parse_outcome_time(F.col("datetime")),
-            "__otype": otype,
-            "__sex_label": sex_label,
-        }
+    q = sqltext
+    staged = raw.selectExpr(
+        "*",
+        f"{q.outcome_time(q.name('datetime'))} AS __ts",
+        f"{q.missing_to_null(q.name('outcome_type'))} AS __otype",
+        f"{q.missing_to_null(q.name('sex_upon_outcome'))} AS __sex_label",
+    )
+    text = {c: q.missing_to_null(q.name(c)) for c in ("animal_id", "name", "animal_type", "breed", "color", "outcome_subtype")}
+    return staged.selectExpr(
+        *[q.name(c) for c in raw.columns],
+        "CASE WHEN __ts IS NULL THEN 'bad_datetime' "
+        f"WHEN __otype IS NOT NULL AND NOT ({q.is_outcome_label('__otype')}) THEN 'bad_outcome_type' END AS reason",
+        "__ts AS ts",
+        f"{text['animal_id']} AS c_animal_id",
+        f"{q.strip_marker(text['name'])} AS c_name",
+        f"{q.us_date(q.missing_to_null(q.name('date_of_birth')))} AS dob",
+        f"{q.sex_code('__sex_label')} AS sex",
+        f"{q.fixed_status('__sex_label')} AS is_fixed",
+        f"{text['animal_type']} AS c_animal_type",
+        f"{text['breed']} AS c_breed",
+        f"{text['color']} AS c_color",
+        "date_format(__ts, 'yyyyMMdd') AS date_id",
+        "date_format(__ts, 'HH:mm:ss') AS time",
+        f"{q.outcome_type_id('__otype')} AS outcome_type_id",
+        f"{text['outcome_subtype']} AS c_outcome_subtype",
     )
-    return typed.withColumns(
-        {
-            "reason": F.when(F.col("__ts").isNull(), F.lit("bad_datetime")).when(
-                F.col("__otype").isNotNull() & ~F.col("__otype").isin(*OUTCOME_LABELS),
-                F.lit("bad_outcome_type"),
-            ),
-            "ts": F.col("__ts"),
-            "c_animal_id": missing_to_null(F.col("animal_id")),
-            "c_name": strip_marker(name),
-            "dob": parse_us_date(missing_to_null(F.col("date_of_birth"))),
-            "sex": sex_code(F.col("__sex_label")),
-            "is_fixed": fixed_status(F.col("__sex_label")),
-            "c_animal_type": missing_to_null(F.col("animal_type")),
-            "c_breed": missing_to_null(F.col("breed")),
-            "c_color": missing_to_null(F.col("color")),
-            "date_id": date_key(F.col("__ts")),
-            "time": time_of_day(F.col("__ts")),
-            "outcome_type_id": outcome_type_id(F.col("__otype")).cast("int"),
-            "c_outcome_subtype": missing_to_null(F.col("outcome_subtype")),
-        }
-    ).drop("__ts", "__otype", "__sex_label")
 
 
 def _clean_projection(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -183,8 +181,11 @@ def dim_dates_from(clean: DataFrame) -> DataFrame:
 
 def dim_outcome_types(spark: SparkSession) -> DataFrame:
     """The whole outcome-type code list as a table, whatever the input holds."""
-    rows = [(i, label) for label, i in OUTCOME_TYPE_IDS.items()]
-    return spark.createDataFrame(rows, DIM_OUTCOME_TYPES_SCHEMA)
+    values = ", ".join(f"({i}, {sqltext.quote(label)})" for label, i in OUTCOME_TYPE_IDS.items())
+    return spark.sql(
+        f"SELECT CAST(outcome_type_id AS INT) AS outcome_type_id, outcome_type "
+        f"FROM VALUES {values} AS t(outcome_type_id, outcome_type)"
+    )
 
 
 # Source positions are dense, so buckets of this many positions hold at most this many rows.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 
@@ -16,19 +17,60 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+OUTCOME_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("src_row", T.LongType()),
+        T.StructField("export_file", T.StringType()),
+        *[
+            T.StructField(c, T.StringType())
+            for c in (
+                "animal_id", "name", "datetime", "monthyear", "date_of_birth", "outcome_type",
+                "outcome_subtype", "animal_type", "sex_upon_outcome", "age_upon_outcome", "breed", "color",
+            )
+        ],
+    ]
+)
+FEED_PAGES_SCHEMA = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("feed", T.StringType()),
+        T.StructField("run_date", T.DateType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("page_offset", T.LongType()),
+        T.StructField("page_limit", T.IntegerType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+EXPORT_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+
+def read_declared(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
+    """An input table read with its declared schema (no schema inference)."""
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
 def read_outcome_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw outcome rows, one per data line of a weekly export file."""
-    return read_table(spark, root, "outcome_rows")
+    return read_declared(spark, root, "outcome_rows", OUTCOME_ROWS_SCHEMA)
 
 
 def read_feed_pages(spark: SparkSession, root: str) -> DataFrame:
     """Page responses of the daily JSON outcome feed."""
-    return read_table(spark, root, "feed_pages")
+    return read_declared(spark, root, "feed_pages", FEED_PAGES_SCHEMA)
 
 
 def read_export_lines(spark: SparkSession, root: str) -> DataFrame:
     """Physical lines of raw CSV export files."""
-    return read_table(spark, root, "export_lines")
+    return read_declared(spark, root, "export_lines", EXPORT_LINES_SCHEMA)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
