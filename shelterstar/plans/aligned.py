@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelterstar.codes import RECORD_FIELDS
+from shelterstar.functions import sqltext
 from shelterstar.functions import (
     age_band,
     completed_years,
-    missing_to_null,
     month_name_padded,
     parse_us_date,
-    parse_us_time,
     word,
     years_at,
 )
@@ -87,14 +86,17 @@ FCT_ANIMAL_SCHEMA = T.StructType(
 
 
 def _complete(raw: DataFrame) -> DataFrame:
-    present = reduce(lambda a, b: a & b, [missing_to_null(F.col(c)).isNotNull() for c in RECORD_FIELDS])
-    return raw.where(present)
+    present = " AND ".join(f"({sqltext.missing_to_null(sqltext.name(c))}) IS NOT NULL" for c in RECORD_FIELDS)
+    return raw.where(F.expr(present))
+
+
+def _with_time(raw: DataFrame) -> DataFrame:
+    return _complete(raw).selectExpr("*", f"{sqltext.us_time(sqltext.name('datetime'))} AS __dt")
 
 
 def aligned_rows_from(raw: DataFrame) -> DataFrame:
     """The wide outcomes table: complete rows with a real outcome time."""
-    staged = _complete(raw).withColumn("__dt", parse_us_time(F.col("datetime")))
-    good = staged.where(F.col("__dt").isNotNull())
+    good = _with_time(raw).where(F.col("__dt").isNotNull())
     return good.select(
         (F.col("src_row") + 1).cast("bigint").alias("row_key"),
         "animal_id",
@@ -115,7 +117,7 @@ def aligned_rows_from(raw: DataFrame) -> DataFrame:
 
 def aligned_quarantine_from(raw: DataFrame) -> DataFrame:
     """Complete rows whose outcome time is not a real time: src_row and reason."""
-    staged = _complete(raw).where(parse_us_time(F.col("datetime")).isNull())
+    staged = _with_time(raw).where(F.col("__dt").isNull())
     return staged.select(F.col("src_row").cast("bigint").alias("src_row"), F.lit("bad_datetime").alias("reason"))
 
 
