@@ -57,8 +57,9 @@ def number_rows(
     bucket_col (for example the page a record came from), that column is the bucket.  Then
     one partial aggregate counts bucket sizes and one shuffle numbers rows within buckets.
     """
+    bucket = _BUCKET
     if bucket_col is not None:
-        b = df.withColumn(_BUCKET, F.col(bucket_col))
+        b, bucket = df, bucket_col
     elif width is not None:
         b = df.withColumn(_BUCKET, F.floor(F.col(order_col) / F.lit(int(width))).cast("bigint"))
     else:
@@ -67,15 +68,14 @@ def number_rows(
             return df.withColumn(out_col, F.lit(None).cast("bigint"))
         width = max(1, -(-(int(hi) - int(lo) + 1) // target_buckets))
         b = df.withColumn(_BUCKET, ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
-    keys = [*partition_cols, *prefix_cols, _BUCKET]
+    keys = [*partition_cols, *prefix_cols, bucket]
     counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COUNT))
-    w = Window.partitionBy(*partition_cols).orderBy(*prefix_cols, _BUCKET)
+    w = Window.partitionBy(*partition_cols).orderBy(*prefix_cols, bucket)
     offsets = counts.withColumn(_BASE, F.sum(_COUNT).over(w) - F.col(_COUNT)).drop(_COUNT)
     joined = null_safe_join(b, offsets, keys)
     rw = Window.partitionBy(*keys).orderBy(order_col, *tie_cols)
-    return joined.withColumn(out_col, (F.col(_BASE) + F.row_number().over(rw)).cast("bigint")).drop(
-        _BUCKET, _BASE
-    )
+    numbered = joined.withColumn(out_col, (F.col(_BASE) + F.row_number().over(rw)).cast("bigint")).drop(_BASE)
+    return numbered.drop(_BUCKET) if bucket == _BUCKET else numbered
 
 
 def first_seen_keys(

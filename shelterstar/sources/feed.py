@@ -63,19 +63,20 @@ def served_pages(pages: DataFrame) -> DataFrame:
     """Status-200 pages, the latest fetch per (feed, run_date, attempt, offset), decoded.
 
     Adds ``records`` (array of record structs, null if the body does not decode) and
-    ``n_records``.
+    ``n_records`` (null if the body is not a JSON array).
     """
     ok = pages.where(F.col("http_status") == 200)
     latest = ok.groupBy(*ATTEMPT, "page_offset").agg(
         F.max_by(F.struct("page_limit", "body"), "fetched_at").alias("__p")
     )
-    decoded = latest.select(
+    return latest.select(
         *ATTEMPT,
         "page_offset",
         F.col("__p.page_limit").alias("page_limit"),
         F.from_json(F.col("__p.body"), PAGE_SCHEMA).alias("records"),
+        # counted without building the records, so judging attempts does not decode them
+        F.json_array_length(F.col("__p.body")).alias("n_records"),
     )
-    return decoded.withColumn("n_records", F.size("records"))
 
 
 def attempt_status(served: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def attempt_status(served: DataFrame) -> DataFrame:
         L.alias("__L"),
         F.min("page_limit").alias("__Lmin"),
         F.count_if(F.col("page_offset") % F.col("page_limit") != 0).alias("__misaligned"),
-        F.count_if(F.col("records").isNull()).alias("__undecoded"),
+        F.count_if(F.col("n_records").isNull()).alias("__undecoded"),
         F.count_if(F.col("n_records") < F.col("page_limit")).alias("__short"),
         F.max_by("n_records", "page_offset").alias("__last_n"),
         F.sum(F.greatest(F.col("n_records"), F.lit(0))).alias("records"),
