@@ -18,7 +18,7 @@ from shelterstar.plans.star import clean_outcomes, clean_star_rows
 from shelterstar.sources.tables import read_outcome_rows
 
 
-def band_at_outcome(clean: DataFrame) -> Column:
+def band_at_outcome() -> Column:
     """Age band at the outcome date; a missing birth date counts as Adult."""
     return age_band(F.when(F.col("dob").isNotNull(), years_at(F.to_date("ts"), F.col("dob"))), "Adult")
 
@@ -103,13 +103,13 @@ def adoption_rate_by_month_from(clean: DataFrame) -> DataFrame:
 
 def adoptions_by_age_from(clean: DataFrame) -> DataFrame:
     adopted = clean.where(_is_adoption())
-    return adopted.groupBy(band_at_outcome(adopted).alias("age")).agg(
+    return adopted.groupBy(band_at_outcome().alias("age")).agg(
         F.count(F.lit(1)).alias("ct_adopted")
     )
 
 
 def adoption_rate_by_age_from(clean: DataFrame) -> DataFrame:
-    counts = clean.groupBy(band_at_outcome(clean).alias("age")).agg(
+    counts = clean.groupBy(band_at_outcome().alias("age")).agg(
         F.count(F.lit(1)).alias("ttl"), F.count_if(_is_adoption()).alias("adopted")
     )
     return counts.where(F.col("adopted") > 0).select("age", "ttl", "adopted", _rate("adopted", "ttl"))
@@ -127,7 +127,7 @@ def adoption_share_by_age_from(clean: DataFrame) -> DataFrame:
 
 
 def adoption_rate_by_type_and_age_from(clean: DataFrame) -> DataFrame:
-    counts = clean.groupBy("animal_type", band_at_outcome(clean).alias("age")).agg(
+    counts = clean.groupBy("animal_type", band_at_outcome().alias("age")).agg(
         F.count(F.lit(1)).alias("ttl"), F.count_if(_is_adoption()).alias("adopted")
     )
     return counts.select("animal_type", "age", "ttl", "adopted", _rate("adopted", "ttl"))

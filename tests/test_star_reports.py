@@ -59,3 +59,10 @@ def test_empty_input_gives_zero_repeat_count(spark, sf001):
     clean = star.clean_outcomes(raw)
     assert R.repeat_animal_count_from(clean).collect()[0][0] == 0
     assert R.adoption_share_by_age_from(clean).count() == 0
+
+
+def test_keys_do_not_depend_on_partitioning(spark, odd):
+    raw = spark.read.parquet(f"{odd}/outcome_rows.parquet")
+    one = star.fct_outcomes_from(star.clean_outcomes(raw.coalesce(1)))
+    many = star.fct_outcomes_from(star.clean_outcomes(raw.repartition(13)))
+    assert canon(one.collect()) == canon(many.collect())
