@@ -4,7 +4,8 @@ A version starts at a key's first row and wherever the status differs from the p
 row's (null is a value of its own).  Comparing each row with its predecessor normally takes a
 window over all rows of a key, which puts a hot key (such as a placeholder id holding a large
 share of the rows) in one task.  Here the window runs within (key, month) slices instead; the
-last status of each slice is carried to the next slice through a small per-slice summary.
+last status of each slice is carried to the next slice through the slice-first rows, of
+which a key has at most one per month.
 """
 
 from __future__ import annotations
@@ -16,21 +17,28 @@ from shelterstar.operators.keys import number_rows
 
 
 def status_changes(df: DataFrame, key: str, ts: str, tie: str, status: str) -> DataFrame:
-    """Rows (key, ts, tie, status) where a new version of status starts."""
+    """Rows (key, ts, tie, status, slice) where a new version of status starts.
+
+    One window pass per (key, month) slice gives each row its predecessor's status and each
+    slice its last status.  The first row of a slice compares with the last status of the
+    key's previous slice, found by a window over the slice-first rows (one per slice).
+    """
     rows = df.select(key, ts, tie, status).withColumn("__slice", F.date_trunc("month", F.col(ts)))
     w_slice = Window.partitionBy(key, "__slice").orderBy(ts, tie)
+    whole_slice = w_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    value = F.struct(F.col(status).alias("v"))
     rows = rows.withColumns(
-        {"__prev": F.lag(F.struct(F.col(status).alias("v"))).over(w_slice), "__rn": F.row_number().over(w_slice)}
+        {
+            "__prev": F.lag(value).over(w_slice),
+            "__rn": F.row_number().over(w_slice),
+            "__last": F.last(value).over(whole_slice),
+        }
     )
-    summary = rows.groupBy(key, "__slice").agg(
-        F.max_by(F.struct(F.col(status).alias("v")), F.struct(ts, tie)).alias("__last")
+    firsts = rows.where(F.col("__rn") == 1).withColumn(
+        "__prev", F.lag("__last").over(Window.partitionBy(key).orderBy("__slice"))
     )
-    summary = summary.withColumn(
-        "__before", F.lag("__last").over(Window.partitionBy(key).orderBy("__slice"))
-    ).drop("__last")
-    firsts = rows.where(F.col("__rn") == 1).join(summary, [key, "__slice"]).withColumn("__prev", F.col("__before"))
-    others = rows.where(F.col("__rn") > 1).withColumn("__before", F.lit(None))
-    both = firsts.unionByName(others, allowMissingColumns=True)
+    others = rows.where(F.col("__rn") > 1)
+    both = firsts.unionByName(others)
     is_start = F.col("__prev").isNull() | ~F.col("__prev.v").eqNullSafe(F.col(status))
     return both.where(is_start).select(key, ts, tie, status, "__slice")
 
