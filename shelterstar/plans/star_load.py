@@ -7,6 +7,8 @@ readers always find the declared schema.  Bad input rows go to a quarantine tabl
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +44,8 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def _animal_violations(dim: DataFrame) -> tuple[int, int]:
-    """(rows, rows breaking a rule): id null, repeated or too long, or animal_type null.
+def _animal_violations(dim: DataFrame) -> DataFrame:
+    """One row (rows, bad): id null, repeated or too long, or animal_type null.
 
     Rows are counted per id first, so the check is one aggregate with no join.
     """
@@ -51,20 +53,18 @@ def _animal_violations(dim: DataFrame) -> tuple[int, int]:
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("animal_type").isNull()).alias("n_type_null")
     )
     id_bad = F.col("animal_id").isNull() | (F.col("n") > 1) | (F.length("animal_id") > 7)
-    row = per_id.agg(
+    return per_id.agg(
         F.sum("n").alias("rows"), F.sum(F.when(id_bad, F.col("n")).otherwise(F.col("n_type_null"))).alias("bad")
-    ).first()
-    return int(row["rows"] or 0), int(row["bad"] or 0)
+    )
 
 
-def _key_violations(dim: DataFrame, key: str) -> tuple[int, int]:
+def _key_violations(dim: DataFrame, key: str) -> DataFrame:
     per_key = dim.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     bad = F.col(key).isNull() | (F.col("n") > 1)
-    row = per_key.agg(F.sum("n").alias("rows"), F.sum(F.when(bad, F.col("n")).otherwise(0)).alias("bad")).first()
-    return int(row["rows"] or 0), int(row["bad"] or 0)
+    return per_key.agg(F.sum("n").alias("rows"), F.sum(F.when(bad, F.col("n")).otherwise(0)).alias("bad"))
 
 
-def _fact_violations(fact: DataFrame, tables: dict[str, DataFrame]) -> tuple[int, int]:
+def _fact_violations(fact: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Fact rows with a required value missing, a key absent from its dimension or a long id.
 
     Fact rows are first counted per (animal_id, date_id, outcome_type_id, time missing), a
@@ -92,18 +92,20 @@ def _fact_violations(fact: DataFrame, tables: dict[str, DataFrame]) -> tuple[int
         | F.col("__t").isNull()
         | (F.length("animal_id") > 7)
     )
-    row = flagged.agg(F.sum("__n").alias("rows"), F.sum(F.when(bad, F.col("__n")).otherwise(0)).alias("bad")).first()
-    return int(row["rows"] or 0), int(row["bad"] or 0)
+    return flagged.agg(F.sum("__n").alias("rows"), F.sum(F.when(bad, F.col("__n")).otherwise(0)).alias("bad"))
 
 
 def validate_star(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
-    """(rows, violations) per star table."""
-    return {
+    """(rows, violations) per star table, computed as one Spark job."""
+    checks = {
         "dim_animals": _animal_violations(tables["dim_animals"]),
         "dim_dates": _key_violations(tables["dim_dates"], "date_id"),
         "dim_outcome_types": _key_violations(tables["dim_outcome_types"], "outcome_type_id"),
         "fct_outcomes": _fact_violations(tables["fct_outcomes"], tables),
     }
+    parts = [df.select(F.lit(name).alias("table_name"), "rows", "bad") for name, df in checks.items()]
+    result = {r["table_name"]: (int(r["rows"] or 0), int(r["bad"] or 0)) for r in reduce(DataFrame.unionByName, parts).collect()}
+    return {name: result[name] for name in checks}
 
 
 def build_and_publish_star(spark: SparkSession, raw: DataFrame, target) -> DataFrame:
