@@ -314,3 +314,20 @@ SELECT CAST(date_trunc('week', ts) AS DATE) AS week_start,
   count(*) FILTER (WHERE NOT late) AS ct, count(*) FILTER (WHERE late) AS late_rows
 FROM (SELECT g.ts, COALESCE(g.ts < wm.wm, false) AS late FROM g JOIN wm USING (export_date))
 GROUP BY 1"""
+
+_WITH_EXPORT = r"""
+, g AS (
+  SELECT c.ts, CAST(regexp_extract(o.export_file, '(\d{4}-\d{2}-\d{2})\.csv$', 1) AS DATE) AS export_date,
+    regexp_extract(o.export_file, '^(site\d+)_', 1) AS site
+  FROM clean_star_rows c JOIN outcome_rows o USING (src_row))
+"""
+
+EXPORT_ARRIVAL_LAG_SQL = CLEAN_STAR_ROWS_CTE + _WITH_EXPORT + """
+SELECT lag_weeks, n_rows, sum(n_rows) OVER (ORDER BY lag_weeks) / sum(n_rows) OVER () AS share_arrived
+FROM (SELECT CAST(floor((export_date - CAST(ts AS DATE)) / 7) AS INTEGER) AS lag_weeks, count(*) AS n_rows
+      FROM g GROUP BY 1) ORDER BY lag_weeks"""
+
+OUTCOMES_BY_SITE_AND_WEEK_SQL = CLEAN_STAR_ROWS_CTE + _WITH_EXPORT + """
+SELECT site, CAST(date_trunc('week', ts) AS DATE) AS week_start, count(*) AS ct,
+  count(*) FILTER (WHERE export_date > CAST(date_trunc('week', ts) AS DATE) + 13) AS arrived_later
+FROM g GROUP BY 1, 2"""

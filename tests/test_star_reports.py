@@ -66,3 +66,13 @@ def test_keys_do_not_depend_on_partitioning(spark, odd):
     one = star.fct_outcomes_from(star.clean_outcomes(raw.coalesce(1)))
     many = star.fct_outcomes_from(star.clean_outcomes(raw.repartition(13)))
     assert canon(one.collect()) == canon(many.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_arrival_reports_match_sql(spark, request, folder):
+    from shelterstar.plans import arrival
+
+    root = request.getfixturevalue(folder)
+    for query, sql in ((arrival.export_arrival_lag, S.EXPORT_ARRIVAL_LAG_SQL),
+                       (arrival.outcomes_by_site_and_week, S.OUTCOMES_BY_SITE_AND_WEEK_SQL)):
+        assert canon(query(spark, root).collect()) == canon(duck(root).sql(sql).fetchall())
