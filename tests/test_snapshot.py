@@ -92,3 +92,23 @@ def test_refresh_publishes_last_run_date(spark, sf001):
     # rerunning the same date leaves the same tables
     again = P.refresh_snapshot_star(spark, pages, last, base)
     assert sorted(again) == sorted(r for r in out if r[0] == last)
+
+
+def test_audit_local_dates_follow_daylight_saving(spark):
+    utc = dt.timezone.utc
+    rec = [{"animal_id": "A1"}, {"animal_id": "A2"}]
+    rows = [
+        # winter (UTC-7): 06:59 UTC is 23:59 the day before, 07:01 UTC is 00:01
+        _page(0, 0, rec, day=dt.date(2024, 1, 4), at=dt.datetime(2024, 1, 5, 6, 59, tzinfo=utc)),
+        _page(1, 2, [], day=dt.date(2024, 1, 4), at=dt.datetime(2024, 1, 5, 7, 1, tzinfo=utc)),
+        # summer (UTC-6): 05:59 UTC is 23:59 the day before, 06:01 UTC is 00:01
+        _page(2, 0, rec, day=dt.date(2024, 7, 1), at=dt.datetime(2024, 7, 2, 5, 59, tzinfo=utc)),
+        _page(3, 2, [], day=dt.date(2024, 7, 1), at=dt.datetime(2024, 7, 2, 5, 30, tzinfo=utc)),
+    ]
+    audit = {r.run_date: r for r in feed.run_audit(_pages(spark, rows)).collect()}
+    winter, summer = audit[dt.date(2024, 1, 4)], audit[dt.date(2024, 7, 1)]
+    assert (winter.first_local_date, winter.last_local_date, winter.crosses_midnight) == (
+        dt.date(2024, 1, 4), dt.date(2024, 1, 5), True)
+    assert (summer.first_local_date, summer.last_local_date, summer.crosses_midnight) == (
+        dt.date(2024, 7, 1), dt.date(2024, 7, 1), False)
+    assert winter.complete and summer.complete and winter.records == 2
