@@ -36,6 +36,34 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+_SUPER = "__super"
+_SUPER_SIZE = 1 << 16
+
+
+def _bucket_offsets(counts: DataFrame, partition_cols, prefix_cols, bucket: str, two_level: bool) -> DataFrame:
+    """Rows before each bucket within its group.
+
+    With two_level (integral buckets computed from the ordering values), buckets are grouped
+    into super-buckets of 65,536 consecutive buckets; super-bucket totals are summed first (a
+    table 65,536 times smaller), then buckets within each super-bucket, so no window task
+    holds more than 65,536 bucket rows however sparse the ordering values are.  A bucket
+    column chosen by the caller (pages, months) is summed in one level.
+    """
+    if not two_level:
+        w = Window.partitionBy(*partition_cols).orderBy(*prefix_cols, bucket)
+        return counts.withColumn(_BASE, F.sum(_COUNT).over(w) - F.col(_COUNT)).drop(_COUNT)
+    with_super = counts.withColumn(_SUPER, F.floor(F.col(bucket) / F.lit(_SUPER_SIZE)).cast("bigint"))
+    supers = with_super.groupBy(*partition_cols, *prefix_cols, _SUPER).agg(F.sum(_COUNT).alias("__sn"))
+    w_super = Window.partitionBy(*partition_cols).orderBy(*prefix_cols, _SUPER)
+    super_base = supers.withColumn("__sbase", F.sum("__sn").over(w_super) - F.col("__sn")).drop("__sn")
+    w_bucket = Window.partitionBy(*partition_cols, *prefix_cols, _SUPER).orderBy(bucket)
+    within = with_super.withColumn("__wbase", F.sum(_COUNT).over(w_bucket) - F.col(_COUNT))
+    joined = null_safe_join(within, super_base, [*partition_cols, *prefix_cols, _SUPER])
+    return joined.select(
+        *partition_cols, *prefix_cols, bucket, (F.col("__sbase") + F.col("__wbase")).alias(_BASE)
+    )
+
+
 def number_rows(
     df: DataFrame,
     order_col: str,
@@ -70,8 +98,7 @@ def number_rows(
         b = df.withColumn(_BUCKET, ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
     keys = [*partition_cols, *prefix_cols, bucket]
     counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COUNT))
-    w = Window.partitionBy(*partition_cols).orderBy(*prefix_cols, bucket)
-    offsets = counts.withColumn(_BASE, F.sum(_COUNT).over(w) - F.col(_COUNT)).drop(_COUNT)
+    offsets = _bucket_offsets(counts, partition_cols, prefix_cols, bucket, two_level=bucket_col is None)
     joined = null_safe_join(b, offsets, keys)
     rw = Window.partitionBy(*keys).orderBy(order_col, *tie_cols)
     numbered = joined.withColumn(out_col, (F.col(_BASE) + F.row_number().over(rw)).cast("bigint")).drop(_BASE)

@@ -83,3 +83,11 @@ def test_checks_find_injected_violations(spark):
     assert deps == [("A1", 2)]
     flagged = checks.rule_violations(fact, "outcome_id", {"no_id": F.col("animal_id").isNull(), "odd": F.col("outcome_id") % 2 == 1})
     assert sorted((r.outcome_id, r.reason) for r in flagged.collect()) == [(1, "odd"), (3, "no_id"), (3, "odd")]
+
+
+def test_number_rows_with_more_buckets_than_one_super_bucket(spark):
+    # sparse values, one bucket per row: the offsets span two super-buckets
+    df = spark.range(70_000).select((F.col("id") * 1000).alias("o"), F.col("id"))
+    numbered = number_rows(df.repartition(7), "o", "n", width=1)
+    assert numbered.where(F.col("n") != F.col("id") + 1).count() == 0
+    assert numbered.count() == 70_000
