@@ -9,8 +9,6 @@ rows and need no numbering pass: every table of the model is a projection of one
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F

@@ -20,8 +20,8 @@ from pyspark.sql import types as T
 from shelterstar.functions import word
 from shelterstar.operators.keys import first_seen_keys, null_safe_join, number_rows
 from shelterstar.session import new_run_dir
-from shelterstar.sources.feed import land_feed, read_snapshot, run_audit, snapshot_rows, write_snapshot
-from shelterstar.sources.tables import read_feed_pages, read_if_exists, table_replace
+from shelterstar.sources.feed import land_feed, read_snapshot, run_audit, snapshot_rows
+from shelterstar.sources.tables import read_feed_pages, table_replace
 
 RECORD_KEY = ("snapshot_date", "feed", "page_offset", "position")
 ANIMAL_VERSION_COLS = (

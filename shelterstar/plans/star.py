@@ -13,19 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelterstar.codes import OUTCOME_LABELS, OUTCOME_TYPE_IDS
-from shelterstar.functions import (
-    date_key,
-    fixed_status,
-    missing_to_null,
-    outcome_type_id,
-    parse_outcome_time,
-    parse_us_date,
-    sex_code,
-    strip_marker,
-    time_of_day,
-)
-from shelterstar.functions import sqltext
+from shelterstar.codes import OUTCOME_TYPE_IDS
+from shelterstar.functions import date_key, sqltext
 from shelterstar.operators.keys import number_rows
 from shelterstar.sources.tables import read_outcome_rows
 
