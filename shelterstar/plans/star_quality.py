@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterstar.codes import OUTCOME_LABELS, RECORD_FIELDS, SEX_LABELS, STAR_WIDTHS
-from shelterstar.functions import missing_to_null, parse_outcome_time, parse_us_date
+from shelterstar.functions import sqltext
 from shelterstar.operators.checks import (
     dependency_violations,
     foreign_key_orphans,
@@ -101,20 +101,22 @@ def dim_animal_history_from(clean: DataFrame) -> DataFrame:
 # -- checks of raw and cleaned rows ----------------------------------------------------------
 
 def raw_rule_conditions(raw: DataFrame) -> dict:
-    """Conditions of the row validation rules over raw outcome rows."""
-    ts = parse_outcome_time(F.col("datetime"))
-    otype = missing_to_null(F.col("outcome_type"))
-    sex = missing_to_null(F.col("sex_upon_outcome"))
-    dob_text = missing_to_null(F.col("date_of_birth"))
-    dob = parse_us_date(dob_text)
-    return {
-        "bad_datetime": ts.isNull(),
-        "bad_outcome_type": otype.isNotNull() & ~otype.isin(*OUTCOME_LABELS),
-        "bad_sex": sex.isNotNull() & ~sex.isin(*SEX_LABELS),
-        "long_animal_id": F.coalesce(F.length("animal_id") > 7, F.lit(False)),
-        "bad_birth_date": dob_text.isNotNull() & dob.isNull(),
-        "birth_after_outcome": F.coalesce(dob > F.to_date(ts), F.lit(False)),
+    """Conditions of the row validation rules over raw outcome rows (built as SQL text)."""
+    q = sqltext
+    ts = q.outcome_time(q.name("datetime"))
+    otype = q.missing_to_null(q.name("outcome_type"))
+    sex = q.missing_to_null(q.name("sex_upon_outcome"))
+    dob_text = q.missing_to_null(q.name("date_of_birth"))
+    dob = q.us_date(dob_text)
+    rules = {
+        "bad_datetime": f"({ts}) IS NULL",
+        "bad_outcome_type": f"({otype}) IS NOT NULL AND NOT (({otype}) IN {q.in_list(OUTCOME_LABELS)})",
+        "bad_sex": f"({sex}) IS NOT NULL AND NOT (({sex}) IN {q.in_list(SEX_LABELS)})",
+        "long_animal_id": f"coalesce(char_length({q.name('animal_id')}) > 7, false)",
+        "bad_birth_date": f"({dob_text}) IS NOT NULL AND ({dob}) IS NULL",
+        "birth_after_outcome": f"coalesce(({dob}) > to_date({ts}), false)",
     }
+    return {name: F.expr(text) for name, text in rules.items()}
 
 
 def outcome_row_validation_from(raw: DataFrame) -> DataFrame:
