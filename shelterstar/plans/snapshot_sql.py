@@ -16,8 +16,7 @@ WITH served AS (
 status AS (
   SELECT feed, run_date, attempt, sum(len(recs)) AS records,
     min(page_offset) = 0 AND min(L) = max(L) AND count(*) FILTER (WHERE page_offset % L <> 0) = 0
-      AND count(*) = max(page_offset) // max(L) + 1 AND arg_max(len(recs), page_offset) < max(L)
-      AND count(*) FILTER (WHERE len(recs) < L) = 1 AS complete
+      AND count(*) = max(page_offset) // max(L) + 1 AND arg_max(len(recs), page_offset) < max(L) AS complete
   FROM served GROUP BY 1, 2, 3),
 top AS (SELECT feed, run_date, max(attempt) AS attempt FROM feed_pages GROUP BY 1, 2),
 landed AS (

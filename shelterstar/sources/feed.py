@@ -6,8 +6,8 @@ returns the whole data set as of that day.  Responses are stored one row per req
 
 * only the highest attempt of each (feed, run_date) counts;
 * only status-200 pages count, and of a page fetched twice the later fetch wins;
-* an attempt is complete when its pages cover offsets 0, L, 2L, ... without a gap and end
-  with a page of fewer than L records (L is its page size);
+* an attempt is complete when its pages cover offsets 0, L, 2L, ... without a gap and its
+  last page holds fewer than L records (L is its page size);
 * each record of a complete attempt becomes one snapshot row, dated by its run date.
 
 Snapshots are written partitioned by ``snapshot_date`` with dynamic partition overwrite, so
@@ -90,7 +90,6 @@ def attempt_status(served: DataFrame) -> DataFrame:
         F.min("page_limit").alias("__Lmin"),
         F.count_if(F.col("page_offset") % F.col("page_limit") != 0).alias("__misaligned"),
         F.count_if(F.col("n_records").isNull()).alias("__undecoded"),
-        F.count_if(F.col("n_records") < F.col("page_limit")).alias("__short"),
         F.max_by("n_records", "page_offset").alias("__last_n"),
         F.sum(F.greatest(F.col("n_records"), F.lit(0))).alias("records"),
     )
@@ -102,7 +101,6 @@ def attempt_status(served: DataFrame) -> DataFrame:
         & (F.col("__undecoded") == 0)
         & (F.col("__pages") == F.col("__hi") / F.col("__L") + 1)
         & (F.col("__last_n") < F.col("__L"))
-        & (F.col("__short") == 1)
     )
     return agg.select(*ATTEMPT, F.col("records").cast("bigint").alias("records"), F.coalesce(complete, F.lit(False)).alias("complete"))
 
