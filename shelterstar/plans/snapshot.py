@@ -12,6 +12,8 @@ page, and the table of pages is small.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -125,20 +127,22 @@ _DIM_KEYS = {"dim_animal_versions": "animal_key", "dim_months": "date_key", "dim
 def _check_star(tables: dict[str, DataFrame]) -> list[str]:
     """Problems found: repeated dimension keys, or fact keys null or missing from a dimension.
 
-    One aggregate per dimension for its key, and one pass over the fact joined to the
-    three key sets.
+    One aggregate per dimension for its key and one pass over the fact joined to the three
+    key sets, collected together as one Spark job.
     """
-    problems = []
     fact = tables["fct_keyed"]
     flagged = fact
+    parts = []
     for dim, key in _DIM_KEYS.items():
         d = tables[dim]
-        if d.groupBy(key).count().where("count > 1").limit(1).count():
-            problems.append(f"{dim}.{key} repeated")
+        repeated = d.groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("n"))
+        parts.append(repeated.select(F.lit(f"{dim}.{key} repeated").alias("problem"), "n"))
         flagged = flagged.join(d.select(key, F.lit(True).alias(f"__in_{key}")), key, "left")
-    missing = flagged.agg(*[F.count_if(F.col(f"__in_{k}").isNull()).alias(k) for k in _DIM_KEYS.values()]).first()
-    problems.extend(f"fct_keyed.{k} null or missing from its dimension" for k in _DIM_KEYS.values() if missing[k])
-    return problems
+    missing = flagged.agg(*[F.count_if(F.col(f"__in_{k}").isNull()).alias(k) for k in _DIM_KEYS.values()])
+    for k in _DIM_KEYS.values():
+        parts.append(missing.select(F.lit(f"fct_keyed.{k} null or missing from its dimension").alias("problem"), F.col(k).alias("n")))
+    found = reduce(DataFrame.unionByName, parts).where(F.col("n") > 0).collect()
+    return [r["problem"] for r in found]
 
 
 def refresh_snapshot_star(spark: SparkSession, pages: DataFrame, run_date, base: str) -> list[tuple]:

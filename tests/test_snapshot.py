@@ -112,3 +112,17 @@ def test_audit_local_dates_follow_daylight_saving(spark):
     assert (summer.first_local_date, summer.last_local_date, summer.crosses_midnight) == (
         dt.date(2024, 7, 1), dt.date(2024, 7, 1), False)
     assert winter.complete and summer.complete and winter.records == 2
+
+
+def test_refresh_checks_find_injected_violations(spark):
+    dims = {
+        "dim_animal_versions": spark.createDataFrame([(1,), (1,)], "animal_key bigint"),
+        "dim_months": spark.createDataFrame([(1,)], "date_key bigint"),
+        "dim_observed_outcomes": spark.createDataFrame([(1,)], "outcome_type_key bigint"),
+    }
+    fact = spark.createDataFrame([(1, 1, 1, 1), (2, 1, 2, None)], "outcome_id bigint, animal_key bigint, date_key bigint, outcome_type_key bigint")
+    problems = P._check_star({**dims, "fct_keyed": fact})
+    assert "dim_animal_versions.animal_key repeated" in problems
+    assert any(p.startswith("fct_keyed.date_key") for p in problems)
+    assert any(p.startswith("fct_keyed.outcome_type_key") for p in problems)
+    assert not any(p.startswith("fct_keyed.animal_key") for p in problems)
