@@ -41,7 +41,7 @@ def us_time(x: str) -> str:
     h12 = _int(x, 12, 2)
     hour = f"CASE WHEN substring({x}, 21, 2) = 'PM' THEN {h12} % 12 + 12 ELSE {h12} % 12 END"
     ts = f"try_make_timestamp_ntz({_int(x, 7, 4)}, {_int(x, 1, 2)}, {_int(x, 4, 2)}, {hour}, {_int(x, 15, 2)}, {_int(x, 18, 2)})"
-    return f"CASE WHEN {x} RLIKE r'{US_TIME}' AND {h12} BETWEEN 1 AND 12 THEN {ts} END"
+    return f"CASE WHEN {x} RLIKE r'{US_TIME}' AND {h12} BETWEEN 1 AND 12 AND {_int(x, 18, 2)} < 60 THEN {ts} END"
 
 
 def iso_minute_time(x: str) -> str:

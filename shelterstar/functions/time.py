@@ -28,7 +28,7 @@ def parse_us_time(c: Column) -> Column:
     h12 = _int(c, 12, 2)
     hour = F.when(F.substring(c, 21, 2) == "PM", h12 % 12 + 12).otherwise(h12 % 12)
     ts = F.try_make_timestamp_ntz(_int(c, 7, 4), _int(c, 1, 2), _int(c, 4, 2), hour, _int(c, 15, 2), _int(c, 18, 2))
-    return F.when(c.rlike(_US_TIME) & (h12 >= 1) & (h12 <= 12), ts)
+    return F.when(c.rlike(_US_TIME) & (h12 >= 1) & (h12 <= 12) & (_int(c, 18, 2) < 60), ts)
 
 
 def parse_iso_minute_time(c: Column) -> Column:
