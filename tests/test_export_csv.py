@@ -108,3 +108,24 @@ def test_reading_files_gives_the_records_of_the_line_table(spark, sf001, tmp_pat
     expected, _ = parse_export_lines(spark.read.parquet(f"{sf001}/export_lines.parquet"))
     assert canon(good.drop("file_name").collect()) == canon(expected.drop("file_name", "line_no").collect())
     assert bad.count() == 0
+
+
+def test_generated_quoting_round_trips(spark):
+    import io
+    import random
+
+    rng = random.Random(11)
+    pieces = ["Bo", "a,b", 'say "hi"', " lead", "trail ", '""', ",", '"', "Zoë", "x y"]
+    header = "Animal ID,Name,DateTime,MonthYear,Date of Birth,Outcome Type,Outcome Subtype,Animal Type,Sex upon Outcome,Age upon Outcome,Breed,Color"
+    lines, expected = [("f", 1, header)], []
+    for n in range(2, 302):
+        fields = [f"A{n:06d}", rng.choice(pieces), "01/05/2014 09:52:09 AM", "Jan 2014", "01/01/2010"]
+        fields += [rng.choice(pieces) for _ in range(7)]
+        buf = io.StringIO()
+        csv.writer(buf, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator="").writerow(fields)
+        lines.append(("f", n, buf.getvalue()))
+        expected.append((n, fields[1], fields[5], fields[11]))
+    good, bad = parse_export_lines(spark.createDataFrame(lines, "file_name string, line_no int, line string"))
+    got = sorted((r.line_no, r.name, r.outcome_type, r.color) for r in good.collect())
+    assert bad.count() == 0
+    assert got == sorted(expected)
