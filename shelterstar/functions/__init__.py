@@ -10,6 +10,7 @@ from shelterstar.functions.time import (
     parse_us_time,
     local_date,
     time_of_day,
+    weekday_name,
 )
 from shelterstar.functions.age import age_band, completed_years, years_at
 from shelterstar.functions.recode import fixed_status, outcome_type_id, sex_code
@@ -26,6 +27,7 @@ __all__ = [
     "parse_us_time",
     "local_date",
     "time_of_day",
+    "weekday_name",
     "age_band",
     "completed_years",
     "years_at",

@@ -48,19 +48,36 @@ def parse_us_date(c: Column) -> Column:
     return F.when(c.rlike(_US_DATE), F.to_date(d))
 
 
+# English month and weekday names, for labels built without any time-zone conversion.
+MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July", "August",
+               "September", "October", "November", "December")
+WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+
+
 def date_key(ts: Column) -> Column:
-    """Eight-character day key, yyyyMMdd."""
-    return F.date_format(ts, "yyyyMMdd")
+    """Eight-character day key, yyyyMMdd, of a date or wall-clock timestamp.
+
+    Built from the calendar parts: ``date_format`` would pass a wall-clock value through the
+    session time zone, which shifts times that do not exist there (daylight-saving gaps).
+    """
+    return F.format_string("%04d%02d%02d", F.year(ts), F.month(ts), F.dayofmonth(ts))
 
 
 def time_of_day(ts: Column) -> Column:
-    """Time part as HH:mm:ss text."""
-    return F.date_format(ts, "HH:mm:ss")
+    """Time part as HH:mm:ss text, built from the clock parts."""
+    return F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
 
 
 def month_name_padded(ts: Column) -> Column:
     """Full English month name padded on the right with blanks to nine characters."""
-    return F.rpad(F.date_format(ts, "MMMM"), 9, " ")
+    names = F.array(*[F.lit(n) for n in MONTH_NAMES])
+    return F.rpad(F.element_at(names, F.month(ts)), 9, " ")
+
+
+def weekday_name(ts: Column) -> Column:
+    """Full English name of the day of the week."""
+    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
+    return F.element_at(names, F.dayofweek(ts))
 
 
 def local_date(instant: Column, zone: str, session_zone: str) -> Column:

@@ -106,8 +106,8 @@ def with_star_fields(raw: DataFrame) -> DataFrame:
         f"{text['animal_type']} AS c_animal_type",
         f"{text['breed']} AS c_breed",
         f"{text['color']} AS c_color",
-        "date_format(__ts, 'yyyyMMdd') AS date_id",
-        "date_format(__ts, 'HH:mm:ss') AS time",
+        "format_string('%04d%02d%02d', year(__ts), month(__ts), day(__ts)) AS date_id",
+        "format_string('%02d:%02d:%02d', hour(__ts), minute(__ts), second(__ts)) AS time",
         f"{q.outcome_type_id('__otype')} AS outcome_type_id",
         f"{text['outcome_subtype']} AS c_outcome_subtype",
     )

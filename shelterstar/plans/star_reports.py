@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelterstar.codes import ADOPTION_ID
-from shelterstar.functions import age_band, years_at
+from shelterstar.functions import age_band, weekday_name, years_at
 from shelterstar.plans.star import clean_outcomes, clean_star_rows
 from shelterstar.sources.tables import read_outcome_rows
 
@@ -81,7 +81,7 @@ def cumulative_outcomes_from(clean: DataFrame) -> DataFrame:
 
 
 def outcomes_by_weekday_from(clean: DataFrame) -> DataFrame:
-    return clean.groupBy(F.date_format("ts", "EEEE").alias("weekday")).agg(F.count(F.lit(1)).alias("ct"))
+    return clean.groupBy(weekday_name(F.col("ts")).alias("weekday")).agg(F.count(F.lit(1)).alias("ct"))
 
 
 def outcomes_by_month_and_type_from(clean: DataFrame) -> DataFrame:

@@ -87,3 +87,14 @@ def test_age_band_boundaries(spark):
         rows.append(_row(i, dob=dob))
     got = {r.age: r.ttl for r in adoption_rate_by_age_from(star.clean_outcomes(_raw(spark, rows))).collect()}
     assert got == {"Kitten": 2, "Adult": 2, "Senior": 1}
+
+
+def test_wall_clock_fields_do_not_depend_on_the_session_zone(spark):
+    raw = _raw(spark, [_row(1, when="03/09/2014 02:30:00 AM")])  # a time that does not exist in US zones
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Denver")
+        r = star.clean_outcomes(raw).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (r.date_id, r.time) == ("20140309", "02:30:00")
