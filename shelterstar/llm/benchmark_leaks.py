@@ -165,6 +165,12 @@ def with_leaks(docs: DataFrame, items: DataFrame, name: str = "leaks", min_score
     return docs.withColumn(name, leaks(F.col("text"), build_indexes([tuple(r) for r in rows.toLocalIterator()]), min_score))
 
 
+def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """docs without the documents that hold a benchmark item; same columns."""
+    found = F.col("found")
+    return with_leaks(docs.select(F.struct("*").alias("doc"), "text"), items, "found").where(F.size(found) == 0).select("doc.*")
+
+
 def documents_with_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each benchmark item found in a document, with its score and overlaps."""
     docs = table(spark, folder, "documents").select("doc_id", "text")

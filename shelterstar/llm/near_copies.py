@@ -48,13 +48,13 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Rows (doc_id, fp): the fingerprint of every document as a signed 64-bit number."""
+    """Rows (doc_id, text_hash, fp): the fingerprint of every document as a signed 64-bit number."""
 
     @F.arrow_udf("long")
     def of_text(texts: pa.Array) -> pa.Array:
         return pa.array((fingerprint(b, shingle_words) for b in text_bytes(texts)), pa.int64())
 
-    return docs.select("doc_id", of_text("text").alias("fp"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), of_text("text").alias("fp"))
 
 
 def bucket_masks(max_bits: int) -> list[int]:
@@ -182,20 +182,37 @@ def links(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Rows (doc_id, fp, component_id), one per document: the smallest doc_id reachable by links.
+    """Rows (doc_id, text_hash, fp, group, component_id), one per document: the smallest doc_id reachable by links.
 
     Two documents link if their fingerprints differ in max_bits bits at most; copies share a
     fingerprint, and only distinct fingerprints are compared.  Null and empty texts have
     fingerprint 0.  Repeated rows stay.  Null ids take part but never name a group unless it has
     no other id.  Other columns are not read; an empty table gives no rows.
+    group is a fingerprint of the group, which tells apart groups that share an id.
     """
     marked = stored(fingerprints(docs, shingle_words), "near_copies")
     leads = marked.groupBy("fp").agg(F.min("doc_id").alias("lead"))
     groups = connected_components(links(leads, max_bits))
     led = leads.join(groups, leads.fp == groups.node).groupBy("root").agg(F.min("lead").alias("group_lead"))
-    named = groups.join(led, "root").select(F.col("node").alias("fp"), "group_lead")
-    labels = leads.join(named, "fp", "left").select("fp", F.coalesce("group_lead", "lead").alias("component_id"))
-    return marked.join(labels, "fp").select("doc_id", "fp", "component_id")
+    named = groups.join(led, "root").select(F.col("node").alias("fp"), F.col("root").alias("group"), "group_lead")
+    labels = leads.join(named, "fp", "left").select("fp", F.coalesce("group", "fp").alias("group"), F.coalesce("group_lead", "lead").alias("component_id"))
+    return marked.join(labels, "fp").select("doc_id", "text_hash", "fp", "group", "component_id")
+
+
+def without_copies(docs: DataFrame) -> DataFrame:
+    """docs with one document of each group of near-copies, the one with the smallest doc_id; same columns.
+
+    Of rows with the same id and text one stays.  Only the rows that go are matched with docs.
+    """
+    found = stored(near_copy_groups(docs).select("doc_id", "text_hash", "group"), "near_copies")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    rows = found.groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("n")).join(found.groupBy("group").agg(first), "group")
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    rows = stored(rows.select(F.struct("doc_id", "text_hash").alias("row"), stays.alias("stays"), "n"), "near_copies")
+    same = F.col("row.doc_id").eqNullSafe(docs["doc_id"]) & (F.col("row.text_hash") == F.xxhash64(docs["text"]))
+    repeats = docs.join(rows.where("stays and n > 1").select("row"), same, "left_semi")
+    repeats = repeats.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    return docs.join(rows.where("not stays or n > 1").select("row"), same, "left_anti").union(repeats)
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
