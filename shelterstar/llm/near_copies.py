@@ -196,7 +196,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     led = leads.join(groups, leads.fp == groups.node).groupBy("root").agg(F.min("lead").alias("group_lead"))
     named = groups.join(led, "root").select(F.col("node").alias("fp"), F.col("root").alias("group"), "group_lead")
     labels = leads.join(named, "fp", "left").select("fp", F.coalesce("group", "fp").alias("group"), F.coalesce("group_lead", "lead").alias("component_id"))
-    return marked.join(labels, "fp").select("doc_id", "text_hash", "fp", "group", "component_id")
+    return marked.join(stored(labels, "near_copies"), "fp").select("doc_id", "text_hash", "fp", "group", "component_id")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
