@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +40,15 @@ def text_bytes(texts: pa.Array) -> list[bytes]:
     return [b or b"" for b in texts.cast(kind).to_pylist()]
 
 
+def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about max_bytes in this text or binary column, one row at least."""
+    kind = batch.column(column)
+    sizes = np.array(pc.fill_null(pc.binary_length(kind), 0), np.int64)
+    piece = (np.cumsum(sizes) - sizes) // max_bytes
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(sizes)]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
 def fold(doc_id: Column, parts: int) -> Column:
     """The fold of a document: crc32 of its id as text, modulo parts (null ids count as empty text)."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts

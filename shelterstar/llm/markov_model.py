@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from shelterstar.llm.common import fold, stored, table, text_bytes, unit_hash
+from shelterstar.llm.common import fold, slices, stored, table, text_bytes, unit_hash
 
 STATES = 8
 #: Words with a symbol of their own, and classes of the others.
@@ -34,7 +34,7 @@ ROUNDS, START_ROUNDS, START_TEXTS = 3, 15, 2000
 STRETCH = 512
 #: Smoothing of word counts, and most words a task holds at once.
 ADD = 0.1
-HELD_WORDS = 500_000
+HELD_WORDS = 250_000
 
 END = 0
 
@@ -125,7 +125,7 @@ def encoded(docs: DataFrame, trains: Column, v: Vocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup = _Lookup(v)
-        for batch in batches:
+        for batch in chain.from_iterable(slices(b, "text") for b in batches):
             if len(lookup) > HELD_WORDS:
                 lookup = _Lookup(v)
             words = [t.lower().split() for t in text_bytes(batch.column("text"))]
@@ -239,11 +239,9 @@ def train(texts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Marko
 
         def counts(batches: Iterator[pa.RecordBatch], model: MarkovModel = model) -> Iterator[pa.RecordBatch]:
             total = np.zeros(states + states * states + n * states)
-            for batch in batches:
-                raw = batch.column(0).to_pylist()
-                for k in range(0, len(raw), 2000):
-                    c = expected_counts(model, _stretches(raw[k : k + 2000]))
-                    total += np.concatenate([c.start, c.moves.ravel(), c.emits.ravel()])
+            for batch in chain.from_iterable(slices(b, "symbols", 1 << 19) for b in batches):
+                c = expected_counts(model, _stretches(batch.column(0).to_pylist()))
+                total += np.concatenate([c.start, c.moves.ravel(), c.emits.ravel()])
             yield pa.record_batch({"at": np.arange(len(total)), "n": total})
 
         rows = texts.select("symbols").mapInArrow(counts, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).collect()
