@@ -37,12 +37,14 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-#: Loose generators; each needs the sign or word before it in the text.
+#: Loose generators and what a text must contain for them, or a digit.  Those that look ahead propose a span at every group.
 _LOOSE = (
-    ("email", ("@", "at"), re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]| at ) ?[\w-]{1,63}(?:(?:\.| ?\(dot\) ?| ?\[dot\] ?| dot )[\w-]{2,63}){1,4}(?![\w-])", re.I)),
+    ("email", ("@", "(at)", "[at]", " dot "), re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]| at ) ?[\w-]{1,63}(?:(?:\.| ?\(dot\) ?| ?\[dot\] ?| dot )[\w-]{2,63}){1,4}(?![\w-])", re.I)),
     ("ip", (), re.compile(r"(?<![0-9.])[0-9]{1,3}(?: ?(?:\.|\[\.\]|\(\.\)) ?[0-9]{1,3}){3}(?![0-9.])")),
-    ("card", (), re.compile(r"(?<![0-9])[0-9]{4}(?:[ ./_-]{0,2}[0-9]{2,6}){2,4}(?![0-9])")),
-    ("phone", (), re.compile(r"(?<![0-9])(?:00|\()?[0-9]{2,4}\)?(?:[ ./-]{1,2}\(?[0-9]{2,4}\)?){2,4}(?![0-9])")),
+    ("card", (), re.compile(r"(?<![0-9])[0-9]{13,19}(?![0-9])")),
+    ("card", (), re.compile(r"(?<![0-9])(?=([0-9]{4}(?:[ ./_-]{1,2}[0-9]{4}){3}(?![0-9])))")),
+    ("card", (), re.compile(r"(?<![0-9])(?=([0-9]{4}(?:[ ./_-]{1,2}[0-9]{2,6}){2,4}(?![0-9])))")),
+    ("phone", (), re.compile(r"(?<![0-9])(?=((?:\+[0-9]{1,3}[ .-]?)?(?:00)?\(?[0-9]{2,4}\)?(?:[ ./-]{1,2}\(?[0-9]{2,4}\)?){2,4}(?![0-9])))")),
 )
 #: Words that go before personal data of each kind.
 _CLUES = (("mail", "contact", "write"), ("ip", "host", "server", "address"), ("card", "visa", "credit", "karte", "tarjeta", "carte"), ("tel", "phone", "call", "fax", "mobile"))
@@ -86,7 +88,8 @@ def base_spans(text: str) -> list[Span]:
 def proposals(text: str) -> list[Span]:
     """Further spans of the loose generators; they may overlap."""
     number = bool(_DIGIT.search(text))
-    return [(kind, *m.span()) for kind, needs, pattern in _LOOSE if (any(n in text for n in needs) if needs else number) and ("@" in text or kind != "email" or "dot" in text) for m in pattern.finditer(text)]
+    asked = [(kind, pattern) for kind, needs, pattern in _LOOSE if (any(n in text for n in needs) if needs else number)]
+    return [(kind, *m.span(pattern.groups)) for kind, pattern in asked for m in pattern.finditer(text)]
 
 
 def _features(kind: str, value: str, before: str, after: str) -> list[float]:
