@@ -206,7 +206,8 @@ def without_copies(docs: DataFrame) -> DataFrame:
     """
     found = stored(near_copy_groups(docs).select("doc_id", "text_hash", "group"), "near_copies")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
-    rows = found.groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("n")).join(found.groupBy("group").agg(first), "group")
+    firsts = stored(found.groupBy("group").agg(first), "near_copies")
+    rows = stored(found.groupBy("group", "doc_id", "text_hash").agg(F.count("*").alias("n")), "near_copies").join(firsts, "group")
     stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
     rows = stored(rows.select(F.struct("doc_id", "text_hash").alias("row"), stays.alias("stays"), "n"), "near_copies")
     same = F.col("row.doc_id").eqNullSafe(docs["doc_id"]) & (F.col("row.text_hash") == F.xxhash64(docs["text"]))

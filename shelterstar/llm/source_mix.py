@@ -85,7 +85,7 @@ def shuffled_streams(docs: DataFrame) -> DataFrame:
 
     Shuffle keys are dealt into groups; the groups' sums give their offsets, so no task holds a source.
     """
-    docs = docs.withColumn("part", F.shiftrightunsigned("shuffle", 48))
+    docs = docs.withColumn("part", F.shiftrightunsigned("shuffle", 52))
     sums = docs.groupBy("source_no", "part").agg(F.sum("size").alias("words"))
     sums = sums.select("source_no", "part", (F.sum("words").over(Window.partitionBy("source_no").orderBy("part")) - F.col("words")).alias("offset"))
     within = F.sum("size").over(Window.partitionBy("source_no", "part").orderBy("shuffle", "row_no").rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
