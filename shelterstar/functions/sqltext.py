@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from shelterstar.codes import MISSING_OUTCOME_TYPE_ID, MISSING_TOKENS, OUTCOME_LABELS, OUTCOME_TYPE_IDS, SEX_CODES
 
-US_TIME = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$"
-ISO_MINUTE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
-US_DATE = r"^\d{2}/\d{2}/\d{4}$"
+US_TIME = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)\z"
+ISO_MINUTE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z"
+US_DATE = r"^\d{2}/\d{2}/\d{4}\z"
 
 
 def quote(text: str) -> str:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_US_TIME = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)$"
-_ISO_MINUTE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
-_US_DATE = r"^\d{2}/\d{2}/\d{4}$"
+_US_TIME = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)\z"
+_ISO_MINUTE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z"
+_US_DATE = r"^\d{2}/\d{2}/\d{4}\z"
 
 
 def _int(c: Column, pos: int, length: int) -> Column:
@@ -80,11 +80,12 @@ def weekday_name(ts: Column) -> Column:
     return F.element_at(names, F.dayofweek(ts))
 
 
-def local_date(instant: Column, zone: str, session_zone: str) -> Column:
+def local_date(instant: Column, zone: str) -> Column:
     """Calendar date of an instant (a zoned timestamp) in zone, with its daylight-saving rules.
 
-    The instant is first rendered as wall time of the session zone (what a cast to
-    timestamp_ntz does), then converted from that zone to the target zone.
+    The wall time in UTC is counted from 1970, then converted to the zone.  A cast would go
+    through the session zone, where an hour repeats when daylight saving ends.
     """
-    wall = instant.cast("timestamp_ntz")
-    return F.to_date(F.convert_timezone(F.lit(session_zone), F.lit(zone), wall))
+    seconds = (F.unix_micros(instant) / F.lit(1_000_000)).cast("decimal(18,6)")
+    wall = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(secs=seconds)
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), wall))

@@ -24,7 +24,7 @@ _COUNT = "__n"
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on the named columns where null matches null; keeps the left key columns."""
     if not keys:
-        return left.crossJoin(right)
+        raise ValueError("a join needs at least one key column")
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:

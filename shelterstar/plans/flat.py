@@ -44,6 +44,7 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": "",
+    "multiLine": "true",
     "mode": "FAILFAST",
 }
 

@@ -41,7 +41,7 @@ TYPED_SCHEMA = T.StructType(
         ],
     ]
 )
-_QUOTED = r'"(?:[^"]|"")*"'
+_QUOTED = r'"[^"]*"'  # a doubled quote ends one match and begins the next
 
 
 def normalize_header(c: Column) -> Column:
@@ -51,7 +51,7 @@ def normalize_header(c: Column) -> Column:
 
 def _text(line: Column) -> Column:
     """The line without a byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), r"\r\z", "")
 
 
 def field_count(text: Column) -> Column:

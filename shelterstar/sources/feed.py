@@ -10,8 +10,9 @@ returns the whole data set as of that day.  Responses are stored one row per req
   last page holds fewer than L records (L is its page size);
 * each record of a complete attempt becomes one snapshot row, dated by its run date.
 
-Snapshots are written partitioned by ``snapshot_date`` with dynamic partition overwrite, so
-a rerun of a date replaces that date only.
+Snapshots are written partitioned by ``snapshot_date`` and ``feed`` with dynamic partition
+overwrite, so a rerun replaces that feed's date only.  A run that failed leaves a row without a
+position in its place, which retires the rows of an earlier run; readers skip such rows.
 """
 
 from __future__ import annotations
@@ -130,7 +131,7 @@ def snapshot_rows(pages: DataFrame, served: DataFrame | None = None) -> tuple[Da
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:
-    """Write snapshot rows partitioned by date; only the dates present are replaced.
+    """Write snapshot rows partitioned by date and feed; only those present are replaced.
 
     Rows are written by the tasks that decoded them (no extra shuffle): a date holds a whole
     data set, so gathering a date into one task would not scale.
@@ -139,14 +140,14 @@ def write_snapshot(rows: DataFrame, path: str) -> None:
         rows.select(*SNAPSHOT_SCHEMA.fieldNames())
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
+        .partitionBy("snapshot_date", "feed")
         .parquet(path)
     )
 
 
 def read_snapshot(spark: SparkSession, path: str, snapshot_date=None) -> DataFrame:
     """The landed snapshot (one date when given; the filter prunes the other partitions)."""
-    df = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select(*SNAPSHOT_SCHEMA.fieldNames())
+    df = spark.read.schema(SNAPSHOT_SCHEMA).parquet(path).select(*SNAPSHOT_SCHEMA.fieldNames()).where("position is not null")
     if snapshot_date is not None:
         df = df.where(F.col("snapshot_date") == F.lit(snapshot_date).cast("date"))
     return df
@@ -161,7 +162,8 @@ def land_feed(pages: DataFrame, path: str, failed_path: str | None = None) -> No
     served = served_pages(latest_attempts(pages)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows, failed = snapshot_rows(pages, served)
-        write_snapshot(rows, path)
+        retired = failed.select(F.col("run_date").alias("snapshot_date"), "feed")
+        write_snapshot(rows.unionByName(retired, allowMissingColumns=True), path)
         if failed_path is not None:
             failed.write.mode("append").parquet(failed_path)
     finally:
@@ -170,7 +172,6 @@ def land_feed(pages: DataFrame, path: str, failed_path: str | None = None) -> No
 
 def run_audit(pages: DataFrame) -> DataFrame:
     """One row per run attempt: requests, failures, records, completeness, local fetch dates."""
-    session_zone = pages.sparkSession.conf.get("spark.sql.session.timeZone")
     base = pages.groupBy(*ATTEMPT).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("http_status") != 200).alias("failed"),
@@ -179,8 +180,8 @@ def run_audit(pages: DataFrame) -> DataFrame:
     )
     status = attempt_status(served_pages(pages))
     joined = base.join(status, list(ATTEMPT), "left")
-    first = local_date(F.col("__first"), FEED_ZONE, session_zone)
-    last = local_date(F.col("__last"), FEED_ZONE, session_zone)
+    first = local_date(F.col("__first"), FEED_ZONE)
+    last = local_date(F.col("__last"), FEED_ZONE)
     return joined.select(
         *ATTEMPT,
         "requests",

@@ -80,7 +80,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         df = reader.parquet(path)
         df.schema  # resolve now so a missing path raises here
         return df
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

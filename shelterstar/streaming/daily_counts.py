@@ -6,10 +6,8 @@ counted again, however late its copy arrives), then counted per (date, outcome t
 The counts table is small (days x types), so every micro-batch writes it whole (complete
 output mode) as a new version; readers take the last version.
 
-Exact deduplication keeps every distinct record in the state store.  ``dedup_within`` (for
-example "400 days") bounds the state instead: copies are dropped only while the record is
-within that delay of the watermark (``dropDuplicatesWithinWatermark``), which is exact as
-long as no copy arrives later than the delay.
+The state store holds every distinct record.  A watermark would bound it, but would also drop
+records that arrive late for the first time, so there is none.
 """
 
 from __future__ import annotations
@@ -33,24 +31,17 @@ COUNTS_SCHEMA = T.StructType(
 )
 
 
-def daily_counts_stream(stream: DataFrame, dedup_within: str | None = None) -> DataFrame:
+def daily_counts_stream(stream: DataFrame) -> DataFrame:
     """Running counts per (date, outcome_type_id) of distinct good records."""
     good = with_star_fields(stream).where(F.col("reason").isNull())
-    if dedup_within is None:
-        distinct = good.dropDuplicates(list(RECORD_FIELDS))
-    else:
-        # the watermark needs a zoned event time; it only decides when state is dropped
-        timed = good.withColumn("__event_time", F.col("ts").cast("timestamp"))
-        distinct = timed.withWatermark("__event_time", dedup_within).dropDuplicatesWithinWatermark(list(RECORD_FIELDS))
+    distinct = good.dropDuplicates(list(RECORD_FIELDS))
     return distinct.groupBy(F.to_date("ts").alias("date"), "outcome_type_id").agg(F.count(F.lit(1)).alias("ct"))
 
 
-def start_daily_counts(
-    stream: DataFrame, target: str, checkpoint: str, dedup_within: str | None = None, **trigger
-) -> StreamingQuery:
+def start_daily_counts(stream: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
     trigger = trigger or {"availableNow": True}
     return (
-        daily_counts_stream(stream, dedup_within)
+        daily_counts_stream(stream)
         .writeStream.outputMode("complete")
         .foreachBatch(lambda df, bid: write_batch(df, f"{target}/counts", bid))
         .option("checkpointLocation", checkpoint)

@@ -7,6 +7,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelterstar.codes import RECORD_FIELDS
 from shelterstar.sources.export_csv import parse_export_lines
@@ -129,3 +130,20 @@ def test_generated_quoting_round_trips(spark):
     got = sorted((r.line_no, r.name, r.outcome_type, r.color) for r in good.collect())
     assert bad.count() == 0
     assert got == sorted(expected)
+
+
+def test_long_quoted_fields_and_doubled_quotes_are_counted(spark):
+    from shelterstar.sources.export_csv import field_count
+
+    texts = ['"' + "a,b" * 40_000 + '",x', '"a "","" b",c', '"",""', "a,b,"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert [r[0] for r in df.select(field_count(F.col("t"))).collect()] == [2, 2, 2, 3]
+
+
+def test_times_with_a_trailing_line_break_are_not_times(spark):
+    from shelterstar.functions import sqltext
+    from shelterstar.functions.time import parse_us_date, parse_us_time
+
+    df = spark.createDataFrame([("01/02/2020 03:04:05 AM\n", "01/02/2020\r")], "t string, d string")
+    row = df.select(parse_us_time(F.col("t")), parse_us_date(F.col("d")), F.expr(sqltext.us_time("t")), F.expr(sqltext.us_date("d"))).first()
+    assert tuple(row) == (None,) * 4

@@ -126,3 +126,33 @@ def test_refresh_checks_find_injected_violations(spark):
     assert any(p.startswith("fct_keyed.date_key") for p in problems)
     assert any(p.startswith("fct_keyed.outcome_type_key") for p in problems)
     assert not any(p.startswith("fct_keyed.animal_key") for p in problems)
+
+
+def test_failed_rerun_retires_its_own_rows_only(spark):
+    path, rec = tempfile.mkdtemp(prefix="snapshot-") + "/snap", [{"animal_id": "A1"}]
+    other = tuple("site01" if v == "site00" else v for v in _page(9, 0, [{"animal_id": "C1"}]))
+    good = _pages(spark, [_page(0, 0, rec), other])
+    feed.land_feed(good, path)
+    feed.land_feed(_pages(spark, [_page(0, 0, rec), _page(1, 0, rec * 2, attempt=2), _page(2, 2, [], attempt=2, status=500)]), path)
+    assert [(r.feed, r.animal_id) for r in feed.read_snapshot(spark, path).collect()] == [("site01", "C1")]
+
+
+def test_failed_rerun_publishes_nothing(spark):
+    base, day, rec = tempfile.mkdtemp(prefix="refresh-"), dt.date(2024, 1, 4), [{"animal_id": "A1"}]
+    good = _pages(spark, [_page(0, 0, rec)])
+    assert len(P.refresh_snapshot_star(spark, good, day, base)) == 4
+    rerun = good.unionByName(_pages(spark, [_page(1, 0, rec * 2, attempt=2)]))
+    assert P.refresh_snapshot_star(spark, rerun, day, base) == []
+
+
+def test_local_date_in_a_session_zone_with_daylight_saving(spark):
+    from shelterstar.functions import local_date
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        instants = spark.sql("select timestamp'2024-11-03 06:30:00 UTC' as a, timestamp'2024-11-03 05:30:00 UTC' as b")
+        got = instants.select(local_date(F.col("a"), "US/Mountain"), local_date(F.col("b"), "US/Mountain")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(got) == (dt.date(2024, 11, 3), dt.date(2024, 11, 2))

@@ -65,14 +65,3 @@ def test_feed_landing_restart(spark, odd):
     _run_in_two_goes(spark, _split(f"{odd}/feed_pages.parquet", "fetch_id", 8), feed_landing.start_feed_landing, target)
     got = feed_landing.read_landed(spark, target)
     assert canon(got.collect()) == canon(duck(odd).sql(snapshot_sql.STREAM_FEED_LANDING_SQL).fetchall())
-
-
-def test_daily_counts_with_bounded_dedup_state(spark, odd):
-    target = tempfile.mkdtemp(prefix="daily-bounded-")
-
-    def start(stream, target, checkpoint):
-        return daily_counts.start_daily_counts(stream, target, checkpoint, dedup_within="4000 days")
-
-    _run_in_two_goes(spark, _split(f"{odd}/outcome_rows.parquet", "src_row", 4), start, target)
-    got = daily_counts.read_counts(spark, target)
-    assert canon(got.collect()) == canon(duck(odd).sql(star_sql.STREAM_DAILY_COUNTS_SQL).fetchall())
