@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelterstar.llm.common import class_sample, fold, table, text_bytes
+from shelterstar.llm.common import class_sample, fold, slices, stored, table, text_bytes
 
 #: Group names that may be swapped for each other, by kind.
 IDENTITY_TERMS = (
@@ -86,23 +87,13 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.constant + np.bincount(owner, self.weights[at], len(texts)), -30, 30)))
 
 
-def fit(rows: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray, twins: list[np.ndarray | None], penalty: float = PENALTY) -> ToxicityModel:
-    """Fit on the distinct features of each row and, where there is one, of its twin with swapped names."""
-    sizes = np.array([len(r) for r in rows])
-    codes, where = np.unique(np.concatenate(rows), return_inverse=True)
-    owner = np.repeat(np.arange(len(rows)), sizes)
-    total, bad = np.bincount(where, minlength=len(codes)), np.bincount(where, toxic[owner], len(codes))
-    share = toxic.mean()
-    gain = np.where(total >= MIN_ROWS, (bad - total * share) ** 2 / (total * share * (1 - share) + 1e-9), 0)
-    kept = np.sort(np.argsort(-gain, kind="stable")[:MAX_FEATURES])
-    kept = kept[gain[kept] > 10]
-    codes = codes[kept]
+def fit(codes: np.ndarray, rows: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray, twins: list[np.ndarray | None], penalty: float = PENALTY) -> ToxicityModel:
+    """Fit on the features of each row, as positions in codes, and of its twin with swapped names, if it has one."""
 
     def pairs(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        own = [np.flatnonzero(np.isin(codes, s)) for s in sets]
-        return np.repeat(np.arange(len(own)), [len(o) for o in own]), np.concatenate([*own, np.empty(0, np.int64)]).astype(np.int64)
+        return np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.concatenate([*sets, np.empty(0, np.int64)]).astype(np.int64)
 
-    named = [k for k, t in enumerate(twins) if t is not None]
+    share, named = toxic.mean(), [k for k, t in enumerate(twins) if t is not None]
     (r, c), (tr, tc), (nr, nc) = pairs(rows), pairs([twins[k] for k in named]), pairs([rows[k] for k in named])
     w, constant, importance = np.zeros(len(codes)), float(np.log(share / (1 - share))), importance / importance.sum()
     speed, speed0 = np.full(len(codes), 1e-8), 1e-8
@@ -117,28 +108,56 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray, twins
     return ToxicityModel(codes, w, constant)
 
 
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many rows have each feature, and how many toxic ones."""
+    for batch in chain.from_iterable(slices(b, "own", 16 << 20) for b in batches):
+        sets = [np.frombuffer(x, np.int64) for x in batch.column("own").to_pylist()]
+        toxic = np.repeat(batch.column("toxic").to_numpy(), [len(s) for s in sets])
+        codes, where = np.unique(np.concatenate(sets), return_inverse=True)
+        yield pa.record_batch({"code": codes, "n": np.bincount(where), "bad": np.bincount(where, toxic).astype(np.int64)})
+
+
+def best_features(rows: DataFrame, share: float) -> np.ndarray:
+    """The MAX_FEATURES features that tell toxic rows (a share of all) from others best, by chi-square."""
+    counts = rows.select("own", "toxic").mapInArrow(_counts, "code long, n long, bad long").groupBy("code").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+    gain = (F.col("bad") - F.col("n") * share) ** 2 / (F.col("n") * share * (1 - share))
+    best = counts.where(F.col("n") >= MIN_ROWS).select("code", gain.alias("gain")).where("gain > 10").orderBy(F.desc("gain"), "code").limit(MAX_FEATURES)
+    return np.sort(np.array([r.code for r in best.collect()], np.int64))
+
+
 def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS, groups: tuple[tuple[str, ...], ...] = IDENTITY_TERMS, penalty: float = PENALTY) -> ToxicityModel:
     """A model from docs (doc_id, text) and labels (doc_id, toxic).
 
-    About train_rows rows of each label are drawn before the join, so this side of it is small;
-    their features, not their texts, reach the driver.  A document with several labels counts as
-    toxic if one says so.  With a single label, or none, every text gets that label's score.
+    About train_rows rows of each label are drawn before the join, so this side of it is small.
+    Features are chosen by counts over these rows, and only the chosen ones reach the driver.  A
+    document with several labels counts as toxic if one says so.  With a single label, or none,
+    every text gets that label's score.
     """
 
-    @F.arrow_udf("array<binary>")
+    @F.arrow_udf("own binary, twin binary")
     def row_and_twin(texts: pa.Array) -> pa.Array:
         own = lambda b: None if b is None else np.unique(features([b])[1]).tobytes()
-        return pa.array([[own(b), own(swapped(b, groups))] for b in text_bytes(texts)], pa.list_(pa.binary()))
+        raw = text_bytes(texts)
+        return pa.StructArray.from_arrays([pa.array(map(own, raw), pa.binary()), pa.array([own(swapped(b, groups)) for b in raw], pa.binary())], ["own", "twin"])
 
     marked = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
     sample, shares = class_sample(marked, "toxic", train_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    rows = sorted(rows.select("doc_id", "toxic", row_and_twin("text").alias("f")).collect(), key=lambda r: (r.doc_id, bytes(r.f[0])))
-    toxic = np.array([r.toxic for r in rows], float)
-    if len(set(toxic)) < 2:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), 5.0 if toxic.any() else -5.0)
-    read = lambda b: None if b is None else np.frombuffer(b, np.int64)
-    return fit([read(r.f[0]) for r in rows], toxic, np.array([1 / shares[r.toxic] for r in rows]), [read(r.f[1]) for r in rows], penalty)
+    rows = stored(rows.select("doc_id", "toxic", row_and_twin.asNondeterministic()("text").alias("f")).select("doc_id", "toxic", "f.*"), "toxicity")
+    share = rows.agg(F.avg("toxic")).first()[0]
+    if not share or share == 1:
+        return ToxicityModel(np.empty(0, np.int64), np.empty(0), 5.0 if share else -5.0)
+    codes = best_features(rows, share)
+
+    @F.arrow_udf("binary")
+    def chosen(sets: pa.Array) -> pa.Array:
+        return pa.array([None if s is None else np.flatnonzero(np.isin(codes, np.frombuffer(s, np.int64))).astype(np.int32).tobytes() for s in sets.to_pylist()], pa.binary())
+
+    found = rows.select("doc_id", "toxic", chosen("own").alias("own"), chosen("twin").alias("twin")).collect()
+    found = sorted(found, key=lambda r: (r.doc_id, bytes(r.own)))
+    read = lambda b: None if b is None else np.frombuffer(b, np.int32)
+    importance = np.array([1 / shares[r.toxic] for r in found])
+    return fit(codes, [read(r.own) for r in found], np.array([r.toxic for r in found], float), importance, [read(r.twin) for r in found], penalty)
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
