@@ -34,7 +34,7 @@ def test_pages_without_an_id_and_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([(None, "u", "same"), (4, "u", "same"), (None, None, None)], "page_id long, url string, html string")
     run = wa.write_archives(pages, f"{tmp_path}/a")
     found = wa.read_archives(spark, f"{tmp_path}/a", run).select("page_id", "record_type", "refers_to").collect()
-    assert sorted(map(str, found)) == sorted(map(str, [(None, "revisit", 4), (4, "response", None), (None, "response", None)])) or len(found) == 3
+    assert {tuple(r) for r in found} == {(None, "revisit", 4), (4, "response", None), (None, "response", None)} and len(found) == 3
     run = wa.write_archives(pages.where("page_id > 9"), f"{tmp_path}/b")
     assert wa.capture_histories(wa.read_archives(spark, f"{tmp_path}/b", run).drop("payload")).count() == 0
 
