@@ -25,7 +25,9 @@ from shelterstar.functions import (
     years_at,
 )
 from shelterstar.session import new_run_dir
-from shelterstar.sources.tables import read_outcome_rows, table_append
+from shelterstar.sources.export_csv import text_records
+from shelterstar.sources.tables import conform, read_export_lines, read_outcome_rows
+from shelterstar.sources.targets import ParquetTarget
 
 WIDE_SCHEMA = T.StructType(
     [
@@ -159,27 +161,50 @@ ALIGNED_SCHEMAS = {
 }
 
 
-def load_aligned(raw: DataFrame, target: str) -> dict[str, int]:
-    """Append the wide table and the aligned star under target (tables are created if absent).
+def load_aligned(raw: DataFrame, target, quarantine: DataFrame | None = None) -> dict[str, int]:
+    """Append the wide table and the aligned star to target (tables are created if absent).
 
-    The cleaned rows of this run are kept (memory and disk) while the five tables are
-    appended, so the input is parsed once; lost cached blocks are recomputed from the input.
-    The quarantine goes to ``target/quarantine``.  Returns the rows written per table.
+    target is a folder or a ``ParquetTarget`` / ``JdbcTarget``.  The cleaned rows of this run
+    are kept (memory and disk) while the five tables are appended, so the input is parsed once;
+    lost cached blocks are recomputed from the input.  Bad rows, or the ones given, go to the
+    table ``quarantine``.  Returns the rows written per table.
     """
-    table_append(aligned_quarantine_from(raw), f"{target}/quarantine")
+    target = ParquetTarget(target) if isinstance(target, str) else target
+    target.append(aligned_quarantine_from(raw) if quarantine is None else quarantine, "quarantine")
     wide = aligned_rows_from(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {}
         tables = {"outcomes": wide, **aligned_star_from(wide)}
         for name in ("outcomes", "dim_animal", "dim_time", "dim_outcometype", "fct_animal"):
             observed = Observation(name)
-            table_append(tables[name].observe(observed, F.count(F.lit(1)).alias("rows")), f"{target}/{name}", ALIGNED_SCHEMAS[name])
+            rows = conform(tables[name], ALIGNED_SCHEMAS[name]).observe(observed, F.count(F.lit(1)).alias("rows"))
+            target.append(rows, name)
             counts[name] = observed.get["rows"]
         return counts
     finally:
         wide.unpersist()
 
 
+def load_aligned_from_csv(lines: DataFrame, target) -> dict[str, int]:
+    """Run the aligned job over lines of CSV exports; bad records are kept with file, line and reason."""
+    records = text_records(lines).withColumnRenamed("line_id", "src_row")
+    whole = records.where(F.col("n_fields") == len(RECORD_FIELDS))
+    place = ("file_name", "line_no")
+    short = records.where(F.col("n_fields") != len(RECORD_FIELDS)).select(*place, F.lit("wrong_field_count").alias("reason"))
+    untimed = _with_time(whole).where("__dt IS NULL").select(*place, F.lit("bad_datetime").alias("reason"))
+    return load_aligned(whole, target, quarantine=short.unionByName(untimed))
+
+
+def read_joined_aligned(spark: SparkSession, target) -> DataFrame:
+    """The stored facts with the time and outcome they point to."""
+    target = ParquetTarget(target) if isinstance(target, str) else target
+    fact = target.read(spark, "fct_animal").select("breed_id", "animal_id", "date_id", "outcome_id")
+    joined = fact.join(target.read(spark, "dim_time"), "date_id").join(target.read(spark, "dim_outcometype"), "outcome_id")
+    return joined.select(
+        "breed_id", "animal_id", "date_id", "outcome_id", "datetime", "month", "year", "outcome_type", "outcome_subtype"
+    )
+
+
 # -- reports ---------------------------------------------------------------------------------
 
 def registered_animals_by_type_from(wide: DataFrame) -> DataFrame:
@@ -273,6 +298,13 @@ def aligned_outcomes_load(spark: SparkSession, root: str, target: str | None = N
     return spark.read.parquet(f"{target}/outcomes")
 
 
+def csv_aligned_star_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Run the aligned job over the CSV lines of the data folder; return the written star, joined."""
+    target = target or new_run_dir(spark, "csv_aligned")
+    load_aligned_from_csv(read_export_lines(spark, root), target)
+    return read_joined_aligned(spark, target)
+
+
 def aligned_fct_animal(spark: SparkSession, root: str) -> DataFrame:
     """Fact of the aligned star."""
     return aligned_fct_animal_from(aligned_rows(spark, root))

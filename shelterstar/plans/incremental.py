@@ -1,10 +1,10 @@
 """Incremental loads over weekly export files: appending to the star, and a merged
 one-row-per-animal dimension.
 
-Files are loaded in ascending name order.  A load takes the next group of files not yet
-loaded (``files_per_load``; 1 gives one load per file).  Grouping gives the same tables as
-loading the files one at a time: fact ids follow (export_file, src_row), dimension rows are
-compared with everything loaded before, and the merge keeps the latest row per animal.
+A load takes every export file not yet loaded, in one pass over the input however many files
+there are.  The tables are the same as after loading the files one at a time in name order:
+fact ids follow (export_file, src_row), dimension rows are compared with everything loaded
+before, and the merge keeps the latest row per animal.
 
 Restarts: every load writes its rows into a partition named by its load id (replacing that
 partition if a previous attempt died half way) and then records its files in a load log.
@@ -24,13 +24,14 @@ from shelterstar.plans.star import (
     DIM_ANIMALS_SCHEMA,
     DIM_DATES_SCHEMA,
     FCT_OUTCOMES_SCHEMA,
+    SOURCE_BUCKET_WIDTH,
     clean_outcomes,
     dim_animals_from,
     dim_dates_from,
 )
 from shelterstar.plans.star_quality import ANIMAL_ATTRS
 from shelterstar.session import new_run_dir
-from shelterstar.sources.tables import read_if_exists, read_outcome_rows
+from shelterstar.sources.tables import read_if_exists, read_outcome_rows, table_replace
 
 LOG_SCHEMA = T.StructType([T.StructField("export_file", T.StringType()), T.StructField("load_id", T.IntegerType())])
 UPSERT_SCHEMA = T.StructType(
@@ -60,51 +61,46 @@ def _before(spark: SparkSession, path: str, schema: T.StructType, load_id: int)
     return stored.where(F.col("load_id") < load_id).drop("load_id")
 
 
-def _pending_loads(spark: SparkSession, raw: DataFrame, log_path: str, files_per_load: int):
-    """(first load id, groups of unloaded files in ascending name order)."""
+def _pending(spark: SparkSession, raw: DataFrame, log_path: str) -> tuple[int, DataFrame, DataFrame] | None:
+    """(load id, names of the files not yet logged, their rows), or None when all are.
+
+    The names are written before they are used, so that rows and log speak of the same files.
+    """
     log = read_if_exists(spark, log_path, LOG_SCHEMA)
-    done = set() if log is None else {r[0] for r in log.select("export_file").collect()}
-    next_id = 1 if log is None else (log.agg(F.max("load_id")).first()[0] or 0) + 1
-    files = sorted(r[0] for r in raw.select("export_file").distinct().collect() if r[0] not in done)
-    return next_id, [files[i : i + files_per_load] for i in range(0, len(files), files_per_load)]
+    names = raw.select("export_file").distinct()
+    if log is not None:
+        names = null_safe_join(names, log.select("export_file"), ["export_file"], "left_anti")
+    table_replace(names, f"{log_path}_next")
+    names = spark.read.schema("export_file string").parquet(f"{log_path}_next")
+    if names.isEmpty():
+        return None
+    load_id = 1 if log is None else (log.agg(F.max("load_id")).first()[0] or 0) + 1
+    return load_id, names, null_safe_join(raw, names, ["export_file"], "left_semi")
 
 
-def _log(spark: SparkSession, log_path: str, files: list[str], load_id: int) -> None:
-    spark.createDataFrame([(f, load_id) for f in files], LOG_SCHEMA).write.mode("append").parquet(log_path)
+def _log(names: DataFrame, log_path: str, load_id: int) -> None:
+    names.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(log_path)
 
 
 # -- appending to the star -----------------------------------------------------------------------
 
-def append_exports(
-    spark: SparkSession,
-    raw: DataFrame,
-    target: str,
-    files_per_load: int = 64,
-    max_loads: int | None = None,
-) -> int:
-    """Append pending export files to the star under target; returns the loads run.
+def append_exports(spark: SparkSession, raw: DataFrame, target: str) -> bool:
+    """Append the export files of raw not yet loaded to the star under target; False if there are none."""
+    pending = _pending(spark, raw, f"{target}/loaded_files")
+    if pending is None:
+        return False
+    load_id, names, rows = pending
+    _append_rows(spark, rows, target, load_id)
+    _log(names, f"{target}/loaded_files", load_id)
+    return True
 
-    max_loads stops early (as a crash or a time box would); calling again resumes.
-    """
-    log_path = f"{target}/loaded_files"
-    load_id, groups = _pending_loads(spark, raw, log_path, files_per_load)
-    runs = 0
-    for files in groups:
-        if max_loads is not None and runs >= max_loads:
-            break
-        _append_one(spark, raw.where(F.col("export_file").isin(*files)), target, load_id)
-        _log(spark, log_path, files, load_id)
-        load_id += 1
-        runs += 1
-    return runs
-
-
-def _append_one(spark: SparkSession, rows: DataFrame, target: str, load_id: int) -> None:
+
+def _append_rows(spark: SparkSession, rows: DataFrame, target: str, load_id: int) -> None:
     clean = clean_outcomes(rows, keep=("export_file",)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fact_before = _before(spark, f"{target}/fct_outcomes", FCT_OUTCOMES_SCHEMA, load_id)
         start = fact_before.agg(F.max("outcome_id")).first()[0] or 0
-        numbered = number_rows(clean, "src_row", "outcome_id", prefix_cols=["raw_export_file"])
+        numbered = number_rows(clean, "src_row", "outcome_id", prefix_cols=["raw_export_file"], width=SOURCE_BUCKET_WIDTH)
         fact = numbered.withColumn("outcome_id", F.col("outcome_id") + F.lit(start)).select(
             *FCT_OUTCOMES_SCHEMA.fieldNames()
         )
@@ -121,37 +117,28 @@ def _append_one(spark: SparkSession, rows: DataFrame, target: str, load_id: int)
 
 
 def read_loaded(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A star table as of the last load (empty and typed when nothing was loaded)."""
     schema = {"fct_outcomes": FCT_OUTCOMES_SCHEMA, "dim_animals": DIM_ANIMALS_SCHEMA, "dim_dates": DIM_DATES_SCHEMA}[name]
-    return spark.read.schema(_with_load(schema)).parquet(f"{target}/{name}").select(*schema.fieldNames())
+    stored = read_if_exists(spark, f"{target}/{name}", _with_load(schema))
+    return spark.createDataFrame([], schema) if stored is None else stored.select(*schema.fieldNames())
 
 
 # -- merging into one row per animal -------------------------------------------------------------
 
-def upsert_exports(
-    spark: SparkSession,
-    raw: DataFrame,
-    target: str,
-    files_per_load: int = 64,
-    max_loads: int | None = None,
-) -> int:
-    """Merge pending export files into the animal dimension under target; returns merges run.
+def upsert_exports(spark: SparkSession, raw: DataFrame, target: str) -> bool:
+    """Merge the export files of raw not yet merged into the animal dimension under target; False if none.
 
     Each merge writes a new version of the dimension (copy on write) in its own partition;
     the current dimension is the partition of the last logged merge.
     """
-    log_path = f"{target}/merged_files"
-    load_id, groups = _pending_loads(spark, raw, log_path, files_per_load)
-    runs = 0
-    for files in groups:
-        if max_loads is not None and runs >= max_loads:
-            break
-        current = _current_dim(spark, target, load_id - 1)
-        latest = _latest_per_animal(clean_outcomes(raw.where(F.col("export_file").isin(*files))))
-        _write_partition(_merge(current, latest), f"{target}/dim_animal", load_id)
-        _log(spark, log_path, files, load_id)
-        load_id += 1
-        runs += 1
-    return runs
+    pending = _pending(spark, raw, f"{target}/merged_files")
+    if pending is None:
+        return False
+    load_id, names, rows = pending
+    merged = _merge(_current_dim(spark, target, load_id - 1), _latest_per_animal(clean_outcomes(rows)))
+    _write_partition(merged, f"{target}/dim_animal", load_id)
+    _log(names, f"{target}/merged_files", load_id)
+    return True
 
 
 def _latest_per_animal(clean: DataFrame) -> DataFrame:

@@ -15,14 +15,23 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelterstar.functions import word
 from shelterstar.operators.keys import first_seen_keys, null_safe_join, number_rows
 from shelterstar.session import new_run_dir
-from shelterstar.sources.feed import land_feed, read_snapshot, run_audit, snapshot_rows
+from shelterstar.sources.feed import (
+    FEED_FIELDS,
+    attempt_status,
+    land_feed,
+    latest_attempts,
+    read_snapshot,
+    run_audit,
+    served_pages,
+    snapshot_rows,
+)
 from shelterstar.sources.tables import read_feed_pages, table_replace
 
 RECORD_KEY = ("snapshot_date", "feed", "page_offset", "position")
@@ -116,6 +125,29 @@ def snapshot_star_from(clean: DataFrame) -> dict[str, DataFrame]:
     return {**dims, "fct_keyed": fct_keyed_from(clean, dims)}
 
 
+def snapshot_changes_from(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """Records whose number of copies differs from the feed's snapshot before.
+
+    landed names every (feed, snapshot_date) that landed, empty snapshots included.  A record's
+    copies count as added on their own date and as removed on the feed's next one, so equal
+    numbers cancel out and no snapshot is joined with another.
+    """
+    following = F.lead("snapshot_date").over(Window.partitionBy("feed").orderBy("snapshot_date"))
+    dates = landed.select("feed", "snapshot_date", following.alias("__next"))
+    copies = rows.groupBy("feed", "snapshot_date", *FEED_FIELDS).agg(F.count(F.lit(1)).alias("__n"))
+    change = F.inline(
+        F.array(
+            F.struct(F.col("snapshot_date").alias("__date"), F.col("__n").alias("__change")),
+            F.struct(F.col("__next").alias("__date"), (-F.col("__n")).alias("__change")),
+        )
+    )
+    steps = copies.join(dates, ["feed", "snapshot_date"]).select("feed", *FEED_FIELDS, change).where("__date IS NOT NULL")
+    changes = steps.groupBy(F.col("__date").alias("snapshot_date"), "feed", *FEED_FIELDS).agg(
+        F.sum("__change").alias("copies_change")
+    )
+    return changes.where("copies_change <> 0")
+
+
 def _landed_rows(spark: SparkSession, root: str) -> DataFrame:
     rows, _ = snapshot_rows(read_feed_pages(spark, root))
     return rows
@@ -234,3 +266,12 @@ def snapshot_star_refresh(spark: SparkSession, root: str, target: str | None = N
     for run_date in run_dates:
         rows.extend(refresh_snapshot_star(spark, pages, run_date, target))
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
+
+
+def snapshot_daily_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each day's snapshot of a feed adds to and removes from the one before."""
+    pages = read_feed_pages(spark, root)
+    served = served_pages(latest_attempts(pages))
+    rows, _ = snapshot_rows(pages, served)
+    landed = attempt_status(served).where("complete").select("feed", F.col("run_date").alias("snapshot_date"))
+    return snapshot_changes_from(rows, landed)

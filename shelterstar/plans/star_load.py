@@ -14,17 +14,21 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelterstar.codes import RECORD_FIELDS, STAR_WIDTHS
 from shelterstar.plans.star import (
     DIM_ANIMALS_SCHEMA,
     DIM_DATES_SCHEMA,
     DIM_OUTCOME_TYPES_SCHEMA,
     FCT_OUTCOMES_SCHEMA,
     clean_outcomes,
+    fct_outcomes_from,
     quarantined_outcomes,
+    with_star_fields,
 )
-from shelterstar.plans.star_quality import star_tables
+from shelterstar.plans.star_quality import dim_animals_latest_from, star_tables
 from shelterstar.session import new_run_dir
-from shelterstar.sources.tables import conform, read_outcome_rows, table_define, table_replace
+from shelterstar.sources.export_csv import text_records
+from shelterstar.sources.tables import conform, read_export_lines, read_outcome_rows, table_define
 from shelterstar.sources.targets import ParquetTarget
 
 STAR_SCHEMAS = {
@@ -108,38 +112,91 @@ def validate_star(tables: dict[str, DataFrame]) -> dict[str, tuple[int, int]]:
     return {name: result[name] for name in checks}
 
 
-def build_and_publish_star(spark: SparkSession, raw: DataFrame, target) -> DataFrame:
-    """Run the star job; return one report row per table.
+def _as_target(spark: SparkSession, target):
+    """A target of tables; in a folder, the typed star tables exist from the start."""
+    if not isinstance(target, str):
+        return target
+    for name, schema in STAR_SCHEMAS.items():
+        table_define(spark, f"{target}/{name}", schema)
+    return ParquetTarget(target)
+
+
+def publish_star(spark: SparkSession, clean: DataFrame, target, one_row_per_animal: bool = False) -> DataFrame:
+    """Validate the star of cleaned rows and publish it if every table passes; one report row per table.
 
-    target is a folder (Parquet tables, created typed and empty when absent, plus the
-    quarantine) or a ``ParquetTarget`` / ``JdbcTarget``.
+    Facts are numbered only when they are published, since no check looks at their ids.
     """
-    if isinstance(target, str):
-        folder = target
-        table_replace(quarantined_outcomes(raw), f"{folder}/quarantine")
-        for name, schema in STAR_SCHEMAS.items():
-            table_define(spark, f"{folder}/{name}", schema)
-        target = ParquetTarget(folder)
-    clean = clean_outcomes(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tables = star_tables(spark, clean)
-        tables["fct_outcomes"] = tables["fct_outcomes"].persist(StorageLevel.MEMORY_AND_DISK)
+        tables = star_tables(spark, clean, numbered=False)
+        if one_row_per_animal:
+            tables["dim_animals"] = dim_animals_latest_from(clean).drop("n_outcomes")
         checked = validate_star(tables)
         publish = all(bad == 0 for _, bad in checked.values())
         if publish:
+            tables["fct_outcomes"] = fct_outcomes_from(clean)
             for name in ("dim_animals", "dim_dates", "dim_outcome_types", "fct_outcomes"):
                 observed = Observation(name)
                 out = conform(tables[name], STAR_SCHEMAS[name]).observe(observed, F.count(F.lit(1)).alias("rows"))
                 target.replace(out, name)
                 checked[name] = (observed.get["rows"], checked[name][1])
-        tables["fct_outcomes"].unpersist()
     finally:
         clean.unpersist()
     rows = [(name, rows, bad, publish) for name, (rows, bad) in checked.items()]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def build_and_publish_star(spark: SparkSession, raw: DataFrame, target) -> DataFrame:
+    """Run the star job over raw outcome rows; return one report row per table.
+
+    target is a folder (Parquet tables, created typed and empty when absent) or a
+    ``ParquetTarget`` / ``JdbcTarget``; bad rows go to its table ``quarantine``.
+    """
+    target = _as_target(spark, target)
+    target.replace(quarantined_outcomes(raw), "quarantine")
+    return publish_star(spark, clean_outcomes(raw), target)
+
+
+def publish_star_from_csv(spark: SparkSession, lines: DataFrame, target) -> DataFrame:
+    """Run the star job over lines of CSV exports, with one row per animal; return the report.
+
+    Bad records go to the target's table ``quarantine`` with their file, line and reason.
+    """
+    target = _as_target(spark, target)
+    records = text_records(lines).withColumnRenamed("line_id", "src_row")
+    rule = (
+        F.when(F.col("n_fields") != len(RECORD_FIELDS), F.lit("wrong_field_count"))
+        .when(F.col("reason").isNotNull(), F.col("reason"))
+        .when(F.col("animal_id").isNull() | (F.length("animal_id") > STAR_WIDTHS["dim_animals", "animal_id"]), F.lit("bad_animal_id"))
+        .when(F.col("animal_type").isNull(), F.lit("no_animal_type"))
+    )
+    judged = with_star_fields(records).withColumn("__rule", rule)
+    target.replace(judged.where("__rule IS NOT NULL").select("file_name", "line_no", F.col("__rule").alias("reason")), "quarantine")
+    good = judged.where("__rule IS NULL").select(*records.columns)
+    return publish_star(spark, clean_outcomes(good), target, one_row_per_animal=True)
+
+
+def read_joined_star(spark: SparkSession, target) -> DataFrame:
+    """The published facts with the columns of their dimensions."""
+    target = _as_target(spark, target)
+    fact, animals, dates, types = (
+        target.read(spark, name) for name in ("fct_outcomes", "dim_animals", "dim_dates", "dim_outcome_types")
+    )
+    joined = fact.join(animals, "animal_id").join(dates, "date_id").join(types, "outcome_type_id")
+    return joined.select(
+        "outcome_id", "animal_id", "name", "dob", "sex", "animal_type", "breed", "color",
+        "date", "year", "month", "day", "time", "outcome_type", "outcome_subtype", "is_fixed",
+    )
+
+
 def star_build_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Star job over the outcome rows of the data folder, publishing under target."""
     target = target or new_run_dir(spark, "star")
     return build_and_publish_star(spark, read_outcome_rows(spark, root), target)
+
+
+def csv_star_publish(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Star job over the CSV lines of the data folder; returns the published star, joined."""
+    target = target or new_run_dir(spark, "csv_star")
+    publish_star_from_csv(spark, read_export_lines(spark, root), target)
+    return read_joined_star(spark, target)

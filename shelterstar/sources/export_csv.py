@@ -1,25 +1,24 @@
-"""Raw CSV export files stored one physical line per row (``export_lines``).
+"""Raw CSV export files, as stored lines (``export_lines``) or as files in storage.
 
 Records are parsed in parallel with ``from_csv`` against a declared schema (never inferred):
 fields may be quoted, with doubled quotes inside, and blanks inside quotes are kept.  A
-byte-order mark, carriage returns at line ends and empty lines are tolerated.  Each file's
-first line is its header; header names are normalised (lower case, blanks to ``_``) and must
-equal the declared record columns.  A record is quarantined, with its file and line, when
-its file's header is wrong, when it does not have exactly twelve fields, when its outcome
-time is not a real 'MM/dd/yyyy hh:mm:ss AM|PM' time, or when a birth date is present and not
-a real 'MM/dd/yyyy' date.
+byte-order mark that starts a file, carriage returns at line ends and empty lines are
+tolerated.  Each file's first line is its header; its names (lower case, blanks to ``_``) say
+which field is which, so files may order their columns as they like.  A field that the header
+does not name is missing.  A record is quarantined, with its file and line, when it does not
+have exactly twelve fields, when its outcome time is not a real 'MM/dd/yyyy hh:mm:ss AM|PM'
+time, or when a birth date is present and not a real 'MM/dd/yyyy' date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelterstar.codes import RECORD_FIELDS
 from shelterstar.functions import missing_to_null, parse_us_date, parse_us_time
+from shelterstar.operators.keys import number_rows
 
-RAW_RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in RECORD_FIELDS])
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -28,19 +27,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
 }
-TYPED_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        *[
-            T.StructField(
-                f,
-                T.TimestampNTZType() if f == "datetime" else T.DateType() if f == "date_of_birth" else T.StringType(),
-            )
-            for f in RECORD_FIELDS
-        ],
-    ]
-)
 _QUOTED = r'"[^"]*"'  # a doubled quote ends one match and begins the next
 
 
@@ -49,9 +35,10 @@ def normalize_header(c: Column) -> Column:
     return F.regexp_replace(F.lower(c), " ", "_")
 
 
-def _text(line: Column) -> Column:
-    """The line without a byte-order mark and a trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), r"\r\z", "")
+def _text(line: Column, line_no: Column) -> Column:
+    """The line without a trailing carriage return and, in line 1, a byte-order mark."""
+    line = F.regexp_replace(line, r"\r\z", "")
+    return F.when(line_no == 1, F.regexp_replace(line, "^\ufeff", "")).otherwise(line)
 
 
 def field_count(text: Column) -> Column:
@@ -59,81 +46,76 @@ def field_count(text: Column) -> Column:
     return F.size(F.split(F.regexp_replace(text, _QUOTED, ""), ",", -1))
 
 
+def _csv_fields(text: Column, n: int = len(RECORD_FIELDS)) -> Column:
+    """The first n fields of a line as a struct f0, f1, ..."""
+    return F.from_csv(text, ", ".join(f"f{i} STRING" for i in range(n)), CSV_OPTIONS)
+
+
+def text_records(lines: DataFrame) -> DataFrame:
+    """Every record of the lines as text: the columns of lines, n_fields and the record fields.
+
+    Missing fields are null.  Only files whose header is not the usual one need their records
+    joined with the header; whether there are any is asked first, since normally there are none.
+    """
+    own = [c for c in lines.columns if c != "line"]
+    staged = lines.select(*own, _text(F.col("line"), F.col("line_no")).alias("__text"))
+    usual = ",".join(RECORD_FIELDS)
+    headers = staged.where((F.col("line_no") == 1) & (normalize_header(F.col("__text")) != usual))
+    records = staged.where("line_no > 1 AND __text <> ''").select(
+        *own,
+        field_count(F.col("__text")).cast("int").alias("n_fields"),
+        # a generator, so that later filters do not parse the line again for every field they use
+        F.inline(F.array(_csv_fields(F.col("__text")))),
+    )
+    fields = {f: F.col(f"f{i}") for i, f in enumerate(RECORD_FIELDS)}
+    if not headers.isEmpty():
+        in_order = F.array(*fields.values())
+        names = F.inline(F.array(_csv_fields(normalize_header(F.col("__text")))))
+        named = headers.select("file_name", names).select("file_name", in_order.alias("__names"))
+        records = records.join(named, "file_name", "left")
+        fields = {
+            f: F.when(F.col("__names").isNull(), usual_place).otherwise(
+                F.get(in_order, F.array_position("__names", F.lit(f)).cast("int") - 1)
+            )
+            for f, usual_place in fields.items()
+        }
+    return records.select(*own, "n_fields", *[missing_to_null(c).alias(f) for f, c in fields.items()])
+
+
 def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed good records, quarantined records with file_name, line_no and reason)."""
-    expected = ",".join(RECORD_FIELDS)
-    staged = lines.select("file_name", F.col("line_no").cast("int").alias("line_no"), _text(F.col("line")).alias("text"))
-    headers = staged.where(F.col("line_no") == 1).select(
-        "file_name", (normalize_header(F.col("text")) == F.lit(expected)).alias("__header_ok")
-    )
-    records = staged.where((F.col("line_no") > 1) & (F.col("text") != ""))
-    records = records.join(headers, "file_name", "left")
-    parsed = records.withColumns(
-        {"__n": field_count(F.col("text")), "__r": F.from_csv(F.col("text"), RAW_RECORD_SCHEMA.simpleString(), CSV_OPTIONS)}
+    typed = text_records(lines.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line")).withColumns(
+        {"__dt": parse_us_time(F.col("datetime")), "__dob": parse_us_date(F.col("date_of_birth"))}
     )
-    fields = {f: missing_to_null(F.col(f"__r.{f}")) for f in RECORD_FIELDS}
-    typed = parsed.select(
-        "file_name",
-        "line_no",
-        "__header_ok",
-        "__n",
-        *[fields[f].alias(f) for f in RECORD_FIELDS],
-    ).withColumns({"__dt": parse_us_time(F.col("datetime")), "__dob": parse_us_date(F.col("date_of_birth"))})
     reason = (
-        F.when(~F.coalesce(F.col("__header_ok"), F.lit(False)), F.lit("bad_header"))
-        .when(F.col("__n") != len(RECORD_FIELDS), F.lit("wrong_field_count"))
+        F.when(F.col("n_fields") != len(RECORD_FIELDS), F.lit("wrong_field_count"))
         .when(F.col("__dt").isNull(), F.lit("bad_datetime"))
         .when(F.col("date_of_birth").isNotNull() & F.col("__dob").isNull(), F.lit("bad_birth_date"))
     )
-    typed = typed.withColumn("__reason", reason)
-    good = typed.where(F.col("__reason").isNull()).select(
-        "file_name",
-        "line_no",
-        *[
-            F.col("__dt").alias(f) if f == "datetime" else F.col("__dob").alias(f) if f == "date_of_birth" else F.col(f)
-            for f in RECORD_FIELDS
-        ],
+    typed = typed.withColumn("reason", reason)
+    values = {"datetime": F.col("__dt"), "date_of_birth": F.col("__dob")}
+    good = typed.where("reason IS NULL").select(
+        "file_name", "line_no", *[values.get(f, F.col(f)).alias(f) for f in RECORD_FIELDS]
     )
-    bad = typed.where(F.col("__reason").isNotNull()).select("file_name", "line_no", F.col("__reason").alias("reason"))
-    return good, bad
+    return good, typed.where("reason IS NOT NULL").select("file_name", "line_no", "reason")
 
 
-def read_export_files(spark, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read CSV export files from storage with the declared schema (never inferred).
+def read_export_files(spark: SparkSession, path: str, staging: str) -> DataFrame:
+    """The lines of CSV files in storage, shaped like the stored lines: line_id, file_name, line_no, line.
 
-    Returns (good typed records with their file_name, bad records with file_name and reason).
-    Records whose field count does not match are caught by the reader's corrupt-record
-    column; dates are checked as in ``parse_export_lines``.  The CSV reader does not expose
-    line numbers, so bad records are located by file and text.
+    Files are in order of their paths, and line_id counts through them.  Lines are numbered by
+    their place in the file's blocks, which the scan knows, so files can be split; they are
+    first written to staging with that place, as numbering reads them more than once.
     """
-    schema = T.StructType([*RAW_RECORD_SCHEMA.fields, T.StructField("_corrupt", T.StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "mode"})
-        .option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt")
-        .csv(path)
-        .select("*", F.col("_metadata.file_path").alias("file_name"))
-    )
-    fields = {f: missing_to_null(F.col(f)) for f in RECORD_FIELDS}
-    typed = raw.select(
-        "file_name", "_corrupt", *[fields[f].alias(f) for f in RECORD_FIELDS]
-    ).withColumns({"__dt": parse_us_time(F.col("datetime")), "__dob": parse_us_date(F.col("date_of_birth"))})
-    reason = (
-        F.when(F.col("_corrupt").isNotNull(), F.lit("wrong_field_count"))
-        .when(F.col("__dt").isNull(), F.lit("bad_datetime"))
-        .when(F.col("date_of_birth").isNotNull() & F.col("__dob").isNull(), F.lit("bad_birth_date"))
-    )
-    typed = typed.withColumn("__reason", reason)
-    good = typed.where(F.col("__reason").isNull()).select(
-        "file_name",
-        *[
-            F.col("__dt").alias(f) if f == "datetime" else F.col("__dob").alias(f) if f == "date_of_birth" else F.col(f)
-            for f in RECORD_FIELDS
-        ],
-    )
-    bad = typed.where(F.col("__reason").isNotNull()).select(
-        "file_name", F.coalesce("_corrupt", F.concat_ws(",", *RECORD_FIELDS)).alias("text"), F.col("__reason").alias("reason")
+    files = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    placed = files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__place"),
+        F.col("value").alias("line"),
     )
-    return good, bad
+    placed.write.parquet(staging)
+    lines = spark.read.schema(placed.schema).parquet(staging)
+    lines = number_rows(lines, "__place", "line_no", partition_cols=["file_name"], bucket_col="__block")
+    lines = number_rows(lines, "__place", "line_id", prefix_cols=["file_name"], bucket_col="__block")
+    return lines.select("line_id", "file_name", F.col("line_no").cast("int").alias("line_no"), "line")

@@ -9,6 +9,7 @@ data lake folder or into a relational database:
 
 JDBC writes go through Spark's JDBC writer, one connection per task; ``num_partitions``
 caps the number of concurrent connections so a database is not flooded by a large cluster.
+Only the write itself is that narrow; the rows are computed before, in as many tasks as they need.
 """
 
 from __future__ import annotations
@@ -43,7 +44,7 @@ class JdbcTarget:
 
     def _writer(self, df: DataFrame, mode: str):
         return (
-            df.coalesce(self.num_partitions)
+            df.repartition(self.num_partitions)
             .write.mode(mode)
             .format("jdbc")
             .option("url", self.url)

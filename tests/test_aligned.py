@@ -8,7 +8,9 @@ import tempfile
 import pytest
 
 from shelterstar.plans import aligned as A, aligned_sql as S
-from shelterstar.sources.tables import read_outcome_rows
+from shelterstar.sources.export_csv import text_records
+from shelterstar.sources.tables import read_export_lines, read_outcome_rows
+from shelterstar.sources.targets import JdbcTarget
 from tests.conftest import canon, duck
 
 CASES = [
@@ -62,3 +64,18 @@ def test_leap_day_birthday_completes_on_first_of_march(spark):
     before = A.adopted_cats_by_current_age_from(wide("02/29/2020"), as_of="2021-02-28").collect()
     after = A.adopted_cats_by_current_age_from(wide("02/29/2020"), as_of="2021-03-01").collect()
     assert before[0].age_category == "Kitten" and after[0].age_category == "Adult"
+
+
+def test_aligned_star_from_csv_in_a_folder_and_in_a_database(spark, sf001):
+    target = tempfile.mkdtemp(prefix="aligned-")
+    got = canon(A.csv_aligned_star_load(spark, sf001, target).collect())
+    raw = text_records(read_export_lines(spark, sf001)).where("n_fields = 12").withColumnRenamed("line_id", "src_row")
+    expected = [
+        (r.row_key, r.animal_id, r.row_key, r.row_key, r.datetime, r.month, int(r.year), r.outcome_type, r.outcome_subtype)
+        for r in A.aligned_rows_from(raw).collect()
+    ]
+    assert got == canon(expected) and got
+    # an embedded in-memory database of this process only; no server is started
+    database = JdbcTarget("jdbc:derby:memory:shelterstar_aligned;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    A.load_aligned_from_csv(read_export_lines(spark, sf001), database)
+    assert canon(A.read_joined_aligned(spark, database).collect()) == got

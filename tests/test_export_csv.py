@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelterstar.codes import RECORD_FIELDS
-from shelterstar.sources.export_csv import parse_export_lines
+from shelterstar.sources.export_csv import parse_export_lines, read_export_files
 from tests.conftest import canon
 
 MISSING = {"NULL", "N/A", "NA", "None", ""}
@@ -36,29 +36,24 @@ def _us_date(s):
 
 def brute_force(lines):
     """Parse each collected line on its own with the csv module."""
-    header_ok = {}
-    for f, n, text in lines:
+    names, good, bad = {}, [], []
+    for f, n, text in sorted(lines):
+        text = text.removesuffix("\r")
         if n == 1:
-            names = text.lstrip("﻿").rstrip("\r").lower().replace(" ", "_")
-            header_ok[f] = names == ",".join(RECORD_FIELDS)
-    good, bad = [], []
-    for f, n, text in lines:
-        text = text.lstrip("﻿").rstrip("\r") if n == 1 else text.rstrip("\r")
-        if n == 1 or text == "":
-            continue
-        fields = next(csv.reader([text], quotechar='"', doublequote=True))
-        vals = [None if v in MISSING else v for v in fields]
-        if not header_ok.get(f, False):
-            bad.append((f, n, "bad_header"))
-        elif len(fields) != 12:
-            bad.append((f, n, "wrong_field_count"))
-        elif _us_time(vals[2]) is None:
-            bad.append((f, n, "bad_datetime"))
-        elif vals[4] is not None and _us_date(vals[4]) is None:
-            bad.append((f, n, "bad_birth_date"))
-        else:
-            vals[2], vals[4] = _us_time(vals[2]), _us_date(vals[4])
-            good.append((f, n, *vals))
+            names[f] = text.removeprefix("\ufeff").lower().replace(" ", "_").split(",")
+        elif text:
+            fields = next(csv.reader([text], quotechar='"', doublequote=True))
+            record = {k: None if v in MISSING else v for k, v in zip(names[f], fields)}
+            vals = [record.get(k) for k in RECORD_FIELDS]
+            if len(fields) != 12:
+                bad.append((f, n, "wrong_field_count"))
+            elif _us_time(vals[2]) is None:
+                bad.append((f, n, "bad_datetime"))
+            elif vals[4] is not None and _us_date(vals[4]) is None:
+                bad.append((f, n, "bad_birth_date"))
+            else:
+                vals[2], vals[4] = _us_time(vals[2]), _us_date(vals[4])
+                good.append((f, n, *vals))
     return good, bad
 
 
@@ -89,26 +84,43 @@ def test_quotes_tokens_bom_and_bad_records(spark):
     assert len(g) == 1 and g[0].name == "Bo, Jr" and g[0].breed == 'Say "hi" Mix' and g[0].color == "Black"
     assert g[0].date_of_birth is None and g[0].outcome_subtype is None
     assert sorted((r.line_no, r.reason) for r in bad.collect()) == [
-        (2, "bad_header"), (3, "bad_datetime"), (4, "wrong_field_count")
+        (2, "bad_datetime"), (3, "bad_datetime"), (4, "wrong_field_count")
     ]
 
 
-def test_reading_files_gives_the_records_of_the_line_table(spark, sf001, tmp_path):
-    from collections import defaultdict
+def test_columns_may_come_in_any_order(spark):
+    order = list(range(12))
+    order[10], order[11], order[0], order[2] = 11, 10, 2, 0  # breed and color, animal id and time swapped
+    header = [f.replace("_", " ").title() for f in RECORD_FIELDS]
+    record = ["A000001", "Bo", "01/05/2014 09:52:09 AM", "Jan 2014", "", "Adoption", "", "Dog", "Intact Male", "1 year", "Mix", "Black"]
+    rows = [("usual", 1, ",".join(header)), ("usual", 2, ",".join(record))]
+    rows += [("other", 1, ",".join(header[i] for i in order)), ("other", 2, ",".join(record[i] for i in order))]
+    good, bad = parse_export_lines(spark.createDataFrame(rows, "file_name string, line_no int, line string"))
+    a, b = good.drop("file_name", "line_no").collect()
+    assert a == b and a.breed == "Mix" and a.color == "Black" and bad.count() == 0
+
 
-    from shelterstar.sources.export_csv import read_export_files
+def test_reading_files_gives_the_stored_lines(spark, sf001, tmp_path):
+    from collections import defaultdict
 
-    lines = spark.read.parquet(f"{sf001}/export_lines.parquet").orderBy("line_id").collect()
+    stored = spark.read.parquet(f"{sf001}/export_lines.parquet").orderBy("line_id").collect()
     files = defaultdict(list)
-    for r in lines:
+    for r in stored:
         files[r.file_name].append(r.line)
     for name, text in files.items():
-        out = tmp_path / name.replace("/", "_")
+        out = tmp_path / "csv" / name
+        out.parent.mkdir(parents=True, exist_ok=True)
         out.write_bytes(("\n".join(text) + "\n").encode("utf-8"))
-    good, bad = read_export_files(spark, str(tmp_path))
-    expected, _ = parse_export_lines(spark.read.parquet(f"{sf001}/export_lines.parquet"))
-    assert canon(good.drop("file_name").collect()) == canon(expected.drop("file_name", "line_no").collect())
-    assert bad.count() == 0
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "9000")  # cuts files into several blocks
+    try:
+        lines = read_export_files(spark, str(tmp_path / "csv"), str(tmp_path / "staging")).orderBy("line_id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    # reading text drops a file's byte-order mark
+    expected = [(name, n, line.removeprefix("\ufeff")) for name in sorted(files) for n, line in enumerate(files[name], 1)]
+    assert [(r.file_name.split("/csv/")[1], r.line_no, r.line) for r in lines] == expected
+    assert [r.line_id for r in lines] == list(range(1, len(expected) + 1))
 
 
 def test_generated_quoting_round_trips(spark):

@@ -16,13 +16,23 @@ def _sf0001(data_dir):
     return f"{data_dir}/sf0.001"
 
 
+def _files(raw):
+    return sorted(r[0] for r in raw.select("export_file").distinct().collect())
+
+
+def _arrived(raw, files):
+    return raw.where(F.col("export_file").isin(files))
+
+
 def test_append_with_restart_equals_batch_build(spark, data_dir):
     root = _sf0001(data_dir)
     raw = read_outcome_rows(spark, root)
     target = tempfile.mkdtemp(prefix="append-")
-    assert I.append_exports(spark, raw, target, files_per_load=90, max_loads=2) == 2
-    assert I.append_exports(spark, raw, target, files_per_load=50) > 0  # resumes with other group sizes
-    assert I.append_exports(spark, raw, target) == 0  # nothing left
+    files = _files(raw)
+    assert I.append_exports(spark, _arrived(raw, files[:1]), target)
+    assert I.append_exports(spark, _arrived(raw, files[:180]), target)  # the first file is not loaded again
+    assert I.append_exports(spark, raw, target)
+    assert not I.append_exports(spark, raw, target)  # nothing left
     fact = I.read_loaded(spark, target, "fct_outcomes")
     assert canon(fact.collect()) == canon(duck(root).sql(STAR_APPEND_EXPORTS_SQL).fetchall())
     clean = star.clean_star_rows(spark, root)
@@ -34,23 +44,31 @@ def test_redone_load_does_not_double_rows(spark, data_dir):
     root = _sf0001(data_dir)
     raw = read_outcome_rows(spark, root)
     target = tempfile.mkdtemp(prefix="append-")
-    first = sorted(r[0] for r in raw.select("export_file").distinct().collect())[:40]
     # a load that wrote its rows but died before logging its files is redone on restart
-    I._append_one(spark, raw.where(F.col("export_file").isin(*first)), target, 1)
-    I.append_exports(spark, raw, target, files_per_load=40)
+    I._append_rows(spark, _arrived(raw, _files(raw)[:40]), target, 1)
+    I.append_exports(spark, raw, target)
     fact = I.read_loaded(spark, target, "fct_outcomes")
     assert fact.count() == star.clean_star_rows(spark, root).count()
     assert fact.select("outcome_id").distinct().count() == fact.count()
 
 
+def test_empty_input_gives_empty_tables(spark, data_dir):
+    raw = read_outcome_rows(spark, _sf0001(data_dir)).limit(0)
+    target = tempfile.mkdtemp(prefix="append-")
+    assert not I.append_exports(spark, raw, target) and not I.upsert_exports(spark, raw, target)
+    assert I.read_loaded(spark, target, "fct_outcomes").count() == 0
+    assert I.read_merged(spark, target).count() == 0
+
+
 def test_upsert_one_file_at_a_time_with_restart(spark, data_dir):
     root = _sf0001(data_dir)
     raw = read_outcome_rows(spark, root)
-    files = sorted(r[0] for r in raw.select("export_file").distinct().collect())[:12]
-    part = raw.where(F.col("export_file").isin(*files))
+    files = _files(raw)[:12]
     target = tempfile.mkdtemp(prefix="upsert-")
-    I.upsert_exports(spark, part, target, files_per_load=1, max_loads=5)
-    I.upsert_exports(spark, part, target, files_per_load=1)
+    for n in range(1, 13):
+        assert I.upsert_exports(spark, _arrived(raw, files[:n]), target)
+    part = _arrived(raw, files)
+    assert not I.upsert_exports(spark, part, target)
     expected = star_quality.dim_animals_latest_from(star.clean_outcomes(part)).drop("n_outcomes")
     got = I.read_merged(spark, target).drop("last_ts")
     assert canon(got.collect()) == canon(expected.collect())

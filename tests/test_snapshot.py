@@ -156,3 +156,18 @@ def test_local_date_in_a_session_zone_with_daylight_saving(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert tuple(got) == (dt.date(2024, 11, 3), dt.date(2024, 11, 2))
+
+
+def test_daily_changes_add_up_to_each_snapshot(spark):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 4, 5)]  # the run of the 3rd failed, that of the 4th was empty
+    held = {days[0]: ["a", "a", "b", None], days[1]: ["a", "b", "c", None], days[2]: [], days[3]: ["c"]}
+    rows = spark.createDataFrame(
+        [(d, "f", *[v] * len(feed.FEED_FIELDS)) for d, values in held.items() for v in values],
+        "snapshot_date date, feed string, " + ", ".join(f"{c} string" for c in feed.FEED_FIELDS),
+    )
+    landed = spark.createDataFrame([("f", d) for d in days], "feed string, snapshot_date date")
+    got = {(r.snapshot_date.day, r.animal_id): r.copies_change for r in P.snapshot_changes_from(rows, landed).collect()}
+    assert got == {
+        (1, "a"): 2, (1, "b"): 1, (1, None): 1, (2, "a"): -1, (2, "c"): 1,
+        (4, "a"): -1, (4, "b"): -1, (4, "c"): -1, (4, None): -1, (5, "c"): 1,
+    }
