@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from shelterstar.plans import aligned as A, aligned_sql as S
+from shelterstar.plans import aligned as A, aligned_sql as S, star_reports
 from shelterstar.sources.export_csv import text_records
 from shelterstar.sources.tables import read_export_lines, read_outcome_rows
 from shelterstar.sources.targets import JdbcTarget
@@ -79,3 +79,13 @@ def test_aligned_star_from_csv_in_a_folder_and_in_a_database(spark, sf001):
     database = JdbcTarget("jdbc:derby:memory:shelterstar_aligned;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     A.load_aligned_from_csv(read_export_lines(spark, sf001), database)
     assert canon(A.read_joined_aligned(spark, database).collect()) == got
+
+
+def test_approximate_counts_are_close_to_the_exact_ones(spark, sf001):
+    for approximate, exact in (
+        (A.approx_registered_animals_by_type, A.registered_animals_by_type),
+        (star_reports.approx_animals_by_type, star_reports.animals_by_type),
+    ):
+        got, expected = dict(approximate(spark, sf001).collect()), dict(exact(spark, sf001).collect())
+        assert got.keys() == expected.keys()
+        assert all(abs(got[k] - n) <= max(1, 0.05 * n) for k, n in expected.items())
