@@ -12,9 +12,9 @@ page, and the table of pages is small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,15 +24,18 @@ from shelterstar.operators.keys import first_seen_keys, null_safe_join, number_r
 from shelterstar.session import new_run_dir
 from shelterstar.sources.feed import (
     FEED_FIELDS,
-    attempt_status,
+    judged_pages,
     land_feed,
-    latest_attempts,
+    latest_runs,
+    page_requests,
     read_snapshot,
     run_audit,
-    served_pages,
+    served_records,
     snapshot_rows,
 )
-from shelterstar.sources.tables import read_feed_pages, table_replace
+from shelterstar.sources.paged_feed import Request, fetch_run
+from shelterstar.sources.tables import FEED_PAGES_SCHEMA, read_feed_pages, staged, table_replace
+from shelterstar.sources.targets import JdbcTarget, ParquetTarget
 
 RECORD_KEY = ("snapshot_date", "feed", "page_offset", "position")
 ANIMAL_VERSION_COLS = (
@@ -116,13 +119,12 @@ def fct_keyed_from(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return facts.select("snapshot_date", "outcome_id", "animal_key", "date_key", "outcome_type_key")
 
 
-def snapshot_star_from(clean: DataFrame) -> dict[str, DataFrame]:
-    dims = {
+def snapshot_dimensions_from(clean: DataFrame) -> dict[str, DataFrame]:
+    return {
         "dim_animal_versions": dim_animal_versions_from(clean),
         "dim_months": dim_months_from(clean),
         "dim_observed_outcomes": dim_observed_outcomes_from(clean),
     }
-    return {**dims, "fct_keyed": fct_keyed_from(clean, dims)}
 
 
 def snapshot_changes_from(rows: DataFrame, landed: DataFrame) -> DataFrame:
@@ -177,44 +179,63 @@ def _check_star(tables: dict[str, DataFrame]) -> list[str]:
     return [r["problem"] for r in found]
 
 
-def refresh_snapshot_star(spark: SparkSession, pages: DataFrame, run_date, base: str) -> list[tuple]:
+def refresh_snapshot_star(
+    spark: SparkSession, pages: DataFrame, run_date, base: str, target: ParquetTarget | JdbcTarget | None = None
+) -> list[tuple]:
     """Daily full refresh for one run date.
 
     Lands that date's feed under ``base/snapshot`` (replacing the date), reads back only that
     date, stages the four tables under ``base/staging``, checks them and replaces the
-    published tables under ``base/published`` (dimensions before the fact).  Returns
-    (run_date, table, rows) per published table, or nothing when the run date failed.
+    published tables in target, a folder or a database (``base/published`` unless given),
+    dimensions before the fact.  Returns (run_date, table, rows) per published table, or
+    nothing when the run of any feed failed: the tables published before then stay.
     """
+    target = target or ParquetTarget(f"{base}/published")
     day = pages.where(F.col("run_date") == F.lit(run_date).cast("date"))
-    land_feed(day, f"{base}/snapshot", f"{base}/failed_runs")
-    snap = read_snapshot(spark, f"{base}/snapshot", run_date)
-    clean = clean_snapshot_from(snap).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if clean.limit(1).count() == 0:
-            return []
-        dims = {
-            "dim_animal_versions": dim_animal_versions_from(clean),
-            "dim_months": dim_months_from(clean),
-            "dim_observed_outcomes": dim_observed_outcomes_from(clean),
-        }
-        staged = {}
-        for name, df in dims.items():
-            table_replace(df, f"{base}/staging/{name}")
-            staged[name] = spark.read.parquet(f"{base}/staging/{name}")
-        table_replace(fct_keyed_from(clean, staged), f"{base}/staging/fct_keyed")
-        staged["fct_keyed"] = spark.read.parquet(f"{base}/staging/fct_keyed")
-        staged = {name: df.drop("snapshot_date") for name, df in staged.items()}
-        problems = _check_star(staged)
-        if problems:
-            raise ValueError(f"snapshot star for {run_date} failed its checks: {problems}")
-        out = []
-        for published, name in PUBLISHED.items():
-            observed = Observation(published)
-            table_replace(staged[name].observe(observed, F.count(F.lit(1)).alias("rows")), f"{base}/published/{published}")
-            out.append((run_date, published, observed.get["rows"]))
-        return out
-    finally:
-        clean.unpersist()
+    if not land_feed(day, f"{base}/snapshot", f"{base}/failed_runs"):
+        return []
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        table_replace(df, f"{base}/staging/{name}")
+        return spark.read.schema(df.schema).parquet(f"{base}/staging/{name}")
+
+    clean = stage(clean_snapshot_from(read_snapshot(spark, f"{base}/snapshot", run_date)), "clean_rows")
+    if clean.isEmpty():
+        return []
+    tables = {name: stage(df, name) for name, df in snapshot_dimensions_from(clean).items()}
+    tables["fct_keyed"] = stage(fct_keyed_from(clean, tables), "fct_keyed")
+    problems = _check_star(tables)
+    if problems:
+        raise ValueError(f"snapshot star for {run_date} failed its checks: {problems}")
+    out = []
+    for published, name in PUBLISHED.items():
+        observed = Observation(published)
+        target.replace(tables[name].observe(observed, F.count(F.lit(1)).alias("rows")), published)
+        out.append((run_date, published, observed.get["rows"]))
+    return out
+
+
+def refresh_from_live_feed(
+    spark: SparkSession, request: Request, feeds: Sequence[str], run_date, base: str,
+    target: ParquetTarget | JdbcTarget | None = None, **paging,
+) -> list[tuple]:
+    """The daily refresh from feeds that are requested now, page by page, as the run of run_date.
+
+    The responses are stored under ``base/responses`` first, so everything after works on one
+    answer per page.  See ``fetch_run`` for request and the paging options.
+    """
+    responses = f"{base}/responses/{run_date}"
+    table_replace(fetch_run(spark, request, feeds, run_date, **paging), responses)
+    return refresh_snapshot_star(spark, spark.read.schema(FEED_PAGES_SCHEMA).parquet(responses), run_date, base, target)
+
+
+def read_snapshot_star(spark: SparkSession, target: ParquetTarget | JdbcTarget) -> DataFrame:
+    """The published facts with the values that their keys stand for, one row per record."""
+    fact = target.read(spark, "outcomesfact")
+    for dimension, key in (("animaldimension", "animal_key"), ("datedimension", "date_key"), ("outcomedimension", "outcome_type_key")):
+        fact = fact.join(target.read(spark, dimension).drop("snapshot_date"), key)
+    keys = ("snapshot_date", "outcome_id", "animal_key", "date_key", "outcome_type_key")
+    return fact.select(*keys, *ANIMAL_VERSION_COLS, "year_recorded", "month_recorded", "outcome_type")
 
 
 # -- entry points of (session, data folder) ---------------------------------------------------
@@ -253,8 +274,8 @@ def dim_observed_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 def fct_keyed(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot fact with dimension keys, per snapshot date."""
-    clean = clean_snapshot_rows(spark, root)
-    return snapshot_star_from(clean)["fct_keyed"]
+    clean = staged(clean_snapshot_rows(spark, root), "fct_keyed")
+    return fct_keyed_from(clean, {name: staged(df, "fct_keyed") for name, df in snapshot_dimensions_from(clean).items()})
 
 
 def snapshot_star_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -271,7 +292,7 @@ def snapshot_star_refresh(spark: SparkSession, root: str, target: str | None = N
 def snapshot_daily_changes(spark: SparkSession, root: str) -> DataFrame:
     """What each day's snapshot of a feed adds to and removes from the one before."""
     pages = read_feed_pages(spark, root)
-    served = served_pages(latest_attempts(pages))
-    rows, _ = snapshot_rows(pages, served)
-    landed = attempt_status(served).where("complete").select("feed", F.col("run_date").alias("snapshot_date"))
-    return snapshot_changes_from(rows, landed)
+    judged = staged(judged_pages(page_requests(pages)), "snapshot_changes")
+    complete = latest_runs(judged).where("complete")
+    landed = complete.select("feed", F.col("run_date").alias("snapshot_date"))
+    return snapshot_changes_from(served_records(pages, judged, complete), landed)

@@ -2,7 +2,7 @@
 
 The feed is fetched page by page ($limit, $offset) once a day per site; every successful run
 returns the whole data set as of that day.  Responses are stored one row per request
-(``feed_pages``).  Here they are decoded in parallel with ``from_json`` on the executors:
+(``feed_pages``).  Here they are judged and decoded on the executors:
 
 * only the highest attempt of each (feed, run_date) counts;
 * only status-200 pages count, and of a page fetched twice the later fetch wins;
@@ -10,6 +10,10 @@ returns the whole data set as of that day.  Responses are stored one row per req
   last page holds fewer than L records (L is its page size);
 * each record of a complete attempt becomes one snapshot row, dated by its run date.
 
+Responses are judged from narrow columns and the number of records counted in the scan, one row
+per page.  The responses that count are then picked out by ``fetch_id`` and decoded where they are
+read, so their bodies, which hold nearly all the data, are never shuffled.
+
 Snapshots are written partitioned by ``snapshot_date`` and ``feed`` with dynamic partition
 overwrite, so a rerun replaces that feed's date only.  A run that failed leaves a row without a
 position in its place, which retires the rows of an earlier run; readers skip such rows.
@@ -17,13 +21,13 @@ position in its place, which retires the rows of an earlier run; readers skip su
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelterstar.codes import FEED_ZONE
 from shelterstar.functions import local_date
+from shelterstar.sources.tables import staged
 
 # Keys of a feed record, in feed order; there is no subtype key.
 FEED_FIELDS: tuple[str, ...] = (
@@ -53,46 +57,51 @@ SNAPSHOT_SCHEMA = T.StructType(
 )
 ATTEMPT = ("feed", "run_date", "attempt")
 
+# Most pages whose ids are sent to every task (about 30 MB there); more are joined by a shuffle.
+MAX_LISTED_PAGES = 1_000_000
 
-def latest_attempts(pages: DataFrame) -> DataFrame:
-    """Page rows of the highest attempt of each (feed, run_date)."""
-    top = pages.groupBy("feed", "run_date").agg(F.max("attempt").alias("attempt"))
-    return pages.join(top, list(ATTEMPT), "left_semi")
 
+def page_requests(pages: DataFrame, *others: str) -> DataFrame:
+    """Every request without its body (unless named in others): n_records is null unless the answer is a JSON array."""
+    served = F.col("http_status").eqNullSafe(200)
+    return pages.select(
+        "fetch_id", *ATTEMPT, "page_offset", "page_limit", "fetched_at", served.alias("served"),
+        F.when(served, F.json_array_length("body")).alias("n_records"), *others,
+    )
 
-def served_pages(pages: DataFrame) -> DataFrame:
-    """Status-200 pages, the latest fetch per (feed, run_date, attempt, offset), decoded.
 
-    Adds ``records`` (array of record structs, null if the body does not decode) and
-    ``n_records`` (null if the body is not a JSON array).
-    """
-    ok = pages.where(F.col("http_status") == 200)
-    latest = ok.groupBy(*ATTEMPT, "page_offset").agg(
-        F.max_by(F.struct("page_limit", "body"), "fetched_at").alias("__p")
-    )
-    return latest.select(
-        *ATTEMPT,
-        "page_offset",
-        F.col("__p.page_limit").alias("page_limit"),
-        F.from_json(F.col("__p.body"), PAGE_SCHEMA).alias("records"),
-        # counted without building the records, so judging attempts does not decode them
-        F.json_array_length(F.col("__p.body")).alias("n_records"),
+def judged_pages(requests: DataFrame) -> DataFrame:
+    """One row per page of an attempt: its requests and the response that counts (null if none)."""
+    fetched = F.when(F.col("served"), F.struct("fetched_at", "fetch_id"))
+    return requests.groupBy(*ATTEMPT, "page_offset").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(~F.col("served")).alias("failed"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+        F.max_by(F.struct("fetch_id", "page_limit", "n_records"), fetched).alias("response"),
     )
 
 
-def attempt_status(served: DataFrame) -> DataFrame:
-    """Per attempt: records served and whether the pages form a complete run."""
-    L = F.max("page_limit")
-    agg = served.groupBy(*ATTEMPT).agg(
-        F.count(F.lit(1)).alias("__pages"),
-        F.min("page_offset").alias("__lo"),
-        F.max("page_offset").alias("__hi"),
-        L.alias("__L"),
+def attempt_status(judged: DataFrame) -> DataFrame:
+    """Per attempt: its requests, the records served and whether its pages form a complete run."""
+    pages = judged.select(
+        *ATTEMPT, "requests", "failed", "first_fetch", "last_fetch", "response.page_limit", "response.n_records",
+        F.when(F.col("response").isNotNull(), F.col("page_offset")).alias("__at"),
+    )
+    agg = pages.groupBy(*ATTEMPT).agg(
+        F.sum("requests").alias("requests"),
+        F.sum("failed").alias("failed"),
+        F.min("first_fetch").alias("first_fetch"),
+        F.max("last_fetch").alias("last_fetch"),
+        F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("records"),
+        F.count("__at").alias("__pages"),
+        F.min("__at").alias("__lo"),
+        F.max("__at").alias("__hi"),
+        F.max("page_limit").alias("__L"),
         F.min("page_limit").alias("__Lmin"),
-        F.count_if(F.col("page_offset") % F.col("page_limit") != 0).alias("__misaligned"),
-        F.count_if(F.col("n_records").isNull()).alias("__undecoded"),
-        F.max_by("n_records", "page_offset").alias("__last_n"),
-        F.sum(F.greatest(F.col("n_records"), F.lit(0))).alias("records"),
+        F.count_if(F.try_mod("__at", "page_limit") != 0).alias("__misaligned"),
+        F.count_if(F.col("__at").isNotNull() & F.col("n_records").isNull()).alias("__undecoded"),
+        F.max_by("n_records", "__at").alias("__last_n"),
     )
     complete: Column = (
         (F.col("__lo") == 0)
@@ -100,34 +109,41 @@ def attempt_status(served: DataFrame) -> DataFrame:
         & (F.col("__L") > 0)
         & (F.col("__misaligned") == 0)
         & (F.col("__undecoded") == 0)
-        & (F.col("__pages") == F.col("__hi") / F.col("__L") + 1)
+        & (F.col("__pages") == F.try_divide("__hi", "__L") + 1)
         & (F.col("__last_n") < F.col("__L"))
     )
-    return agg.select(*ATTEMPT, F.col("records").cast("bigint").alias("records"), F.coalesce(complete, F.lit(False)).alias("complete"))
+    return agg.withColumn("complete", F.coalesce(complete, F.lit(False))).drop(*[c for c in agg.columns if c.startswith("__")])
+
 
+def latest_runs(judged: DataFrame) -> DataFrame:
+    """The highest attempt of each (feed, run_date) and whether it is complete."""
+    latest = F.max_by(F.struct("attempt", "complete"), "attempt").alias("__run")
+    return attempt_status(judged).groupBy("feed", "run_date").agg(latest).select("feed", "run_date", "__run.*")
 
-def snapshot_rows(pages: DataFrame, served: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(records of complete latest attempts, failed (feed, run_date, attempt) rows).
 
-    ``served`` may pass in already decoded pages of the latest attempts.
+def served_records(pages: DataFrame, judged: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The records of the given attempts, each with its date, feed and place.
+
+    judged is read twice, so it should be a stored table.
     """
-    served = served if served is not None else served_pages(latest_attempts(pages))
-    status = attempt_status(served)
-    complete = status.where("complete").select(*ATTEMPT)
-    failed = status.where(~F.col("complete")).select(*ATTEMPT).unionByName(
-        latest_attempts(pages).select(*ATTEMPT).distinct().join(status.select(*ATTEMPT), list(ATTEMPT), "left_anti")
-    )
-    recs = served.join(complete, list(ATTEMPT), "left_semi").select(
+    counting = judged.where("response IS NOT NULL").join(attempts.select(*ATTEMPT), list(ATTEMPT), "left_semi")
+    chosen = counting.select("response.fetch_id")
+    if judged.count() <= MAX_LISTED_PAGES:
+        chosen = F.broadcast(chosen)
+    records = pages.join(chosen, "fetch_id", "left_semi").select(
         F.col("run_date").alias("snapshot_date"),
         "feed",
         F.col("page_offset").cast("bigint").alias("page_offset"),
-        F.posexplode("records").alias("position", "__r"),
+        F.posexplode(F.from_json("body", PAGE_SCHEMA)).alias("position", "__r"),
     )
-    rows = recs.select(
-        "snapshot_date", "feed", "page_offset", F.col("position").cast("int").alias("position"),
-        *[F.col(f"__r.{f}").alias(f) for f in FEED_FIELDS],
-    )
-    return rows, failed
+    return records.select("snapshot_date", "feed", "page_offset", "position", "__r.*")
+
+
+def snapshot_rows(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(records of complete latest attempts, failed (feed, run_date, attempt) rows)."""
+    judged = staged(judged_pages(page_requests(pages)), "feed_pages_judged")
+    runs = latest_runs(judged)
+    return served_records(pages, judged, runs.where("complete")), runs.where("NOT complete").select(*ATTEMPT)
 
 
 def write_snapshot(rows: DataFrame, path: str) -> None:
@@ -153,41 +169,29 @@ def read_snapshot(spark: SparkSession, path: str, snapshot_date=None) -> DataFra
     return df
 
 
-def land_feed(pages: DataFrame, path: str, failed_path: str | None = None) -> None:
+def land_feed(pages: DataFrame, path: str, failed_path: str | None = None) -> bool:
     """Land complete runs under path and, if failed_path is given, record failed run attempts.
 
-    The pages are decoded once and kept (memory and disk) while the snapshot and the
-    failures are written; lost cached blocks are recomputed from the pages.
+    Returns whether every run was complete.
     """
-    served = served_pages(latest_attempts(pages)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, failed = snapshot_rows(pages, served)
-        retired = failed.select(F.col("run_date").alias("snapshot_date"), "feed")
-        write_snapshot(rows.unionByName(retired, allowMissingColumns=True), path)
-        if failed_path is not None:
-            failed.write.mode("append").parquet(failed_path)
-    finally:
-        served.unpersist()
+    rows, failed = snapshot_rows(pages)
+    retired = failed.select(F.col("run_date").alias("snapshot_date"), "feed")
+    write_snapshot(rows.unionByName(retired, allowMissingColumns=True), path)
+    if failed_path is not None:
+        failed.write.mode("append").parquet(failed_path)
+    return failed.isEmpty()
 
 
 def run_audit(pages: DataFrame) -> DataFrame:
     """One row per run attempt: requests, failures, records, completeness, local fetch dates."""
-    base = pages.groupBy(*ATTEMPT).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("http_status") != 200).alias("failed"),
-        F.min("fetched_at").alias("__first"),
-        F.max("fetched_at").alias("__last"),
-    )
-    status = attempt_status(served_pages(pages))
-    joined = base.join(status, list(ATTEMPT), "left")
-    first = local_date(F.col("__first"), FEED_ZONE)
-    last = local_date(F.col("__last"), FEED_ZONE)
-    return joined.select(
+    first = local_date(F.col("first_fetch"), FEED_ZONE)
+    last = local_date(F.col("last_fetch"), FEED_ZONE)
+    return attempt_status(judged_pages(page_requests(pages))).select(
         *ATTEMPT,
         "requests",
         "failed",
-        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
-        F.coalesce("complete", F.lit(False)).alias("complete"),
+        "records",
+        "complete",
         first.alias("first_local_date"),
         last.alias("last_local_date"),
         (first != last).alias("crosses_midnight"),

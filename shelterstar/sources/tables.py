@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
+from shelterstar.session import new_run_dir
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table of the data folder ``root``."""
@@ -112,3 +114,10 @@ def table_replace(df: DataFrame, path: str, schema: StructType | None = None) ->
     """Replace the whole table at path with df's rows."""
     out = conform(df, schema) if schema is not None else df
     out.write.mode("overwrite").parquet(path)
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """df as written to a new table of the shared folder: computed once, whoever reads it and how often."""
+    path = f"{new_run_dir(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,12 +1,12 @@
 """Streaming daily outcome counts per outcome type over deduplicated records.
 
-A stateful stream: good rows are deduplicated on their twelve record fields by Spark's
-streaming deduplication (state kept in the checkpoint, so a record seen once is never
+A stateful stream: good rows are deduplicated on the digest of their twelve record fields by
+Spark's streaming deduplication (state kept in the checkpoint, so a record seen once is never
 counted again, however late its copy arrives), then counted per (date, outcome type).
 The counts table is small (days x types), so every micro-batch writes it whole (complete
 output mode) as a new version; readers take the last version.
 
-The state store holds every distinct record.  A watermark would bound it, but would also drop
+The state store holds 32 bytes for every distinct record.  A watermark would bound it, but would also drop
 records that arrive late for the first time, so there is none.
 """
 
@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from shelterstar.codes import RECORD_FIELDS
 from shelterstar.plans.star import with_star_fields
 from shelterstar.session import new_run_dir
+from shelterstar.streaming.export_ingest import RECORD, record_digest
 from shelterstar.streaming.state import read_latest, table_stream, write_batch
 
 COUNTS_SCHEMA = T.StructType(
@@ -34,8 +34,8 @@ COUNTS_SCHEMA = T.StructType(
 def daily_counts_stream(stream: DataFrame) -> DataFrame:
     """Running counts per (date, outcome_type_id) of distinct good records."""
     good = with_star_fields(stream).where(F.col("reason").isNull())
-    distinct = good.dropDuplicates(list(RECORD_FIELDS))
-    return distinct.groupBy(F.to_date("ts").alias("date"), "outcome_type_id").agg(F.count(F.lit(1)).alias("ct"))
+    records = good.select(F.to_date("ts").alias("date"), "outcome_type_id", record_digest().alias(RECORD))
+    return records.dropDuplicates([RECORD]).groupBy("date", "outcome_type_id").agg(F.count(F.lit(1)).alias("ct"))
 
 
 def start_daily_counts(stream: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:

@@ -1,26 +1,32 @@
 """Streaming ingest of export rows into a cleaned outcome table without exact repeats.
 
 Two good rows are the same record when their twelve record fields are equal as exported
-(nulls equal).  Each micro-batch keeps, per record, its row with the smallest src_row,
-drops records already stored by earlier batches (an anti join on the record fields) and
-appends the rest; bad rows go to a quarantine table.  Rows arrive in ascending src_row, so
-the stored row of a record is its first occurrence.
+(nulls equal), which their SHA-256 digest stands for.  Each micro-batch keeps, per record, its
+row with the smallest src_row, drops records already stored by earlier batches (an anti join that
+reads only the 32-byte digests of the stored table) and appends the rest; bad rows go to a
+quarantine table.  Rows arrive in ascending src_row, so the stored row of a record is its first
+occurrence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelterstar.codes import RECORD_FIELDS
-from shelterstar.operators.keys import null_safe_join
 from shelterstar.plans.star import CLEAN_COLUMNS, QUARANTINE_SCHEMA, _clean_projection, with_star_fields
 from shelterstar.session import new_run_dir
 from shelterstar.streaming.state import read_before, table_stream, write_batch
 
-RAW_FIELDS = tuple(f"raw_{c}" for c in RECORD_FIELDS)
+RECORD = "record_digest"
+
+
+def record_digest() -> Column:
+    """SHA-256 of the record fields as a JSON object, which differs whenever a field does."""
+    fields = F.to_json(F.struct(*RECORD_FIELDS), {"ignoreNullFields": "false"})
+    return F.unhex(F.sha2(fields, 256))
 
 
 def _records_schema(spark: SparkSession) -> T.StructType:
@@ -42,7 +48,7 @@ def _records_schema(spark: SparkSession) -> T.StructType:
             T.StructField("outcome_subtype", T.StringType()),
         ]
     )
-    return T.StructType([*clean.fields, *[T.StructField(c, T.StringType()) for c in RAW_FIELDS]])
+    return T.StructType([*clean.fields, T.StructField(RECORD, T.BinaryType())])
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, target: str) -> None:
@@ -51,12 +57,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     staged = with_star_fields(batch)
     bad = staged.where(F.col("reason").isNotNull()).select(F.col("src_row").cast("bigint"), "reason")
     write_batch(bad, f"{target}/quarantine", batch_id)
-    good = _clean_projection(staged.where(F.col("reason").isNull()), RECORD_FIELDS)
-    others = [c for c in CLEAN_COLUMNS if c != "src_row"]
-    first = good.groupBy(*RAW_FIELDS).agg(F.min_by(F.struct("src_row", *others), F.col("src_row")).alias("__f"))
-    firsts = first.select(*[F.col(f"__f.{c}").alias(c) for c in CLEAN_COLUMNS], *RAW_FIELDS)
-    stored = read_before(spark, f"{target}/records", _records_schema(spark), batch_id).select(*RAW_FIELDS)
-    new = null_safe_join(firsts, stored, list(RAW_FIELDS), "left_anti")
+    good = _clean_projection(staged.where(F.col("reason").isNull()).withColumn(RECORD, record_digest()), (RECORD,))
+    first = good.groupBy(f"raw_{RECORD}").agg(F.min_by(F.struct(*CLEAN_COLUMNS), "src_row").alias("__f"))
+    firsts = first.select("__f.*", F.col(f"raw_{RECORD}").alias(RECORD))
+    stored = read_before(spark, f"{target}/records", _records_schema(spark), batch_id).select(RECORD)
+    new = firsts.join(stored, RECORD, "left_anti")
     write_batch(new, f"{target}/records", batch_id)
 
 

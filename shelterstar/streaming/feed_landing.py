@@ -1,10 +1,10 @@
 """Streaming landing of feed page responses.
 
 Responses arrive in fetch order.  Each micro-batch stores its successful pages (partitioned
-by run date and batch), then rebuilds the snapshot of every run date it touched from all
-pages stored for that date: per (feed, run_date) the highest attempt whose pages are
-complete, the later fetch of a page winning.  Only the touched dates are replaced (dynamic
-partition overwrite), so a date keeps its snapshot until a higher attempt completes.
+by run date and batch) with their number of records, then finds for the run dates it touched
+the highest attempt of each feed whose pages are complete, the later fetch of a page winning.
+A snapshot is replaced (dynamic partition overwrite) only if a page of the batch is among those
+that count for it, so a date keeps its snapshot until a higher attempt completes.
 """
 
 from __future__ import annotations
@@ -15,20 +15,23 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelterstar.session import new_run_dir
-from shelterstar.sources.feed import ATTEMPT, attempt_status, read_snapshot, served_pages, write_snapshot, FEED_FIELDS
-from shelterstar.sources.tables import read_if_exists
+from shelterstar.sources.feed import (
+    SNAPSHOT_SCHEMA,
+    attempt_status,
+    judged_pages,
+    page_requests,
+    read_snapshot,
+    served_records,
+    write_snapshot,
+)
+from shelterstar.sources.tables import FEED_PAGES_SCHEMA, read_if_exists, staged
 from shelterstar.streaming.state import BATCH, table_stream
 
 PAGE_SCHEMA = T.StructType(
     [
-        T.StructField("feed", T.StringType()),
-        T.StructField("attempt", T.IntegerType()),
-        T.StructField("page_offset", T.LongType()),
-        T.StructField("page_limit", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampType()),
-        T.StructField("http_status", T.IntegerType()),
-        T.StructField("body", T.StringType()),
-        T.StructField("run_date", T.DateType()),
+        *FEED_PAGES_SCHEMA.fields,
+        T.StructField("served", T.BooleanType()),
+        T.StructField("n_records", T.IntegerType()),
         T.StructField(BATCH, T.LongType()),
     ]
 )
@@ -36,33 +39,25 @@ PAGE_SCHEMA = T.StructType(
 
 def landing_batch(batch: DataFrame, batch_id: int, target: str) -> None:
     spark = batch.sparkSession
-    ok = batch.where(F.col("http_status") == 200).select(*[f.name for f in PAGE_SCHEMA.fields if f.name != BATCH])
+    counted = page_requests(batch.select("*", F.lit(batch_id).cast("bigint").alias(BATCH)), "body", "http_status", BATCH)
     (
-        ok.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+        counted.where("served")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date", BATCH)
         .parquet(f"{target}/pages")
     )
-    dates = [r[0] for r in batch.select("run_date").distinct().collect()]  # run dates of one micro-batch
+    stored = read_if_exists(spark, f"{target}/pages", PAGE_SCHEMA)
+    arrived = stored.where(F.col(BATCH) == batch_id)
+    dates = [r[0] for r in arrived.select("run_date").distinct().collect()]  # run dates of one micro-batch
     if not dates:
         return
-    stored = read_if_exists(spark, f"{target}/pages", PAGE_SCHEMA)
     pages = stored.where(F.col("run_date").isin(*dates) & (F.col(BATCH) <= batch_id))
-    served = served_pages(pages)
-    status = attempt_status(served).where("complete")
-    best = status.groupBy("feed", "run_date").agg(F.max("attempt").alias("attempt"))
-    recs = served.join(best, list(ATTEMPT), "left_semi").select(
-        F.col("run_date").alias("snapshot_date"),
-        "feed",
-        F.col("page_offset").cast("bigint").alias("page_offset"),
-        F.posexplode("records").alias("position", "__r"),
-    )
-    rows = recs.select(
-        "snapshot_date", "feed", "page_offset", F.col("position").cast("int").alias("position"),
-        *[F.col(f"__r.{f}").alias(f) for f in FEED_FIELDS],
-    )
-    write_snapshot(rows, f"{target}/snapshot")
+    judged = staged(judged_pages(pages), "stream_feed_landing")
+    runs = attempt_status(judged).where("complete").groupBy("feed", "run_date").agg(F.max("attempt").alias("attempt"))
+    new = judged.join(arrived.select(F.col("fetch_id").alias("__new")), F.col("response.fetch_id") == F.col("__new"), "left_semi")
+    changed = runs.join(new, ["feed", "run_date", "attempt"], "left_semi")
+    write_snapshot(served_records(pages, judged, changed), f"{target}/snapshot")
 
 
 def start_feed_landing(stream: DataFrame, target: str, checkpoint: str, **trigger) -> StreamingQuery:
@@ -77,8 +72,6 @@ def start_feed_landing(stream: DataFrame, target: str, checkpoint: str, **trigge
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
     if read_if_exists(spark, f"{target}/snapshot") is None:
-        from shelterstar.sources.feed import SNAPSHOT_SCHEMA
-
         return spark.createDataFrame([], SNAPSHOT_SCHEMA)
     return read_snapshot(spark, f"{target}/snapshot")
 
