@@ -23,11 +23,35 @@ def unique_key_violations(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     return counts.where(any_null | (F.col("n_rows") > 1))
 
 
-def foreign_key_orphans(fact: DataFrame, key_col: str, dim: DataFrame, dim_key_col: str | None = None) -> DataFrame:
-    """Fact rows whose non-null key has no row in the dimension (exact equality)."""
-    dim_keys = dim.select(F.col(dim_key_col or key_col).alias("__k")).distinct()
-    present = fact.where(F.col(key_col).isNotNull())
-    return present.join(dim_keys, present[key_col] == dim_keys["__k"], "left_anti")
+# Most unknown keys that are sent to every task; more are joined by a shuffle.
+MAX_LISTED_KEYS = 1_000_000
+
+
+def _key_values(df: DataFrame, keys: dict[str, str], *kept: str) -> DataFrame:
+    """One row per key that is not null: column_name (as keys names it) and its value as text."""
+    values = [F.struct(F.lit(name).alias("column_name"), F.col(c).cast("string").alias("value")) for name, c in keys.items()]
+    return df.select(*kept, F.inline(F.array(*values))).where("value IS NOT NULL")
+
+
+def unknown_keys(fact: DataFrame, references: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Distinct non-null values of fact columns that their dimension lacks: column_name and value.
+
+    references maps a fact column to its dimension and the key column there.  Only distinct
+    values meet in the join, so a key that very many rows share is combined before the shuffle.
+    """
+    known = [_key_values(dim, {column: key}) for column, (dim, key) in references.items()]
+    used = _key_values(fact, {c: c for c in references}).distinct()
+    return used.join(reduce(DataFrame.unionByName, known).distinct(), ["column_name", "value"], "left_anti")
+
+
+def rows_with_keys(fact: DataFrame, id_col: str, keys: DataFrame) -> DataFrame:
+    """Fact rows that hold the given keys (a stored table of column_name and value), one per row and column."""
+    n, columns = keys.count(), [r[0] for r in keys.select("column_name").distinct().collect()]
+    if n == 0:
+        return fact.select(id_col, F.lit("").alias("column_name"), F.lit("").alias("value")).where("false")
+    listed = F.broadcast(keys) if n <= MAX_LISTED_KEYS else keys
+    rows = _key_values(fact, {c: c for c in columns}, id_col)
+    return rows.join(listed, ["column_name", "value"], "left_semi").select(id_col, "column_name", "value")
 
 
 def null_counts(tables: dict[str, DataFrame], required: Iterable[tuple[str, str]]) -> DataFrame:

@@ -3,9 +3,9 @@
 A version starts at a key's first row and wherever the status differs from the previous
 row's (null is a value of its own).  Comparing each row with its predecessor normally takes a
 window over all rows of a key, which puts a hot key (such as a placeholder id holding a large
-share of the rows) in one task.  Here the window runs within (key, month) slices instead; the
+share of the rows) in one task.  Here the window runs within (key, hour) slices instead; the
 last status of each slice is carried to the next slice through the slice-first rows, of
-which a key has at most one per month.
+which a key has at most one per hour.
 """
 
 from __future__ import annotations
@@ -19,11 +19,11 @@ from shelterstar.operators.keys import number_rows
 def status_changes(df: DataFrame, key: str, ts: str, tie: str, status: str) -> DataFrame:
     """Rows (key, ts, tie, status, slice) where a new version of status starts.
 
-    One window pass per (key, month) slice gives each row its predecessor's status and each
+    One window pass per (key, hour) slice gives each row its predecessor's status and each
     slice its last status.  The first row of a slice compares with the last status of the
     key's previous slice, found by a window over the slice-first rows (one per slice).
     """
-    rows = df.select(key, ts, tie, status).withColumn("__slice", F.date_trunc("month", F.col(ts)))
+    rows = df.select(key, ts, tie, status).withColumn("__slice", F.unix_date(F.to_date(ts)) * 24 + F.hour(ts))
     w_slice = Window.partitionBy(key, "__slice").orderBy(ts, tie)
     whole_slice = w_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     value = F.struct(F.col(status).alias("v"))

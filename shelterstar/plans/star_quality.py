@@ -14,12 +14,13 @@ from shelterstar.codes import OUTCOME_LABELS, RECORD_FIELDS, SEX_LABELS, STAR_WI
 from shelterstar.functions import sqltext
 from shelterstar.operators.checks import (
     dependency_violations,
-    foreign_key_orphans,
     null_counts,
     outside_code_list,
     over_width,
+    rows_with_keys,
     rule_violations,
     unique_key_violations,
+    unknown_keys,
 )
 from shelterstar.operators.history import scd2_history
 from shelterstar.plans.star import (
@@ -32,7 +33,7 @@ from shelterstar.plans.star import (
     fct_rows_from,
 )
 from shelterstar.session import new_run_dir
-from shelterstar.sources.tables import read_outcome_rows, table_replace
+from shelterstar.sources.tables import read_outcome_rows, staged, table_replace
 
 ANIMAL_ATTRS = ("name", "dob", "sex", "animal_type", "breed", "color")
 
@@ -146,17 +147,14 @@ def check_unique_key_from(tables: dict[str, DataFrame]) -> DataFrame:
     return unique_key_violations(tables["dim_animals"], ["animal_id"])
 
 
-def check_foreign_key_from(tables: dict[str, DataFrame]) -> DataFrame:
-    fact = tables["fct_outcomes"]
-    parts = []
-    for column, (dim, dim_key) in STAR_REFERENCES.items():
-        orphans = foreign_key_orphans(fact, column, tables[dim], dim_key)
-        parts.append(
-            orphans.select(
-                "outcome_id", F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value")
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+def check_foreign_key_from(clean: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Facts of the cleaned rows whose keys the given dimensions lack.
+
+    The facts are numbered only if there are such keys.
+    """
+    references = {column: (dimensions[dim], key) for column, (dim, key) in STAR_REFERENCES.items()}
+    unknown = staged(unknown_keys(fct_rows_from(clean), references), "check_foreign_key")
+    return rows_with_keys(fct_outcomes_from(clean), "outcome_id", unknown)
 
 
 def check_not_null_from(tables: dict[str, DataFrame]) -> DataFrame:
@@ -223,7 +221,8 @@ def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
     """Fact keys without a row in their dimension."""
-    return check_foreign_key_from(star_tables(spark, clean_star_rows(spark, root)))
+    clean = clean_star_rows(spark, root)
+    return check_foreign_key_from(clean, star_tables(spark, clean, numbered=False))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelterstar.operators import checks
+from shelterstar.operators.history import scd2_history, status_changes
 from shelterstar.operators.keys import first_seen_keys, null_safe_join, number_rows
 
 
@@ -73,8 +74,8 @@ def test_checks_find_injected_violations(spark):
     fact = spark.createDataFrame([(1, "A1"), (2, "A9"), (3, None)], "outcome_id int, animal_id string")
     dup = {(r.animal_id, r.n_rows) for r in checks.unique_key_violations(dim, ["animal_id"]).collect()}
     assert dup == {(None, 1), ("A1", 2)}
-    orphans = [r.outcome_id for r in checks.foreign_key_orphans(fact, "animal_id", dim).collect()]
-    assert orphans == [2]
+    unknown = checks.unknown_keys(fact, {"animal_id": (dim, "animal_id")})
+    assert [tuple(r) for r in checks.rows_with_keys(fact, "outcome_id", unknown).collect()] == [(2, "animal_id", "A9")]
     nulls = {(r.table_name, r.column_name): r.null_rows for r in checks.null_counts({"d": dim}, [("d", "animal_id"), ("d", "animal_type")]).collect()}
     assert nulls == {("d", "animal_id"): 1, ("d", "animal_type"): 1}
     wide = [(r.value, r.length) for r in checks.over_width(dim, "d", "animal_id", 7).collect()]
@@ -91,3 +92,22 @@ def test_number_rows_with_more_buckets_than_one_super_bucket(spark):
     numbered = number_rows(df.repartition(7), "o", "n", width=1)
     assert numbered.where(F.col("n") != F.col("id") + 1).count() == 0
     assert numbered.count() == 70_000
+
+
+def test_history_of_a_key_that_holds_most_rows(spark):
+    # one key with 20,000 rows in a month, its status changing now and then, beside small keys
+    hot = F.when(F.col("id") % 10 < 9, F.lit("A000000")).otherwise(F.concat(F.lit("B"), F.col("id") % 700))
+    rows = spark.range(22_000).select(
+        hot.alias("k"), F.col("id").alias("tie"),
+        F.expr("timestamp_ntz'2024-03-09 00:00:00' + make_interval(0, 0, 0, 0, 0, id * 37 % 40000, 0)").alias("ts"),
+        F.expr("CASE WHEN id * 37 % 40000 DIV 700 % 3 < 2 THEN id * 37 % 40000 DIV 700 % 3 = 0 END").alias("status"),
+    )
+    expected, last = [], {}
+    for r in sorted(rows.collect(), key=lambda r: (r.k, r.ts, r.tie)):
+        if r.k not in last or last[r.k] is not r.status:
+            expected.append((r.k, r.ts, r.status))
+        last[r.k] = r.status
+    got = scd2_history(rows, "k", "ts", "tie", "status").orderBy("k", "version").collect()
+    assert [(r.k, r.valid_from, r.status) for r in got] == expected
+    slices = status_changes(rows, "k", "ts", "tie", "status").where("k = 'A000000'").select("__slice").distinct()
+    assert slices.count() > 20

@@ -98,3 +98,16 @@ def test_wall_clock_fields_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (r.date_id, r.time) == ("20140309", "02:30:00")
+
+
+def test_facts_with_keys_from_other_input_are_found(spark):
+    known = star.clean_outcomes(_raw(spark, [_row(1), _row(2, animal="A000002")]))
+    dimensions = Q.star_tables(spark, known, numbered=False)
+    dimensions["dim_outcome_types"] = dimensions["dim_outcome_types"].where("outcome_type <> 'Transfer'")
+    facts = star.clean_outcomes(_raw(spark, [
+        _row(1), _row(2, animal="A000003"), _row(3, when="01/06/2014 09:00:00 AM"), _row(4, animal="A000003", otype="Transfer"),
+    ]))
+    transfer = star.clean_outcomes(_raw(spark, [_row(1, otype="Transfer")])).first().outcome_type_id
+    got = sorted(tuple(r) for r in Q.check_foreign_key_from(facts, dimensions).collect())
+    assert got == [(2, "animal_id", "A000003"), (3, "date_id", "20140106"), (4, "animal_id", "A000003"),
+                   (4, "outcome_type_id", str(transfer))]
