@@ -1,37 +1,24 @@
 """Column expressions: built-in Spark functions only, so they stay inside whole-stage codegen."""
 
-from shelterstar.functions.text import missing_to_null, strip_marker, word
+from shelterstar.functions.text import missing_to_null, word
 from shelterstar.functions.time import (
     date_key,
     month_name_padded,
-    parse_iso_minute_time,
-    parse_outcome_time,
-    parse_us_date,
-    parse_us_time,
     local_date,
     time_of_day,
     weekday_name,
 )
 from shelterstar.functions.age import age_band, completed_years, years_at
-from shelterstar.functions.recode import fixed_status, outcome_type_id, sex_code
 
 __all__ = [
     "missing_to_null",
-    "strip_marker",
     "word",
     "date_key",
     "month_name_padded",
-    "parse_iso_minute_time",
-    "parse_outcome_time",
-    "parse_us_date",
-    "parse_us_time",
     "local_date",
     "time_of_day",
     "weekday_name",
     "age_band",
     "completed_years",
     "years_at",
-    "fixed_status",
-    "outcome_type_id",
-    "sex_code",
 ]

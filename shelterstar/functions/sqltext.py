@@ -3,8 +3,8 @@
 Building a large expression through many small Column calls costs a round trip from Python
 to the JVM per call; the hot cleaning projection is therefore written as SQL text and
 parsed once on the JVM (``selectExpr``).  Each builder takes the SQL text of its input and
-returns the SQL text of its result; the Column functions in ``text``, ``time`` and
-``recode`` are the same rules for use on Columns.
+returns the SQL text of its result; ``expr`` makes a Column of it.  Times and dates are parsed
+strictly: the text must have the exact shape and be a real calendar time, or the result is null.
 """
 
 from __future__ import annotations

@@ -13,11 +13,6 @@ def missing_to_null(c: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Colu
     return F.when(~c.isin(*tokens), c)
 
 
-def strip_marker(c: Column, marker: str = "*") -> Column:
-    """Remove every literal marker character; the shelter prefixes names it gave with '*'."""
-    return F.replace(c, F.lit(marker), F.lit(""))
-
-
 def word(c: Column, index: int, sep: str = " ") -> Column:
     """The index-th (0-based) sep-separated word, or null when there are fewer words."""
     return F.get(F.split(c, sep, -1), index)

@@ -1,8 +1,7 @@
 """Date and time expressions.
 
-Outcome times are local wall-clock values without a zone, so they are built as
-``timestamp_ntz`` from their parts; nothing here depends on the session time zone.
-Parsing is strict: the text must have the exact shape and be a real calendar time.
+Outcome times are local wall-clock values without a zone, kept as ``timestamp_ntz``; nothing
+here depends on the session time zone.  ``sqltext`` parses them.
 """
 
 from __future__ import annotations
@@ -10,44 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_US_TIME = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)\z"
-_ISO_MINUTE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z"
-_US_DATE = r"^\d{2}/\d{2}/\d{4}\z"
-
-
-def _int(c: Column, pos: int, length: int) -> Column:
-    """Integer at a fixed 1-based position (the shape is checked by a pattern first)."""
-    return F.substring(c, pos, length).try_cast("int")
-
-
-def parse_us_time(c: Column) -> Column:
-    """'MM/dd/yyyy hh:mm:ss AM|PM' as timestamp_ntz; null unless it is a real time.
-
-    The shape is fixed-width, so one pattern check and fixed-position substrings suffice.
-    """
-    h12 = _int(c, 12, 2)
-    hour = F.when(F.substring(c, 21, 2) == "PM", h12 % 12 + 12).otherwise(h12 % 12)
-    ts = F.try_make_timestamp_ntz(_int(c, 7, 4), _int(c, 1, 2), _int(c, 4, 2), hour, _int(c, 15, 2), _int(c, 18, 2))
-    return F.when(c.rlike(_US_TIME) & (h12 >= 1) & (h12 <= 12) & (_int(c, 18, 2) < 60), ts)
-
-
-def parse_iso_minute_time(c: Column) -> Column:
-    """'yyyy-MM-dd HH:mm' as timestamp_ntz; null unless it is a real time."""
-    ts = F.try_make_timestamp_ntz(_int(c, 1, 4), _int(c, 6, 2), _int(c, 9, 2), _int(c, 12, 2), _int(c, 15, 2), F.lit(0))
-    return F.when(c.rlike(_ISO_MINUTE), ts)
-
-
-def parse_outcome_time(c: Column) -> Column:
-    """Outcome time in either accepted export form, or null."""
-    return F.coalesce(parse_us_time(c), parse_iso_minute_time(c))
-
-
-def parse_us_date(c: Column) -> Column:
-    """'MM/dd/yyyy' as a date; null unless it is a real date."""
-    d = F.try_make_timestamp_ntz(_int(c, 7, 4), _int(c, 1, 2), _int(c, 4, 2), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(c.rlike(_US_DATE), F.to_date(d))
-
-
 # English month and weekday names, for labels built without any time-zone conversion.
 MONTH_NAMES = ("January", "February", "March", "April", "May", "June", "July", "August",
                "September", "October", "November", "December")

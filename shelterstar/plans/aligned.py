@@ -20,7 +20,6 @@ from shelterstar.functions import (
     age_band,
     completed_years,
     month_name_padded,
-    parse_us_date,
     word,
     years_at,
 )
@@ -127,7 +126,7 @@ def aligned_star_from(wide: DataFrame) -> dict[str, DataFrame]:
         "dim_animal": wide.select(
             "animal_id",
             "name",
-            parse_us_date(F.col("date_of_birth")).alias("date_of_birth"),
+            F.expr(sqltext.us_date("date_of_birth")).alias("date_of_birth"),
             "animal_type",
             "breed",
             "color",
@@ -235,7 +234,7 @@ def _percent(n: str, over: Window) -> F.Column:
 
 def cat_adoption_percent_from(wide: DataFrame) -> DataFrame:
     cats = wide.where((F.col("animal_type") == "Cat") & (F.col("outcome_type") == "Adoption"))
-    years = years_at(F.to_date("datetime"), parse_us_date(F.col("date_of_birth")))
+    years = years_at(F.to_date("datetime"), F.expr(sqltext.us_date("date_of_birth")))
     counts = cats.groupBy(age_band(years, None).alias("category")).agg(F.count(F.lit(1)).alias("__n"))
     return counts.select("category", _percent("__n", Window.partitionBy()).alias("percentage"))
 
@@ -247,7 +246,7 @@ def adopted_cats_by_current_age_from(wide: DataFrame, as_of: str = "2024-01-10")
     animal with very many rows reaches the join as at most four rows.
     """
     adopted_ids = wide.where(F.col("outcome_type") == "Adoption").select("animal_id").distinct()
-    years = completed_years(parse_us_date(F.col("date_of_birth")), F.lit(as_of).cast("date"))
+    years = completed_years(F.expr(sqltext.us_date("date_of_birth")), F.lit(as_of).cast("date"))
     cats = wide.where(F.col("animal_type") == "Cat").groupBy(
         "animal_id", age_band(years, "Unknown").alias("age_category")
     ).agg(F.count(F.lit(1)).alias("__n"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterstar.codes import RECORD_FIELDS
-from shelterstar.functions import missing_to_null, parse_us_date, parse_us_time
+from shelterstar.functions import missing_to_null, sqltext
 from shelterstar.operators.keys import number_rows
 
 CSV_OPTIONS = {
@@ -85,7 +85,7 @@ def text_records(lines: DataFrame) -> DataFrame:
 def parse_export_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(typed good records, quarantined records with file_name, line_no and reason)."""
     typed = text_records(lines.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line")).withColumns(
-        {"__dt": parse_us_time(F.col("datetime")), "__dob": parse_us_date(F.col("date_of_birth"))}
+        {"__dt": F.expr(sqltext.us_time("datetime")), "__dob": F.expr(sqltext.us_date("date_of_birth"))}
     )
     reason = (
         F.when(F.col("n_fields") != len(RECORD_FIELDS), F.lit("wrong_field_count"))

@@ -154,8 +154,7 @@ def test_long_quoted_fields_and_doubled_quotes_are_counted(spark):
 
 def test_times_with_a_trailing_line_break_are_not_times(spark):
     from shelterstar.functions import sqltext
-    from shelterstar.functions.time import parse_us_date, parse_us_time
 
     df = spark.createDataFrame([("01/02/2020 03:04:05 AM\n", "01/02/2020\r")], "t string, d string")
-    row = df.select(parse_us_time(F.col("t")), parse_us_date(F.col("d")), F.expr(sqltext.us_time("t")), F.expr(sqltext.us_date("d"))).first()
-    assert tuple(row) == (None,) * 4
+    row = df.select(F.expr(sqltext.us_time("t")), F.expr(sqltext.us_date("d"))).first()
+    assert tuple(row) == (None,) * 2

@@ -7,7 +7,6 @@ import random
 
 from pyspark.sql import functions as F
 
-from shelterstar.functions import parse_iso_minute_time, parse_outcome_time, parse_us_date, parse_us_time
 from shelterstar.functions import sqltext
 
 
@@ -52,15 +51,12 @@ def test_parsers_agree_with_python(spark):
     dates = [t[:10] for t in us[:500]]
     odd = ["", " 01/05/2014 09:52:09 AM", "01/05/2014 09:52:09 AM ", "1/5/2014 09:52:09 AM", None]
     df = spark.createDataFrame([(t,) for t in us + iso + dates + odd], "s string")
-    c = F.col("s")
     rows = df.select(
         "s",
-        parse_us_time(c).alias("us"),
-        parse_iso_minute_time(c).alias("iso"),
-        parse_outcome_time(c).alias("any"),
-        parse_us_date(c).alias("d"),
-        F.expr(sqltext.outcome_time("s")).alias("any_sql"),
-        F.expr(sqltext.us_date("s")).alias("d_sql"),
+        F.expr(sqltext.us_time("s")).alias("us"),
+        F.expr(sqltext.iso_minute_time("s")).alias("iso"),
+        F.expr(sqltext.outcome_time("s")).alias("any"),
+        F.expr(sqltext.us_date("s")).alias("d"),
     ).collect()
     for r in rows:
         s = r.s
@@ -69,5 +65,5 @@ def test_parsers_agree_with_python(spark):
         strict_date = s is not None and len(s) == 10 and s[2] == "/" and _expected_date(s) is not None
         assert r.us == (_expected_us_time(s) if strict_us else None), s
         assert r.iso == (_expected_iso(s) if strict_iso else None), s
-        assert r.any == r.any_sql == (r.us or r.iso), s
-        assert r.d == r.d_sql == (_expected_date(s) if strict_date else None), s
+        assert r.any == (r.us or r.iso), s
+        assert r.d == (_expected_date(s) if strict_date else None), s
