@@ -2,8 +2,7 @@
 
 Lines are normalised and hashed, and for each host the distinct documents with a line are counted.
 Lines over the limit are removed; a document with little left is rejected.  Copies of one document
-should not make its own lines common, so documents are told apart by their company: for each line,
-the smallest hash among the other lines of its document.
+should not make its own lines common, so documents with the same set of lines count as one.
 """
 
 from __future__ import annotations
@@ -54,7 +53,7 @@ def _with_repeat_words(df: DataFrame) -> DataFrame:
 def profiles(docs: DataFrame, host: str = "source") -> DataFrame:
     """Figures and line hashes of every document, stored with a row number (row_no).
 
-    lines holds a hash h and the number of words n for each line that could be common.
+    lines holds a hash h and the number of words n for each line that is not blank.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), text.alias("text"))
@@ -74,7 +73,7 @@ def profiles(docs: DataFrame, host: str = "source") -> DataFrame:
             (F.size("parts") - F.size(F.array_distinct("parts"))).cast("long").alias("n_dup_lines"),
             "n_repeat_words",
             ((n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)).alias("base_failed"),
-            F.filter(lines, lambda line: line.n >= MIN_LINE_WORDS).alias("lines"),
+            lines.alias("lines"),
         ),
         "quality_rules",
     )
@@ -82,10 +81,9 @@ def profiles(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def common_lines(profiled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """Rows (host, h, documents) of the lines in more than max_documents distinct documents of a host."""
-    hashes = F.array_sort(F.array_distinct(F.transform("lines", lambda line: line.h)))
-    own = profiled.select("host", hashes.alias("hs")).select("host", F.explode("hs").alias("h"), F.get("hs", F.lit(0)).alias("first"), F.get("hs", F.lit(1)).alias("second"))
-    company = F.when(F.col("h") == F.col("first"), F.coalesce("second", F.lit(0))).otherwise(F.col("first"))
-    counted = own.select("host", "h", company.alias("company")).distinct().groupBy("host", "h").agg(F.count("*").alias("documents"))
+    lines = F.array_sort(F.array_distinct("lines"))
+    distinct = profiled.select("host", lines.alias("lines")).groupBy("host", F.xxhash64("lines")).agg(F.first("lines").alias("lines"))
+    counted = distinct.select("host", F.inline("lines")).where(F.col("n") >= MIN_LINE_WORDS).groupBy("host", "h").agg(F.count("*").alias("documents"))
     return stored(counted.where(F.col("documents") > max_documents), "quality_rules")
 
 

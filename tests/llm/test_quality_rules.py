@@ -52,6 +52,14 @@ def test_common_lines_go_and_depleted_documents_with_them(spark):
     assert kept[210].text == copied  # copies of one document do not make its lines common
 
 
+def test_documents_that_share_many_lines_are_still_distinct(spark):
+    shared = [f"shared {own_text(5000 + k, 4)}" for k in range(20)]
+    rows = [(k, "\n".join([*shared, own_text(k)]), "a", 0, None) for k in range(60)]
+    rows += [(100 + k, "\n".join([shared[0], *(f"short {own_text(100 + k, 1)}{'y' * j}" for j in range(9))]), "b", 0, None) for k in range(40)]
+    kept = {r.doc_id: r.text for r in qr.clean_documents(spark.createDataFrame(rows, SCHEMA), max_documents=30).collect()}
+    assert kept == {k: text.split("\n", 20 if k < 100 else 1)[-1] for k, text, *_ in rows}
+
+
 def test_no_rows_and_repeated_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert qr.clean_documents(docs).count() == 0 and qr.clean_documents(docs).columns == docs.columns
