@@ -37,14 +37,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-#: Loose generators and what a text must contain for them, or a digit.  Those that look ahead propose a span at every group.
+#: Loose generators and what a text must contain for them in lower case, or a digit.  Those that look ahead propose a span at every group.
 _LOOSE = (
-    ("email", ("@", "(at)", "[at]", " dot "), re.compile(r"(?<![\w.+-])[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]| at ) ?[\w-]{1,63}(?:(?:\.| ?\(dot\) ?| ?\[dot\] ?| dot )[\w-]{2,63}){1,4}(?![\w-])", re.I)),
+    ("email", ("@", "(at)", "[at]", " at "), re.compile(r"(?<![\w.+-])[\w.+-]{1,64}+ ?(?:@|\(at\)|\[at\]| at ) ?[\w-]{1,63}(?:(?:\.| ?\(dot\) ?| ?\[dot\] ?| dot )[\w-]{2,63}){1,4}(?![\w-])", re.I)),
     ("ip", (), re.compile(r"(?<![0-9.])[0-9]{1,3}(?: ?(?:\.|\[\.\]|\(\.\)) ?[0-9]{1,3}){3}(?![0-9.])")),
     ("card", (), re.compile(r"(?<![0-9])[0-9]{13,19}(?![0-9])")),
     ("card", (), re.compile(r"(?<![0-9])(?=([0-9]{4}(?:[ ./_-]{1,2}[0-9]{4}){3}(?![0-9])))")),
     ("card", (), re.compile(r"(?<![0-9])(?=([0-9]{4}(?:[ ./_-]{1,2}[0-9]{2,6}){2,4}(?![0-9])))")),
     ("phone", (), re.compile(r"(?<![0-9])(?=((?:\+[0-9]{1,3}[ .-]?)?(?:00)?\(?[0-9]{2,4}\)?(?:[ ./-]{1,2}\(?[0-9]{2,4}\)?){2,4}(?![0-9])))")),
+    ("phone", (), re.compile(r"(?<![0-9])[0-9]{7,15}(?![0-9])")),
+    *(("phone", (), re.compile(rf"(?<![0-9])(?=(?:[ ()./-]*[0-9]){{7}})(?=(\(?[0-9]{{1,12}}\)?(?:[ ./-]{{1,2}}\(?[0-9]{{2,12}}\)?){{{n}}}(?![0-9])))")) for n in range(1, 5)),
 )
 #: Words that go before personal data of each kind.
 _CLUES = (("mail", "contact", "write"), ("ip", "host", "server", "address"), ("card", "visa", "credit", "karte", "tarjeta", "carte"), ("tel", "phone", "call", "fax", "mobile"))
@@ -87,9 +89,9 @@ def base_spans(text: str) -> list[Span]:
 
 def proposals(text: str) -> list[Span]:
     """Further spans of the loose generators; they may overlap."""
-    number = bool(_DIGIT.search(text))
-    asked = [(kind, pattern) for kind, needs, pattern in _LOOSE if (any(n in text for n in needs) if needs else number)]
-    return [(kind, *m.span(pattern.groups)) for kind, pattern in asked for m in pattern.finditer(text)]
+    number, lower = bool(_DIGIT.search(text)), text.lower()
+    asked = [(kind, pattern) for kind, needs, pattern in _LOOSE if (any(n in lower for n in needs) if needs else number)]
+    return list(dict.fromkeys((kind, *m.span(pattern.groups)) for kind, pattern in asked for m in pattern.finditer(text)))
 
 
 def _features(kind: str, value: str, before: str, after: str) -> list[float]:
@@ -112,6 +114,7 @@ def _features(kind: str, value: str, before: str, after: str) -> list[float]:
         any(c in before for c in clues),
         before[-1:].isalnum() or before[-1:] in tuple("#=/_-."),
         after[:1].isalnum() or after[:1] in tuple("%/_="),
+        kind == "phone" and before.rstrip(" ()./-")[-1:].isdigit(),
     ]
 
 
@@ -141,6 +144,18 @@ def _spoilt(kind: str, value: str, draw: random.Random) -> str:
     return draw.choice(["{}-{}-{}", "{}.{}.{}", "{} {} {}"]).format(draw.randrange(1900, 2100), draw.randrange(10, 99), draw.randrange(10, 99))
 
 
+def _local_numbers(value: str, before: str, draw: random.Random) -> list[tuple[str, str, int]]:
+    """(value, before, label) of a phone number without a plus: only a word such as 'call' tells it from any other number.
+
+    The last label is that of its second half alone.
+    """
+    digits, cut, clues = draw.choice(["0", ""]) + _digits(value)[-draw.randrange(7, 11) :], draw.choice([0, 3, 4]), _CLUES[KINDS.index("phone")]
+    first, rest = draw.choice(["", "", f"00{draw.randrange(1, 999)} "]) + digits[:cut] + (draw.choice(" -/") if cut else ""), digits[cut:]
+    plain = re.sub("|".join(clues), "", before, flags=re.I)
+    lead = f"{plain} {draw.choice(clues)}{draw.choice([' ', ': ', '. '])}"
+    return [(first + rest, lead[-AROUND:], 1), (first + rest, plain, 0), *([(rest, (lead + first)[-AROUND:], 0)] if first else [])]
+
+
 @dataclass
 class SpanJudge:
     trees: BoostedTrees
@@ -164,13 +179,15 @@ def fit(examples: list[tuple[str, str, str, str]]) -> SpanJudge | None:
     """Learn from (kind, value, before, after) of base spans; None if there are too few."""
     if len(examples) < 20:
         return None
-    draw, rows, labels, kinds = random.Random(1), [], [], []
-    for kind, value, before, after in examples:
-        for value, label in ((value, 1), (_rewritten(kind, value, draw), 1), (_spoilt(kind, value, draw), 0), (_spoilt(kind, value, draw), 0)):
-            rows.append(_features(kind, value, before, after))
+    draw, rows, labels, kinds, test = random.Random(1), [], [], [], []
+    for k, (kind, value, before, after) in enumerate(examples):
+        forms = [(value, before, 1), (_rewritten(kind, value, draw), before, 1), (_spoilt(kind, value, draw), before, 0), (_spoilt(kind, value, draw), before, 0)]
+        for form, lead, label in forms + (_local_numbers(value, before, draw) if kind == "phone" else []):
+            rows.append(_features(kind, form, lead, after))
             labels.append(label)
             kinds.append(kind)
-    x, y, kinds, test = np.array(rows, float), np.array(labels, float), np.array(kinds), np.arange(len(rows)) // 4 % 3 == 0
+            test.append(k % 3 == 0)
+    x, y, kinds, test = np.array(rows, float), np.array(labels, float), np.array(kinds), np.array(test)
     trees, thresholds = boost(x[~test], y[~test]), {}
     p = trees.probability(x)
     for kind in KINDS:

@@ -60,6 +60,22 @@ def test_added_spans_and_redaction(spark, texts):
         assert {tuple(s) for s in r.p.base} == set(pd.base_spans(r.text or "")) and {tuple(s) for s in r.p.base} <= {tuple(s) for s in r.p.spans}
 
 
+def test_spelled_out_addresses_and_local_numbers_are_judged(texts):
+    context = lambda t, a, b: (t[a:b], t[max(0, a - pd.AROUND) : a], t[b : b + pd.AROUND])
+    judge = pd.fit([(kind, *context(t, a, b)) for t in texts for kind, a, b in pd.base_spans(t)])
+    for before, value, after in [
+        ("write to ", "jane.doe at example.com", " today"),
+        ("Mail ", "JANE (AT) EXAMPLE.COM", " now"),
+        ("call ", "5551234567", " now"),
+        ("phone ", "0171 2345678", " now"),
+        ("tel: ", "0049 171 1234567", ""),
+    ]:
+        text = before + value + after
+        assert [text[a:b] for _, a, b in judge.added(text, [])] == [value]
+    for text in ("order 5551234567 of 12", "id 1700000000 x", "we met at noon.Then we left"):
+        assert judge.added(text, []) == []
+
+
 def test_no_examples_leaves_the_base_spans(spark):
     docs = spark.createDataFrame([(1, "a@b.co")], "doc_id long, text string")
     assert pd.train(docs) is None
