@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from shelterstar.llm.common import SPACE, SPACE_CHARS, stored, table
 
-#: A line in more distinct documents of its host is common; shorter lines never are.
+#: A line in more distinct documents of its host is common.  One of fewer words, which may stand
+#: in many texts by chance, must also be in more than this percentage of them.
 MAX_DOCUMENTS = 30
 MIN_LINE_WORDS = 5
+SHORT_LINE_PERCENT = 10
 #: What must be left of a document once its common lines are gone: words, and percent of its words.
 MIN_WORDS = 10
 MIN_LEFT_PERCENT = 20
@@ -80,11 +82,15 @@ def profiles(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def common_lines(profiled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Rows (host, h, documents) of the lines in more than max_documents distinct documents of a host."""
+    """Rows (host, h, n, documents) of the lines that are common among the distinct documents of a host."""
     lines = F.array_sort(F.array_distinct("lines"))
     distinct = profiled.select("host", lines.alias("lines")).groupBy("host", F.xxhash64("lines")).agg(F.first("lines").alias("lines"))
-    counted = distinct.select("host", F.inline("lines")).where(F.col("n") >= MIN_LINE_WORDS).groupBy("host", "h").agg(F.count("*").alias("documents"))
-    return stored(counted.where(F.col("documents") > max_documents), "quality_rules")
+    every = F.array(F.struct(F.lit(None).cast("long").alias("h"), F.lit(0).alias("n")))  # a line of every document, to count them
+    counted = distinct.select("host", F.inline(F.concat("lines", every))).groupBy("host", "h").agg(F.max("n").alias("n"), F.count("*").alias("documents"))
+    counted = stored(counted.where(F.col("documents") > max_documents), "quality_rules")
+    hosts = counted.where("h is null").select("host", F.col("documents").alias("of"))
+    frequent = (F.col("n") >= MIN_LINE_WORDS) | (100 * F.col("documents") > SHORT_LINE_PERCENT * F.col("of"))
+    return counted.where("h is not null").join(hosts, "host").where(frequent).drop("of")
 
 
 def judged(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
@@ -107,7 +113,8 @@ def judged(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUM
 def clean_documents(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """docs without the rejected documents and without the common lines of the others; same columns.
 
-    Documents that lose no line pass unchanged.  n_chars, if there is one, follows the text.
+    Documents that lose no line pass unchanged.  Lines without a letter or digit, such as the braces
+    of code, count as lost but stay in kept texts.  n_chars, if there is one, follows the text.
     """
     changed = judged(docs, host, max_documents).where("not kept or gone is not null")
     changed = changed.groupBy("doc_id", "host", "text_hash").agg(F.first("gone").alias("gone"), F.min("kept").alias("kept"))
@@ -115,7 +122,7 @@ def clean_documents(docs: DataFrame, host: str = "source", max_documents: int =
     text, change = F.coalesce(docs["text"], F.lit("")), F.col("change")
     same = change.doc_id.eqNullSafe(docs["doc_id"]) & (change.host == F.coalesce(docs[host].cast("string"), F.lit(""))) & (change.text_hash == F.xxhash64(text))
     joined = docs.join(changed, same, "left").where(F.coalesce(change.kept, F.lit(True)))
-    common = lambda line: (F.size(words_of(line)) >= MIN_LINE_WORDS) & F.array_contains(change.gone, F.xxhash64(_normalised(line)))
+    common = lambda line: F.rlike(line, F.lit(r"[\p{L}\p{N}]")) & F.array_contains(change.gone, F.xxhash64(_normalised(line)))
     cleaned = F.when(change.gone.isNull(), docs["text"]).otherwise(F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line: ~common(line)), "\n"))
     out = joined.select(*(cleaned.alias(c) if c == "text" else docs[c] for c in docs.columns))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

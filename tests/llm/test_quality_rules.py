@@ -60,6 +60,14 @@ def test_documents_that_share_many_lines_are_still_distinct(spark):
     assert kept == {k: text.split("\n", 20 if k < 100 else 1)[-1] for k, text, *_ in rows}
 
 
+def test_short_lines_of_most_documents_go(spark):
+    menu = ["Log in", "Share this page", "Terms of use", "About us", "}"]
+    rows = [(k, "\n".join([*menu, own_text(k), *(["Thank you"] if k % 12 == 0 else [])]), "a", 0, None) for k in range(400)]
+    rows += [(1000 + k, "\n".join([*menu, f"only {own_text(k, 1)}"]), "a", 0, None) for k in range(3)]
+    kept = {r.doc_id: r.text for r in qr.clean_documents(spark.createDataFrame(rows, SCHEMA), max_documents=30).collect()}
+    assert kept == {k: "\n".join(text.split("\n")[4:]) for k, text, *_ in rows if k < 1000}
+
+
 def test_no_rows_and_repeated_rows(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert qr.clean_documents(docs).count() == 0 and qr.clean_documents(docs).columns == docs.columns
