@@ -116,6 +116,15 @@ def _links_of_runs(fps: np.ndarray, runs: np.ndarray, max_bits: int) -> tuple[np
 def _links_in_buckets(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
     """Links of sorted (k, part, fp) rows; buckets over TILE members also leave their tiles."""
 
+    def tiles(keys: np.ndarray, fps: np.ndarray, first: int) -> Iterator[pa.RecordBatch]:
+        """The tiles of whole buckets; first is the number of tiles that the first one has left already."""
+        cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(fps)]):
+            left = 0 if start else first
+            if left or end - start > TILE:
+                for k, at in enumerate(range(start, end, TILE)):
+                    yield _tile(keys[at], left + k, fps[at : min(at + TILE, end)])
+
     def links(keys: np.ndarray, fps: np.ndarray) -> pa.RecordBatch:
         runs = np.cumsum(np.r_[False, (keys[1:] != keys[:-1]).any(axis=1)])
         order = np.arange(len(fps)) - np.flatnonzero(np.r_[True, runs[1:] != runs[:-1]])[runs]
@@ -128,20 +137,16 @@ def _links_in_buckets(batches: Iterator[pa.RecordBatch], max_bits: int) -> Itera
         keys, fps = np.concatenate([keys, np.stack([k, part], 1)]), np.concatenate([fps, fp])
         last = int(np.flatnonzero((keys != keys[-1]).any(axis=1))[-1]) + 1 if (keys[0] != keys[-1]).any() else 0
         if last:
-            if tile:  # the end of a bucket of which tiles have left already
-                end = int(np.flatnonzero((keys != keys[0]).any(axis=1))[0])
-                yield _tile(keys[0], tile, fps[:end])
-                tile = 0
+            yield from tiles(keys[:last], fps[:last], tile)
             yield links(keys[:last], fps[:last])
-            keys, fps = keys[last:], fps[last:]
+            keys, fps, tile = keys[last:], fps[last:], 0
         while len(fps) > TILE:
             yield links(keys[:TILE], fps[:TILE])
             yield _tile(keys[0], tile, fps[:TILE])
             keys, fps, tile = keys[TILE:], fps[TILE:], tile + 1
     if len(fps):
         yield links(keys, fps)
-        if tile:
-            yield _tile(keys[0], tile, fps)
+        yield from tiles(keys, fps, tile)
 
 
 def _tile(key: np.ndarray, tile: int, fps: np.ndarray) -> pa.RecordBatch:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 from shelterstar.llm import near_copies as nc
@@ -69,8 +70,6 @@ def test_buckets_larger_than_a_tile_lose_no_link(spark, monkeypatch):
     fps = sorted({b ^ sum(1 << int(x) for x in draw.integers(0, 10, 3)) for b in base for _ in range(80)})
     edges = nc._links_in_buckets  # the tiles are set when the tasks are planned, so run the steps here
     keys = np.zeros(len(fps), np.int64)
-    import pyarrow as pa
-
     found = pa.Table.from_batches(edges(iter([pa.record_batch({"k": keys, "part": keys, "fp": np.array(fps, np.int64)})]), 3)).to_pylist()
     tiles = [r["members"] for r in found if r["members"]]
     assert len(tiles) == -(-len(fps) // 8)
@@ -86,3 +85,16 @@ def test_buckets_larger_than_a_tile_lose_no_link(spark, monkeypatch):
                 got[r["a"]] = got[r["b"]] = low
                 changed = True
     assert got == brute_groups({f: f for f in fps})
+
+
+def test_large_buckets_leave_tiles_wherever_batches_end(monkeypatch):
+    monkeypatch.setattr(nc, "TILE", 8)
+    sizes = [3, 20, 8, 9, 1, 40, 17]
+    parts = np.repeat(np.arange(len(sizes)), sizes)
+    fps = np.arange(len(parts), dtype=np.int64)
+    for rows in (len(parts), 50, 13, 5, 1):
+        batches = (pa.record_batch({"k": parts[s : s + rows] * 0, "part": parts[s : s + rows], "fp": fps[s : s + rows]}) for s in range(0, len(parts), rows))
+        found = [r for r in pa.Table.from_batches(nc._links_in_buckets(batches, 3)).to_pylist() if r["members"]]
+        got = {(r["part"], r["tile"]): np.frombuffer(r["members"], np.int64).tolist() for r in found}
+        want = {(p, t): fps[parts == p][8 * t : 8 * t + 8].tolist() for p, n in enumerate(sizes) if n > 8 for t in range(-(-n // 8))}
+        assert got == want and len(found) == len(want)
