@@ -5,7 +5,7 @@ divided by the item's score for its own text, so a score is the share of the ite
 the passage covers and one threshold fits short and long items.  As in block-max WAND, upper
 bounds decide what gets scored: first the sum of the terms' largest impacts, then that of their
 largest impacts in each block of items.  Items over the threshold are verified: enough of the
-question and enough of the answer must stand in the text around the passage.
+question and enough of the answer must stand in the text around one of their passages.
 """
 
 from __future__ import annotations
@@ -82,8 +82,8 @@ def build_indexes(items: list[tuple[int, str, str]]) -> list[Index]:
     return out
 
 
-def _candidates(index: Index, words: list[bytes], min_score: float) -> dict[int, tuple[float, int]]:
-    """item_id -> (best score, start of that passage), for all passages scoring min_score or more."""
+def _candidates(index: Index, words: list[bytes], min_score: float) -> dict[int, tuple[float, dict[int, float]]]:
+    """item_id -> (best score, start -> score of every passage that scores min_score or more)."""
     ids = np.fromiter(map(index.terms.get, words, repeat(0)), np.int32, len(words))
     at = np.flatnonzero(ids)
     if not len(at):
@@ -94,7 +94,7 @@ def _candidates(index: Index, words: list[bytes], min_score: float) -> dict[int,
     bounds = np.zeros((int(steps[-1]) + 2, index.bounds.shape[1]), np.float32)
     bounds[steps[starts]] = np.add.reduceat(index.bounds[terms], starts, axis=0)
     bounds = bounds[:-1] + bounds[1:]  # of passages: a term in both their steps counts twice, which only raises them
-    found: dict[int, tuple[float, int]] = {}
+    found: dict[int, dict[int, float]] = {}
     for k in np.flatnonzero(bounds[:, 0] >= min_score):
         blocks = np.flatnonzero(bounds[k, 1:] >= min_score)
         if not len(blocks):
@@ -106,9 +106,9 @@ def _candidates(index: Index, words: list[bytes], min_score: float) -> dict[int,
                 rows, impacts = index.postings[part]
                 score = float(impacts[here[rows]].sum())
                 if score >= min_score:
-                    item = index.items[part]
-                    found[item] = max(found.get(item, (0.0, 0)), (score, -int(k) * STEP))
-    return {item: (score, -start) for item, (score, start) in found.items()}
+                    passages, start = found.setdefault(index.items[part], {}), int(k) * STEP
+                    passages[start] = max(passages.get(start, 0.0), score)
+    return {item: (max(passages.values()), passages) for item, passages in found.items()}
 
 
 def _overlap(wanted: list[bytes], there: list[bytes], size: int) -> float:
@@ -130,13 +130,15 @@ def leaks(text: Column, indexes: list[Index], min_score: float = MIN_SCORE) -> C
         for raw in text_bytes(texts):
             words, rows = plain_words(raw), []
             for index in indexes:
-                for item, (score, start) in _candidates(index, words, min_score).items():
+                for item, (_, passages) in _candidates(index, words, min_score).items():
                     question, answer = index.questions[item], index.answers[item]
                     around = len(question) + len(answer) + STEP
-                    near = words[max(0, start - around) : start + 2 * STEP + around]
-                    q, a = _overlap(question, near, 3), _overlap(answer, near, 2)
-                    if q >= MIN_QUESTION and a >= MIN_ANSWER:
-                        rows.append({"item_id": item, "score": min(score, 1.0), "question_overlap": q, "answer_overlap": a})
+                    for start, score in sorted(passages.items(), key=lambda p: (-p[1], p[0])):
+                        near = words[max(0, start - around) : start + 2 * STEP + around]
+                        q, a = _overlap(question, near, 3), _overlap(answer, near, 2)
+                        if q >= MIN_QUESTION and a >= MIN_ANSWER:
+                            rows.append({"item_id": item, "score": min(score, 1.0), "question_overlap": q, "answer_overlap": a})
+                            break
             out.append(sorted(rows, key=lambda r: r["item_id"]))
         kind = pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())])
         return pa.array(out, pa.list_(kind))

@@ -40,6 +40,15 @@ def test_question_without_its_answer_is_no_leak(spark):
     assert bl.with_leaks(docs, items).first().leaks == []
 
 
+def test_an_item_after_its_shuffled_words_is_found(spark):
+    item, question, answer = ITEMS[3]
+    words = f"{question} {answer}".split()
+    text = " ".join([*sorted(words), sentence(900), question, answer, sentence(50)])
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    items = spark.createDataFrame([ITEMS[3]], "item_id long, question string, answer string")
+    assert [m.item_id for m in bl.with_leaks(docs, items).first().leaks] == [item]
+
+
 def test_bounds_lose_no_passage():
     (index,) = bl.build_indexes(ITEMS)
     words = bl.plain_words(" ".join([sentence(700), ITEMS[5][1], sentence(50)]).encode())
