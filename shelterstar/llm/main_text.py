@@ -23,8 +23,10 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements whose content is no text of the page, and those without content.
-SKIPPED = frozenset("script style head title noscript template svg math iframe object canvas audio video select option button textarea".split())
+SKIPPED = frozenset("script style title noscript template svg math iframe object canvas audio video select datalist button textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold no tags: whatever stands before their own closing tag is theirs.
+_CLOSING = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I) for tag in ("script", "style", "title", "iframe", "textarea")}
 #: Elements that stay within a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rb rt rp s samp small span strike strong sub sup time tt u var br wbr img td th".split())
 #: Elements that end an open paragraph, and items that end an open one of their kind.
@@ -68,7 +70,7 @@ def _vote(tag: str, attributes: str, inside: float) -> float:
     own = ELEMENT_VOTES.get(tag, 0)
     if tag == "header" and inside > 0:
         own = 0  # the heading of an article, not of the page
-    if attributes and tag not in ("body", "html"):
+    if attributes and tag not in ("head", "body", "html"):
         words = {w for m in _NAMES.finditer(attributes) for w in re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", m[1] or m[2] or m[3] or "").lower())}
         votes = [NAME_VOTES[w] for w in words if w in NAME_VOTES]
         own += min(votes) if votes else 0
@@ -78,13 +80,17 @@ def _vote(tag: str, attributes: str, inside: float) -> float:
 def blocks(html: str) -> list[Block]:
     """The page's non-empty blocks of text in page order.  Unclosed and stray tags are allowed."""
     out, number = [Block(0, 0)], 0
-    stack, skipped = [_Element("", 0.0, 0, 0, 0.0)], ""
+    stack, skipped, at = [_Element("", 0.0, 0, 0, 0.0)], "", 0
 
     def new_block() -> None:
         out.append(Block(stack[-1].parent, stack[-1].home_vote))
 
-    for m in _TOKEN.finditer(html):
-        tag = (m[2] or "").lower()
+    while m := _TOKEN.match(html, at):
+        at, tag = m.end(), (m[2] or "").lower()
+        if tag in _CLOSING and not m[1] and not m[3].endswith("/>"):
+            end = _CLOSING[tag].search(html, at)
+            at = end.end() if end else len(html)
+            continue
         if skipped:
             if m[1] and tag == skipped:
                 skipped = ""
@@ -100,9 +106,9 @@ def blocks(html: str) -> list[Block]:
             if tag == "hr":
                 new_block()
         elif m[1]:
-            at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            if at:
-                del stack[at:]
+            opened = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
+            if opened:
+                del stack[opened:]
             if tag not in INLINE:
                 new_block()
             elif tag in ("td", "th"):

@@ -71,6 +71,19 @@ def test_main_text_of_a_page():
     assert mt.main_text(None) == mt.main_text("") == mt.main_text("<nav>x</nav>") == ""
 
 
+def test_scripts_and_open_heads_hide_no_text():
+    article = "<article><p>The text of the page</p></article>"
+    script = "<script>for(i=0;i<n;i++){}</script>"
+    for page in (
+        f"<body>{script}{article}",
+        f"<body>{article}<noscript><style>a<b{{}}</style></noscript>{script}",
+        f"<html><head><meta charset=utf-8><title>T</title>{script}<body>{article}",
+        f"<head><title>a <b</title><style>p{{}}</style>{article}",
+        f"<body><datalist><option value=a><option value=b></datalist>{article}",
+    ):
+        assert mt.main_text(page) == "The text of the page", page
+
+
 def test_pages_keep_their_rows(spark, tmp_path):
     pages = [(1, None, PAGE, "x"), (1, None, PAGE, "x"), (None, "u", None, "x"), (2, "u", "<article>" + "<p>word</p>" * 5000, None)]
     spark.createDataFrame(pages, "page_id long, url string, html string, text string").write.parquet(f"{tmp_path}/pages.parquet")
