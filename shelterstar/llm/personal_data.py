@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelterstar.llm.boosted_trees import BoostedTrees, boost
-from shelterstar.llm.common import table, unit_hash
+from shelterstar.llm.common import class_sample, stored, table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents to learn from, about, and the most spans used of them.
-TRAIN_DOCS, TRAIN_SPANS = 4000, 3000
+#: Spans of each kind to learn from, about.
+TRAIN_SPANS = 1000
 #: The share of a threshold's picks that must be right on spans not trained on.
 PRECISION = 0.99
 AROUND = 24
@@ -201,18 +201,21 @@ def _texts(column: pa.Array) -> Iterator[str]:
     return (t or "" for t in column.to_pylist())
 
 
-def train(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> SpanJudge | None:
-    """A judge from the base spans of about train_docs documents; only spans with their surroundings reach the driver."""
+def train(docs: DataFrame, spans: int = TRAIN_SPANS) -> SpanJudge | None:
+    """A judge from about so many base spans of each kind, drawn from those of all documents.
+
+    Only the drawn spans with their surroundings reach the driver.  Repeated ones count once.
+    """
 
     @F.arrow_udf("array<struct<kind:string,value:string,before:string,after:string>>")
     def examples(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([(c, pa.string()) for c in ("kind", "value", "before", "after")]))
         return pa.array([[{"kind": k, "value": t[a:b], "before": t[max(0, a - AROUND) : a], "after": t[b : b + AROUND]} for k, a, b in base_spans(t)] for t in _texts(texts)], kind)
 
-    share = train_docs / max(docs.count(), 1)
-    rows = docs.where(unit_hash(F.col("doc_id")) < share).select(F.inline(examples.asNondeterministic()("text")))
-    rows = rows.orderBy(F.xxhash64("value", "before"), "value", "before", "after", "kind").limit(TRAIN_SPANS)
-    return fit([tuple(r) for r in rows.collect()])
+    columns = ("kind", "value", "before", "after")
+    found = stored(docs.select(F.inline(examples.asNondeterministic()("text"))).distinct(), "personal_data")
+    drawn, _ = class_sample(found.select(F.struct(*columns).alias("doc_id"), *columns), "kind", spans)
+    return fit(sorted(tuple(r) for r in drawn.select(*columns).collect()))
 
 
 SPANS = "array<struct<kind:string,start:long,end:long>>"

@@ -76,6 +76,12 @@ def test_spelled_out_addresses_and_local_numbers_are_judged(texts):
         assert judge.added(text, []) == []
 
 
+def test_rare_kinds_are_learnt_from_the_whole_corpus(spark, texts):
+    rare = spark.range(40000).selectExpr("id + 1000 AS doc_id", "'no data in here' AS text")
+    docs = rare.union(spark.createDataFrame(list(enumerate(texts)), rare.schema))
+    assert set(pd.train(docs).thresholds) == set(pd.KINDS)
+
+
 def test_no_examples_leaves_the_base_spans(spark):
     docs = spark.createDataFrame([(1, "a@b.co")], "doc_id long, text string")
     assert pd.train(docs) is None
