@@ -1,4 +1,4 @@
-"""Shared helpers: reading tables, storing intermediate results, texts as bytes, bounded samples."""
+"""Shared helpers: reading tables, storing intermediate results, texts as bytes, vectors as integers, bounded samples."""
 
 from __future__ import annotations
 
@@ -49,6 +49,27 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iter
     return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
+def usable_vectors(vectors: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of vectors (vec_id, embedding) whose embedding can be used, and the length of all these.
+
+    Embeddings that are null, empty, or hold null or non-finite components are dropped, and so are
+    those of another length than the one with the smallest vec_id.
+    """
+    vector = F.col("embedding")
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    rows = vectors.where(F.coalesce(F.size(vector) > 0, F.lit(False)) & finite)
+    first = rows.orderBy(F.col("vec_id").asc_nulls_last(), vector).select(F.size(vector)).first()
+    return (rows.where(F.size(vector) == first[0]), first[0]) if first else (rows, 0)
+
+
+def integer_matrix(vectors: pa.Array, scale: int, largest: int = 1 << 28) -> np.ndarray:
+    """The vectors as rows of floor(scale * component), none beyond largest, so that products of rows fit 64 bits."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return np.clip(np.floor(scale * values), -largest, largest).astype(np.int64).reshape(len(vectors), -1)
+
+
 def fold(doc_id: Column, parts: int) -> Column:
     """The fold of a document: crc32 of its id as text, modulo parts (null ids count as empty text)."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts
