@@ -13,9 +13,10 @@ page, and the table of pages is small.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,7 +160,7 @@ _DIM_KEYS = {"dim_animal_versions": "animal_key", "dim_months": "date_key", "dim
 
 
 def _check_star(tables: dict[str, DataFrame]) -> list[str]:
-    """Problems found: repeated dimension keys, or fact keys null or missing from a dimension.
+    """Problems found: dimension keys repeated within a date, or fact keys null or missing from a dimension.
 
     One aggregate per dimension for its key and one pass over the fact joined to the three
     key sets, collected together as one Spark job.
@@ -169,9 +170,9 @@ def _check_star(tables: dict[str, DataFrame]) -> list[str]:
     parts = []
     for dim, key in _DIM_KEYS.items():
         d = tables[dim]
-        repeated = d.groupBy(key).count().agg(F.count_if(F.col("count") > 1).alias("n"))
+        repeated = d.groupBy("snapshot_date", key).count().agg(F.count_if(F.col("count") > 1).alias("n"))
         parts.append(repeated.select(F.lit(f"{dim}.{key} repeated").alias("problem"), "n"))
-        flagged = flagged.join(d.select(key, F.lit(True).alias(f"__in_{key}")), key, "left")
+        flagged = flagged.join(d.select("snapshot_date", key, F.lit(True).alias(f"__in_{key}")), ["snapshot_date", key], "left")
     missing = flagged.agg(*[F.count_if(F.col(f"__in_{k}").isNull()).alias(k) for k in _DIM_KEYS.values()])
     for k in _DIM_KEYS.values():
         parts.append(missing.select(F.lit(f"fct_keyed.{k} null or missing from its dimension").alias("problem"), F.col(k).alias("n")))
@@ -180,39 +181,40 @@ def _check_star(tables: dict[str, DataFrame]) -> list[str]:
 
 
 def refresh_snapshot_star(
-    spark: SparkSession, pages: DataFrame, run_date, base: str, target: ParquetTarget | JdbcTarget | None = None
+    spark: SparkSession, pages: DataFrame, run_dates: date | Sequence[date], base: str, target: ParquetTarget | JdbcTarget | None = None
 ) -> list[tuple]:
-    """Daily full refresh for one run date.
-
-    Lands that date's feed under ``base/snapshot`` (replacing the date), reads back only that
-    date, stages the four tables under ``base/staging``, checks them and replaces the
-    published tables in target, a folder or a database (``base/published`` unless given),
-    dimensions before the fact.  Returns (run_date, table, rows) per published table, or
-    nothing when the run of any feed failed: the tables published before then stay.
+    """Daily full refresh for one run date, or for several that are to be caught up with.
+
+    Lands the dates' feeds under ``base/snapshot`` (replacing these dates), reads back only them,
+    stages the four tables under ``base/staging``, checks them and replaces the published tables in
+    target, a folder or a database (``base/published`` unless given), dimensions before the fact.
+    Several dates are worked on together and leave what one run after the other would: the tables of
+    the latest.  Returns (run_date, table, rows) per table of every date.  A date on which the run of any
+    feed failed, or none took place, gives nothing and publishes nothing; one whose feeds are all
+    complete but without records publishes empty tables.
     """
     target = target or ParquetTarget(f"{base}/published")
-    day = pages.where(F.col("run_date") == F.lit(run_date).cast("date"))
-    if not land_feed(day, f"{base}/snapshot", f"{base}/failed_runs"):
+    wanted = [run_dates] if isinstance(run_dates, date) else list(run_dates)
+    landed = land_feed(pages.where(F.col("run_date").isin(wanted)), f"{base}/snapshot", f"{base}/failed_runs")
+    dates = sorted(d for d, complete in landed.items() if complete)
+    if not dates:
         return []
 
     def stage(df: DataFrame, name: str) -> DataFrame:
         table_replace(df, f"{base}/staging/{name}")
         return spark.read.schema(df.schema).parquet(f"{base}/staging/{name}")
 
-    clean = stage(clean_snapshot_from(read_snapshot(spark, f"{base}/snapshot", run_date)), "clean_rows")
-    if clean.isEmpty():
-        return []
+    clean = stage(clean_snapshot_from(read_snapshot(spark, f"{base}/snapshot").where(F.col("snapshot_date").isin(dates))), "clean_rows")
     tables = {name: stage(df, name) for name, df in snapshot_dimensions_from(clean).items()}
     tables["fct_keyed"] = stage(fct_keyed_from(clean, tables), "fct_keyed")
     problems = _check_star(tables)
     if problems:
-        raise ValueError(f"snapshot star for {run_date} failed its checks: {problems}")
-    out = []
+        raise ValueError(f"snapshot star for {dates} failed its checks: {problems}")
     for published, name in PUBLISHED.items():
-        observed = Observation(published)
-        target.replace(tables[name].observe(observed, F.count(F.lit(1)).alias("rows")), published)
-        out.append((run_date, published, observed.get["rows"]))
-    return out
+        target.replace(tables[name].where(F.col("snapshot_date") == F.lit(dates[-1])), published)
+    counts = [tables[name].groupBy("snapshot_date").count().select("snapshot_date", F.lit(published).alias("t"), "count") for published, name in PUBLISHED.items()]
+    rows = {(r[0], r[1]): r[2] for r in reduce(DataFrame.unionByName, counts).collect()}
+    return [(d, published, rows.get((d, published), 0)) for d in dates for published in PUBLISHED]
 
 
 def refresh_from_live_feed(
@@ -278,17 +280,25 @@ def fct_keyed(spark: SparkSession, root: str) -> DataFrame:
     return fct_keyed_from(clean, {name: staged(df, "fct_keyed") for name, df in snapshot_dimensions_from(clean).items()})
 
 
+def _run_dates(pages: DataFrame) -> list[date]:
+    return [r[0] for r in pages.select("run_date").distinct().collect()]
+
+
 def snapshot_star_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Run the daily refresh once per run date of the feed, in date order."""
-    target = target or new_run_dir(spark, "snapshot_refresh")
+    """The daily refresh for every run date of the feed: the tables of each date and their rows."""
     pages = read_feed_pages(spark, root)
-    run_dates = [r[0] for r in pages.select("run_date").distinct().orderBy("run_date").collect()]
-    rows: list[tuple] = []
-    for run_date in run_dates:
-        rows.extend(refresh_snapshot_star(spark, pages, run_date, target))
+    rows = refresh_snapshot_star(spark, pages, _run_dates(pages), target or new_run_dir(spark, "snapshot_refresh"))
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
+def live_feed_star_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The star that the daily job leaves once it has run for every run date of the feed, joined."""
+    base, pages = target or new_run_dir(spark, "live_feed"), read_feed_pages(spark, root)
+    if not refresh_snapshot_star(spark, pages, _run_dates(pages), base):
+        raise ValueError("no run date has complete feeds, so nothing was published")
+    return read_snapshot_star(spark, ParquetTarget(f"{base}/published"))
+
+
 def snapshot_daily_changes(spark: SparkSession, root: str) -> DataFrame:
     """What each day's snapshot of a feed adds to and removes from the one before."""
     pages = read_feed_pages(spark, root)

@@ -90,6 +90,16 @@ JOIN m ON c.snapshot_date = m.snapshot_date AND c.year_recorded IS NOT DISTINCT
   AND c.month_recorded IS NOT DISTINCT FROM m.month_recorded
 JOIN o ON c.snapshot_date = o.snapshot_date AND c.outcome_type IS NOT DISTINCT FROM o.outcome_type"""
 
+_KEYS = "SELECT c.snapshot_date, c.rec AS outcome_id, a.animal_key, m.date_key, o.outcome_type_key"
+LIVE_FEED_STAR_LOAD_SQL = (
+    FCT_KEYED_SQL.replace(
+        _KEYS,
+        _KEYS + ", c.animal_id, c.name, c.date_of_birth, c.reprod, c.gender, c.animal_type, c.breed, c.color, c.datetime,"
+        " c.year_recorded, c.month_recorded, c.outcome_type",
+    )
+    + " WHERE c.snapshot_date = (SELECT max(snapshot_date) FROM clean)"
+)
+
 SNAPSHOT_STAR_REFRESH_SQL = SERVED_CTE + """
 SELECT snapshot_date AS run_date, 'animaldimension' AS table_name, count(*) AS rows FROM (
   SELECT DISTINCT snapshot_date, animal_id, name, date_of_birth, reprod, gender, animal_type, breed, color, datetime

@@ -15,12 +15,14 @@ per page.  The responses that count are then picked out by ``fetch_id`` and deco
 read, so their bodies, which hold nearly all the data, are never shuffled.
 
 Snapshots are written partitioned by ``snapshot_date`` and ``feed`` with dynamic partition
-overwrite, so a rerun replaces that feed's date only.  A run that failed leaves a row without a
-position in its place, which retires the rows of an earlier run; readers skip such rows.
+overwrite, so a rerun replaces that feed's date only.  A run that failed or served no records leaves
+a row without a position in its place, which retires the rows of an earlier run; readers skip such rows.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -116,8 +118,8 @@ def attempt_status(judged: DataFrame) -> DataFrame:
 
 
 def latest_runs(judged: DataFrame) -> DataFrame:
-    """The highest attempt of each (feed, run_date) and whether it is complete."""
-    latest = F.max_by(F.struct("attempt", "complete"), "attempt").alias("__run")
+    """The highest attempt of each (feed, run_date), whether it is complete and how many records it served."""
+    latest = F.max_by(F.struct("attempt", "complete", "records"), "attempt").alias("__run")
     return attempt_status(judged).groupBy("feed", "run_date").agg(latest).select("feed", "run_date", "__run.*")
 
 
@@ -169,17 +171,20 @@ def read_snapshot(spark: SparkSession, path: str, snapshot_date=None) -> DataFra
     return df
 
 
-def land_feed(pages: DataFrame, path: str, failed_path: str | None = None) -> bool:
+def land_feed(pages: DataFrame, path: str, failed_path: str | None = None) -> dict[date, bool]:
     """Land complete runs under path and, if failed_path is given, record failed run attempts.
 
-    Returns whether every run was complete.
+    Returns every run date of pages and whether the runs of all its feeds were complete.  A run
+    without records replaces the feed's earlier rows of that date too.
     """
-    rows, failed = snapshot_rows(pages)
-    retired = failed.select(F.col("run_date").alias("snapshot_date"), "feed")
+    judged = staged(judged_pages(page_requests(pages)), "feed_pages_judged")
+    runs = latest_runs(judged)
+    rows = served_records(pages, judged, runs.where("complete"))
+    retired = runs.where("NOT complete OR records = 0").select(F.col("run_date").alias("snapshot_date"), "feed")
     write_snapshot(rows.unionByName(retired, allowMissingColumns=True), path)
     if failed_path is not None:
-        failed.write.mode("append").parquet(failed_path)
-    return failed.isEmpty()
+        runs.where("NOT complete").select(*ATTEMPT).write.mode("append").parquet(failed_path)
+    return dict(map(tuple, runs.groupBy("run_date").agg(F.every("complete")).collect()))
 
 
 def run_audit(pages: DataFrame) -> DataFrame:

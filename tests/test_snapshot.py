@@ -22,6 +22,8 @@ CASES = [
     (P.dim_months, S.DIM_MONTHS_SQL),
     (P.dim_observed_outcomes, S.DIM_OBSERVED_OUTCOMES_SQL),
     (P.fct_keyed, S.FCT_KEYED_SQL),
+    (P.snapshot_star_refresh, S.SNAPSHOT_STAR_REFRESH_SQL),
+    (P.live_feed_star_load, S.LIVE_FEED_STAR_LOAD_SQL),
 ]
 
 
@@ -121,6 +123,8 @@ def test_refresh_checks_find_injected_violations(spark):
         "dim_observed_outcomes": spark.createDataFrame([(1,)], "outcome_type_key bigint"),
     }
     fact = spark.createDataFrame([(1, 1, 1, 1), (2, 1, 2, None)], "outcome_id bigint, animal_key bigint, date_key bigint, outcome_type_key bigint")
+    day = F.lit(dt.date(2024, 1, 4))
+    dims, fact = {name: d.withColumn("snapshot_date", day) for name, d in dims.items()}, fact.withColumn("snapshot_date", day)
     problems = P._check_star({**dims, "fct_keyed": fact})
     assert "dim_animal_versions.animal_key repeated" in problems
     assert any(p.startswith("fct_keyed.date_key") for p in problems)
@@ -145,6 +149,29 @@ def test_failed_rerun_publishes_nothing(spark):
     assert P.refresh_snapshot_star(spark, rerun, day, base) == []
 
 
+def test_a_complete_day_without_records_publishes_empty_tables(spark):
+    base, day, next_day = tempfile.mkdtemp(prefix="refresh-"), dt.date(2024, 1, 4), dt.date(2024, 1, 5)
+    P.refresh_snapshot_star(spark, _pages(spark, [_page(0, 0, [{"animal_id": "A1"}])]), day, base)
+    empty = P.refresh_snapshot_star(spark, _pages(spark, [_page(1, 0, [], day=next_day)]), next_day, base)
+    assert empty == [(next_day, name, 0) for name in P.PUBLISHED]
+    assert [spark.read.parquet(f"{base}/published/{name}").count() for name in P.PUBLISHED] == [0] * 4
+    # a rerun that finds no records any more replaces the rows of the same date
+    P.refresh_snapshot_star(spark, _pages(spark, [_page(2, 0, [], attempt=2)]), day, base)
+    assert feed.read_snapshot(spark, f"{base}/snapshot").count() == 0
+
+
+def test_dates_caught_up_with_together_leave_what_single_runs_leave(spark):
+    days, rec = [dt.date(2024, 1, d) for d in (4, 5, 6)], [{"animal_id": "A1"}]
+    pages = _pages(spark, [_page(0, 0, rec, day=days[0]), _page(1, 0, [{"animal_id": "B1"}], day=days[1]), _page(2, 0, rec * 2, day=days[2])])
+    one, all_at_once = tempfile.mkdtemp(prefix="refresh-"), tempfile.mkdtemp(prefix="refresh-")
+    single = [row for d in days for row in P.refresh_snapshot_star(spark, pages, d, one)]
+    assert P.refresh_snapshot_star(spark, pages, days, all_at_once) == single
+    assert {d for d, _, _ in single} == set(days[:2])  # the run of the last day broke off
+    for name in P.PUBLISHED:
+        stars = [canon(spark.read.parquet(f"{base}/published/{name}").collect()) for base in (one, all_at_once)]
+        assert stars[0] == stars[1] and {r[0] for r in stars[0]} == {days[1]}
+
+
 def test_local_date_in_a_session_zone_with_daylight_saving(spark):
     from shelterstar.functions import local_date
 
