@@ -44,10 +44,15 @@ def _timeline(arrivals: DataFrame, facts: DataFrame) -> DataFrame:
     return ins.unionByName(outs, allowMissingColumns=True)
 
 
+def followed_events_from(arrivals: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every arrival and outcome with the event that comes next for its animal (following, or null)."""
+    event = F.struct("ts", "is_outcome", "outcome_type_id")
+    return next_value(_timeline(arrivals, facts), "animal_id", "ts", "is_outcome", event, "following")
+
+
 def stays_from(arrivals: DataFrame, facts: DataFrame) -> DataFrame:
     """Each arrival with the outcome that follows it, unless another arrival comes before."""
-    event = F.struct("ts", "is_outcome", "outcome_type_id")
-    stays = next_value(_timeline(arrivals, facts), "animal_id", "ts", "is_outcome", event, "following").where("is_outcome = 0")
+    stays = followed_events_from(arrivals, facts).where("is_outcome = 0")
     ended = F.col("following.is_outcome") == 1
     outcome_ts = F.when(ended, F.col("following.ts"))
     return stays.select(
