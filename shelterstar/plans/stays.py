@@ -24,14 +24,26 @@ INTAKES_SCHEMA = T.StructType(
 _TS = sqltext.outcome_time("intake_datetime")
 
 
-def arrivals_from(intakes: DataFrame) -> DataFrame:
-    """One row per (animal_id, intake_ts) with a real time, described by its first record."""
-    about = ("site", "intake_type", "animal_type")
+_ABOUT = ("site", "intake_type", "animal_type")
+
+
+def timed_intakes_from(intakes: DataFrame) -> DataFrame:
+    """Intakes with a real time (intake_ts), missing-value tokens as null."""
     timed = intakes.withColumn("intake_ts", F.expr(_TS)).where("intake_ts IS NOT NULL")
-    first = F.min_by(F.struct(*[missing_to_null(F.col(c)).alias(c) for c in about]), "intake_id").alias("__a")
+    return timed.select("intake_id", "animal_id", "intake_ts", *[missing_to_null(F.col(c)).alias(c) for c in _ABOUT])
+
+
+def first_intakes_from(timed: DataFrame) -> DataFrame:
+    """One row per (animal_id, intake_ts), described by its first record."""
+    first = F.min_by(F.struct(*_ABOUT), "intake_id").alias("__a")
     return timed.groupBy("animal_id", "intake_ts").agg(first).select("animal_id", "intake_ts", "__a.*")
 
 
+def arrivals_from(intakes: DataFrame) -> DataFrame:
+    """One row per (animal_id, intake_ts) with a real time, described by its first record."""
+    return first_intakes_from(timed_intakes_from(intakes))
+
+
 def intake_quarantine_from(intakes: DataFrame) -> DataFrame:
     """Intakes whose time text is not a real time."""
     return intakes.where(F.expr(f"({_TS}) IS NULL")).select("intake_id", F.lit("bad_datetime").alias("reason"))

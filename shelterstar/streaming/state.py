@@ -16,7 +16,8 @@ BATCH = "batch_id"
 
 
 def with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    """The schema with the batch id as last column, if it has none yet."""
+    return schema if BATCH in schema.names else T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
