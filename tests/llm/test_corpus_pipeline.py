@@ -40,6 +40,21 @@ def test_every_stage_takes_effect(spark, folder):
     assert corpus_pipeline.run(spark, folder).count() == len(clean) + 2
 
 
+def test_one_version_of_an_article_stays_and_boilerplate_goes(spark, tmp_path):
+    draw = random.Random(5)
+    line = lambda n: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(n))
+    article, notice = [line(40) for _ in range(15)], line(12)
+    versions = [(k, "\n".join([*article[:7], f"Version {k} {line(1)}", *article[7:]]), None, "a", 0, None) for k in range(40)]
+    others = [(100 + k, f"{line(60)}\n{notice}", None, "a", 0, None) for k in range(40)]
+    docs = spark.createDataFrame(versions + others, SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = corpus_pipeline.stored(stage(spark, docs, str(tmp_path)), "test")
+    left = {r.doc_id: r.text for r in docs.collect()}
+    assert set(left) - {k for k, *_ in versions} == {r[0] for r in others}
+    assert len(set(left) & {k for k, *_ in versions}) == 1
+    assert not any(notice in text for text in left.values())
+
+
 def test_no_documents(spark, folder):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
