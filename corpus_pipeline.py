@@ -14,7 +14,8 @@ from shelterstar.llm.common import stored, table
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality_rules.clean_documents(docs)
+    # near-copies count as one document, or an article with many versions would lose all of them
+    return quality_rules.clean_documents(docs, groups=near_copies.near_copy_groups(docs).select("doc_id", "text_hash", "group"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
