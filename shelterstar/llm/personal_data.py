@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -156,6 +157,12 @@ def _local_numbers(value: str, before: str, draw: random.Random) -> list[tuple[s
     return [(first + rest, lead[-AROUND:], 1), (first + rest, plain, 0), *([(rest, (lead + first)[-AROUND:], 0)] if first else [])]
 
 
+def _is_free(taken: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether a span overlaps none of these, which are in order and don't overlap each other."""
+    before = bisect_left(taken, (end, end)) - 1
+    return before < 0 or taken[before][1] <= start
+
+
 @dataclass
 class SpanJudge:
     trees: BoostedTrees
@@ -163,15 +170,20 @@ class SpanJudge:
 
     def added(self, text: str, base: list[Span]) -> list[Span]:
         """Proposed spans over their threshold that overlap no base span nor a likelier one."""
-        taken = [(a, b) for _, a, b in base]
-        free = [s for s in proposals(text) if all(s[2] <= a or s[1] >= b for a, b in taken)]
+        taken: list[tuple[int, int]] = []
+        for _, a, b in sorted(base, key=lambda s: s[1:]):
+            if taken and a < taken[-1][1]:
+                a, b = taken[-1][0], max(b, taken.pop()[1])
+            taken.append((a, b))
+        free = [s for s in proposals(text) if _is_free(taken, *s[1:])]
         if not free:
             return []
         rows = [_features(kind, text[a:b], text[max(0, a - AROUND) : a], text[b : b + AROUND]) for kind, a, b in free]
-        out = []
+        out, chosen = [], []
         for p, (kind, a, b) in sorted(zip(self.trees.probability(np.array(rows, float)), free), key=lambda x: (-x[0], x[1])):
-            if p >= self.thresholds.get(kind, 2) and all(b <= x or a >= y for _, x, y in out):
+            if p >= self.thresholds.get(kind, 2) and _is_free(chosen, a, b):
                 out.append((kind, a, b))
+                insort(chosen, (a, b))
         return out
 
 

@@ -87,3 +87,21 @@ def test_no_examples_leaves_the_base_spans(spark):
     assert pd.train(docs) is None
     assert pd.redact_documents(docs).first().text == "[EMAIL]"
     assert pd.redact_documents(docs.where("doc_id > 1")).count() == 0
+
+
+def test_overlaps_are_found_among_ordered_spans():
+    draw = random.Random(3)
+    for _ in range(500):
+        cuts = sorted(draw.sample(range(40), 2 * draw.randrange(6)))
+        taken = list(zip(cuts[::2], cuts[1::2]))
+        start = draw.randrange(40)
+        end = start + draw.randrange(1, 9)
+        assert pd._is_free(taken, start, end) == all(end <= a or start >= b for a, b in taken)
+
+
+def test_long_logs_keep_the_best_spans_apart(texts):
+    found = [(k, t[a:b], t[:a], t[b:]) for t in texts for k, a, b in pd.base_spans(t)]
+    log = "\n".join(f"{k}: card 4111.1111.1111.1111 host 10.0.{k % 256}.7 call 0171 {k:07}" for k in range(3000))
+    base = pd.base_spans(log)
+    spans = sorted((a, b) for _, a, b in base + pd.fit(found).added(log, base))
+    assert len(spans) >= 6000 and all(b <= c for (_, b), (c, _) in zip(spans, spans[1:]))

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import itertools
 import random
+import time
 
 from shelterstar.llm import main_text as mt
 from shelterstar.llm import web_archive as wa
@@ -71,6 +72,44 @@ def test_main_text_of_a_page():
     assert mt.main_text(None) == mt.main_text("") == mt.main_text("<nav>x</nav>") == ""
 
 
+ARTICLE = "<article><h1>The title</h1>" + "".join(f"<p>Sentence {k} of the article says a little more.</p>" for k in range(9)) + "</article>"
+
+
+def test_wrappers_and_headings_keep_the_article():
+    want = mt.main_text(ARTICLE)
+    assert want.startswith("The title\n\nSentence 0") and want.count("\n\n") == 9
+    heading = ARTICLE.replace("<h1>The title</h1>", '<header class="entry-header"><h1>The title</h1></header>')
+    menu, reader = "<nav><a href=/>Home</a></nav>", '<div class="comments"><p>A reader has much to say here.</p></div>'
+    for page in (f"<form id=page>{ARTICLE}</form>", f'<div class="page has-sidebar">{ARTICLE}</div>', f'<div class="post with-comments">{ARTICLE}</div>', heading):
+        assert mt.main_text(f"<body>{menu}{page}{reader * 20}") == want
+
+
+def test_the_cut_overrules_a_block_that_looks_out_of_place():
+    lines = [f"Sentence number {k} goes on for long enough to be read as a part of the text." for k in range(5)]
+    page = f"<div><p>{lines[0]}<p>{lines[1]}<p><a href=x>See the earlier report</a><p>{lines[2]}</div><div><a href=a>One</a></div><div><a href=b>Two</a></div><div><a href=c>Three</a></div>"
+    found = mt.page_blocks(page)
+    scores = {b.text: s for b, s in zip(found, mt.content_scores(found))}
+    assert scores["See the earlier report"] < 0
+    assert mt.main_text(page) == "\n\n".join([*lines[:2], "See the earlier report", lines[2]])
+
+
+def test_deep_nesting_and_stray_tags_take_linear_time():
+    start = time.perf_counter()
+    for page in ("<div>x" * 16_000 + "</span>" * 8000, "<b><div>x" * 8000 + "</i>" * 8000 + "<li>y" * 8000):
+        mt.page_blocks(page)
+    assert time.perf_counter() - start < 4
+
+
+def test_the_model_is_fitted_to_marked_pages(spark):
+    page = "<nav><a href=a>Home</a></nav><nav><a href=b>News</a></nav>" + ARTICLE
+    pages = spark.createDataFrame([(k, f"{page}<p>{k}") for k in range(30)], "page_id long, html string")
+    weights = mt.fit(pages)
+    found = mt.page_blocks(page.replace("nav", "div").replace("article", "div"))
+    scores = mt.content_scores(found, weights)
+    assert weights != mt.WEIGHTS and max(scores[:2]) < 0 < min(scores[3:])
+    assert mt.fit(pages.where("page_id < 0")) == mt.fit(pages.selectExpr("page_id", "null as html")) == mt.WEIGHTS
+
+
 def test_scripts_and_open_heads_hide_no_text():
     article = "<article><p>The text of the page</p></article>"
     script = "<script>for(i=0;i<n;i++){}</script>"
@@ -89,3 +128,5 @@ def test_pages_keep_their_rows(spark, tmp_path):
     spark.createDataFrame(pages, "page_id long, url string, html string, text string").write.parquet(f"{tmp_path}/pages.parquet")
     got = mt.page_texts(spark, str(tmp_path)).collect()
     assert sorted(r.n_chars for r in got) == [0, len(mt.main_text(PAGE)), len(mt.main_text(PAGE)), 5000 * 6 - 2]
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert mt.page_texts(spark, f"{tmp_path}/none").collect() == []
