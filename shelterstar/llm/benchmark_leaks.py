@@ -46,18 +46,22 @@ class Index:
     terms: dict[bytes, int]  # term number; 0 stands for words of no item
     bounds: np.ndarray  # a row per term: its largest impact, then that in each block of parts
     postings: list[tuple[np.ndarray, np.ndarray]]
-    items: list[int]
+    items: list[int]  # the item of each part, by its place among all items
+    ids: dict[int, int | None]
     questions: dict[int, list[bytes]]
     answers: dict[int, list[bytes]]
 
 
 def build_indexes(items: list[tuple[int, str, str]]) -> list[Index]:
-    """Indexes of (item_id, question, answer).  Items over STEP words are indexed in parts of equal length."""
+    """Indexes of (item_id, question, answer).  Items over STEP words are indexed in parts of equal length.
+
+    Items are told apart by their place, so ids may repeat or be null.
+    """
     parts, questions, answers = [], {}, {}
-    for item, question, answer in items:
+    for item, (_, question, answer) in enumerate(items):
         q, a = plain_words((question or "").encode()), plain_words((answer or "").encode())
         words = q + a
-        if item is None or not words:
+        if not words:
             continue
         questions[item], answers[item] = q, a
         cuts = np.linspace(0, len(words), -(-len(words) // STEP) + 1).astype(int)
@@ -76,14 +80,15 @@ def build_indexes(items: list[tuple[int, str, str]]) -> list[Index]:
             impacts /= impacts.sum()
             blocks[rows, k // BLOCK_PARTS] = np.maximum(blocks[rows, k // BLOCK_PARTS], impacts)
             postings.append((rows, impacts))
-        ids = [item for item, _ in own]
+        places = [item for item, _ in own]
         bounds = np.column_stack([blocks.max(axis=1), blocks])
-        out.append(Index(terms, bounds, postings, ids, {i: questions[i] for i in ids}, {i: answers[i] for i in ids}))
+        named = ({i: values[i] for i in places} for values in (dict(enumerate(i for i, *_ in items)), questions, answers))
+        out.append(Index(terms, bounds, postings, places, *named))
     return out
 
 
 def _candidates(index: Index, words: list[bytes], min_score: float) -> dict[int, tuple[float, dict[int, float]]]:
-    """item_id -> (best score, start -> score of every passage that scores min_score or more)."""
+    """Item -> (best score, start -> score of every passage that scores min_score or more)."""
     ids = np.fromiter(map(index.terms.get, words, repeat(0)), np.int32, len(words))
     at = np.flatnonzero(ids)
     if not len(at):
@@ -128,7 +133,7 @@ def leaks(text: Column, indexes: list[Index], min_score: float = MIN_SCORE) -> C
     def of_text(texts: pa.Array) -> pa.Array:
         out = []
         for raw in text_bytes(texts):
-            words, rows = plain_words(raw), []
+            words, rows = plain_words(raw), {}
             for index in indexes:
                 for item, (_, passages) in _candidates(index, words, min_score).items():
                     question, answer = index.questions[item], index.answers[item]
@@ -137,9 +142,10 @@ def leaks(text: Column, indexes: list[Index], min_score: float = MIN_SCORE) -> C
                         near = words[max(0, start - around) : start + 2 * STEP + around]
                         q, a = _overlap(question, near, 3), _overlap(answer, near, 2)
                         if q >= MIN_QUESTION and a >= MIN_ANSWER:
-                            rows.append({"item_id": item, "score": min(score, 1.0), "question_overlap": q, "answer_overlap": a})
+                            found = {"item_id": index.ids[item], "score": min(score, 1.0), "question_overlap": q, "answer_overlap": a}
+                            rows[found["item_id"]] = max(found, rows.get(found["item_id"], found), key=lambda r: r["score"])
                             break
-            out.append(sorted(rows, key=lambda r: r["item_id"]))
+            out.append([rows[item] for item in sorted(rows, key=lambda i: (i is None, i))])
         kind = pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("question_overlap", pa.float64()), ("answer_overlap", pa.float64())])
         return pa.array(out, pa.list_(kind))
 
@@ -159,8 +165,8 @@ def with_leaks(docs: DataFrame, items: DataFrame, name: str = "leaks", min_score
     """docs with one more column: the benchmark items (item_id, question, answer) found in its text.
 
     The items are the query side and pass through the driver; the documents are read once and not
-    shuffled.  Items without an id or words are left out, repeated ones count once, and with no
-    items every list is empty.  Null and empty texts have no leaks.  A column of docs with the
+    shuffled.  Items without words are left out, and with no items every list is empty.  Of several
+    items with one id, or with none, each is searched for and the best found is listed.  Null and empty texts have no leaks.  A column of docs with the
     same name is replaced; others pass unchanged.
     """
     rows = items.select("item_id", "question", "answer").distinct().orderBy("item_id", "question", "answer")

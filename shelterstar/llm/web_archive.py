@@ -35,6 +35,12 @@ def url_key(url: Column) -> Column:
     return F.when(plain == "", "").otherwise(F.concat(F.array_join(F.reverse(F.split(part(1), r"\.")), ","), F.lit(")"), part(2)))
 
 
+def _utc_text(at: Column) -> Column:
+    """An instant as WARC dates have it, whatever the session's time zone."""
+    clock = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")) + F.make_dt_interval(secs=F.unix_seconds(at).cast("decimal(18,6)"))
+    return F.concat(F.translate(clock.cast("string"), " ", "T"), F.lit("Z"))
+
+
 def write_archives(pages: DataFrame, path: str, captured_at: Column | None = None) -> str:
     """Write a WARC record for each page (page_id, url, html) under path; returns the archives' run id.
 
@@ -59,7 +65,7 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
     fields = [
         ("WARC-Type", F.when(again, "revisit").otherwise("response")),
         ("WARC-Record-ID", name(F.col("page_id"))),
-        ("WARC-Date", F.date_format("at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Date", _utc_text(F.col("at"))),
         ("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         ("WARC-Profile", F.when(again, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),

@@ -49,6 +49,14 @@ def test_an_item_after_its_shuffled_words_is_found(spark):
     assert [m.item_id for m in bl.with_leaks(docs, items).first().leaks] == [item]
 
 
+def test_items_with_repeated_and_missing_ids_are_found(spark):
+    texts = [f"{q} {a}" for _, q, a in ITEMS[:3]]
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate([*texts, " ".join(texts)])], "doc_id long, text string")
+    items = spark.createDataFrame([(7, *ITEMS[0][1:]), (7, *ITEMS[1][1:]), (None, *ITEMS[2][1:])], "item_id long, question string, answer string")
+    got = {r.doc_id: [m.item_id for m in r.leaks] for r in bl.with_leaks(docs, items).collect()}
+    assert got == {0: [7], 1: [7], 2: [None], 3: [7, None]}
+
+
 def test_bounds_lose_no_passage():
     (index,) = bl.build_indexes(ITEMS)
     words = bl.plain_words(" ".join([sentence(700), ITEMS[5][1], sentence(50)]).encode())

@@ -8,6 +8,8 @@ import itertools
 import random
 import time
 
+from pyspark.sql import functions as F
+
 from shelterstar.llm import main_text as mt
 from shelterstar.llm import web_archive as wa
 
@@ -40,6 +42,20 @@ def test_pages_without_an_id_and_no_pages(spark, tmp_path):
     assert wa.capture_histories(wa.read_archives(spark, f"{tmp_path}/b", run).drop("payload")).count() == 0
 
 
+def test_capture_times_keep_in_any_session_zone(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        seconds = [1_730_613_600, 1_730_615_400, 1_730_617_200, 1_710_054_000]  # around both changes of the clocks
+        pages = spark.createDataFrame([(s, "u", str(s)) for s in seconds], "page_id long, url string, html string")
+        run = wa.write_archives(pages, f"{tmp_path}/warc", F.timestamp_seconds("page_id"))
+        got = wa.read_archives(spark, f"{tmp_path}/warc", run).select("page_id", F.unix_seconds("captured_at")).collect()
+        head = spark.read.text(f"{tmp_path}/warc").where("value = 'WARC-Date: 2024-11-03T06:00:00Z'").count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(map(tuple, got)) == sorted((s, s) for s in seconds) and head == 1
+
+
 def test_loser_tree_merges_like_sorting():
     draw = random.Random(1)
     for k in range(14):
