@@ -2,8 +2,8 @@
 
 Lines are normalised and hashed, and for each host the distinct documents with a line are counted.
 Lines over the limit are removed; a document with little left is rejected.  Copies of one document
-should not make its own lines common, so documents with the same set of lines count as one, and so do
-groups of versions that the caller names.
+should not make its own lines common, so documents with the same set of lines count as one; of many
+versions of an article, one stays.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ SHORT_LINE_PERCENT = 10
 #: What must be left of a document once its common lines are gone: words, and percent of its words.
 MIN_WORDS = 10
 MIN_LEFT_PERCENT = 20
+#: Common lines are prose, and not menus or notices, from so many words on, and so many a line.
+MIN_PROSE_WORDS, PROSE_LINE_WORDS = 50, 8
 MAX_REPEAT_PERCENT = 20
 WINDOW = 5
 
@@ -82,63 +84,58 @@ def profiles(docs: DataFrame, host: str = "source") -> DataFrame:
     )
 
 
-def _with_groups(profiled: DataFrame, groups: DataFrame) -> DataFrame:
-    """profiled with the group of every document that has one with other texts in it; null for the others."""
-    several = groups.groupBy("group").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).where("a <> b").select("group")
-    members = groups.join(several, "group").select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text"), "group").distinct()
-    return profiled.join(members, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_text")), "left")
-
-
-def common_lines(profiled: DataFrame, max_documents: int = MAX_DOCUMENTS, groups: DataFrame | None = None) -> DataFrame:
-    """Rows (host, h, n, documents) of the lines that are common among the distinct documents of a host.
-
-    Documents of one of the groups (doc_id, text_hash, group), if given, count as one.
-    """
-    group = "group" if groups is not None else F.lit(None).cast("long").alias("group")
-    lines = F.array_sort(F.array_distinct("lines")).alias("lines")
-    distinct = (profiled if groups is None else _with_groups(profiled, groups)).select("host", group, lines)
-    distinct = distinct.groupBy("host", F.xxhash64("lines")).agg(F.first("lines").alias("lines"), F.min("group").alias("group"))
+def common_lines(profiled: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """Rows (host, h, n, documents) of the lines that are common among the distinct documents of a host."""
+    lines = F.array_sort(F.array_distinct("lines"))
+    distinct = profiled.select("host", lines.alias("lines")).groupBy("host", F.xxhash64("lines")).agg(F.first("lines").alias("lines"))
     every = F.array(F.struct(F.lit(None).cast("long").alias("h"), F.lit(0).alias("n")))  # a line of every document, to count them
-    rows = distinct.select("host", "group", F.inline(F.concat("lines", every)))
-    if groups is not None:
-        once = rows.where("group is not null").groupBy("host", "group", "h").agg(F.max("n").alias("n"))
-        rows = rows.where("group is null").unionByName(once)
-    counted = rows.groupBy("host", "h").agg(F.max("n").alias("n"), F.count("*").alias("documents"))
+    counted = distinct.select("host", F.inline(F.concat("lines", every))).groupBy("host", "h").agg(F.max("n").alias("n"), F.count("*").alias("documents"))
     counted = stored(counted.where(F.col("documents") > max_documents), "quality_rules")
     hosts = counted.where("h is null").select("host", F.col("documents").alias("of"))
     frequent = (F.col("n") >= MIN_LINE_WORDS) | (100 * F.col("documents") > SHORT_LINE_PERCENT * F.col("of"))
     return counted.where("h is not null").join(hosts, "host").where(frequent).drop("of")
 
 
-def judged(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS, groups: DataFrame | None = None) -> DataFrame:
-    """The profile of every document with the common lines it loses (gone) and whether it is kept.
+def _one_of_each(depleted: DataFrame) -> DataFrame:
+    """Of the depleted documents that lost the same lines of prose, the first by id (host, doc_id, text_hash)."""
+    prose = (F.col("lost_words") >= MIN_PROSE_WORDS) & (F.col("lost_words") >= PROSE_LINE_WORDS * F.size("gone"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    firsts = depleted.where(prose).groupBy("host", F.xxhash64("gone")).agg(first)
+    return firsts.select(F.struct("host", "first.doc_id", "first.text_hash").alias("spared")).distinct()
+
 
-    groups (doc_id, text_hash, group) names documents that are versions of one another, such as
-    near-copies.  They count as one document, so that the versions don't make each other's lines common.
+def judged(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """The profile of every document with the common lines it loses (gone) and whether it is kept.
 
     A document is rejected if it repeats itself or is short (base_failed), or if the loss of common
-    lines leaves fewer than MIN_WORDS words or MIN_LEFT_PERCENT percent of them.  Null texts have no
-    words and fail.  A null host counts as an empty one.  Repeated rows are judged one by one and
-    alike.  Columns other than doc_id, text and host are not read; no rows give no rows.
+    lines leaves fewer than MIN_WORDS words or MIN_LEFT_PERCENT percent of them.  Many versions of one
+    article make its own lines common: of documents that would be rejected for the same lines of prose,
+    one is kept and loses nothing.  Null texts have no words and fail.  A null host counts as an empty
+    one.  Repeated rows are judged one by one and alike.  Columns other than doc_id, text and host are
+    not read; no rows give no rows.
     """
     profiled = profiles(docs, host)
     lines = profiled.select("row_no", "host", F.inline("lines"))
-    lost = lines.join(common_lines(profiled, max_documents, groups).select("host", "h"), ["host", "h"])
-    lost = lost.groupBy("row_no").agg(F.sum("n").alias("lost_words"), F.collect_set("h").alias("gone"))
+    lost = lines.join(common_lines(profiled, max_documents).select("host", "h"), ["host", "h"])
+    lost = lost.groupBy("row_no").agg(F.sum("n").alias("lost_words"), F.sort_array(F.collect_set("h")).alias("gone"))
     left = F.col("n_words") - F.col("lost_words")
     depleted = (left < MIN_WORDS) | (100 * left < MIN_LEFT_PERCENT * F.col("n_words"))
-    return profiled.drop("lines").join(lost, "row_no", "left").withColumn("kept", ~F.col("base_failed") & ~F.coalesce(depleted, F.lit(False)))
+    rows = profiled.drop("lines").join(lost, "row_no", "left").withColumn("depleted", F.coalesce(depleted, F.lit(False)))
+    rows = stored(rows, "quality_rules")
+    same = (F.col("spared.host") == rows["host"]) & F.col("spared.doc_id").eqNullSafe(rows["doc_id"]) & (F.col("spared.text_hash") == rows["text_hash"])
+    rows = rows.join(_one_of_each(rows.where("depleted and not base_failed")), same, "left")
+    spared = F.col("spared").isNotNull()
+    rows = rows.withColumns({"lost_words": F.when(~spared, F.col("lost_words")), "gone": F.when(~spared, F.col("gone"))})
+    return rows.withColumn("kept", ~F.col("base_failed") & (~F.col("depleted") | spared)).drop("spared", "depleted")
 
 
-def clean_documents(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS, groups: DataFrame | None = None) -> DataFrame:
+def clean_documents(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """docs without the rejected documents and without the common lines of the others; same columns.
 
-    groups are those of judged.
-
     Documents that lose no line pass unchanged.  Lines without a letter or digit, such as the braces
     of code, count as lost but stay in kept texts.  n_chars, if there is one, follows the text.
     """
-    changed = judged(docs, host, max_documents, groups).where("not kept or gone is not null")
+    changed = judged(docs, host, max_documents).where("not kept or gone is not null")
     changed = changed.groupBy("doc_id", "host", "text_hash").agg(F.first("gone").alias("gone"), F.min("kept").alias("kept"))
     changed = changed.select(F.struct("doc_id", "host", "text_hash", "gone", "kept").alias("change"))
     text, change = F.coalesce(docs["text"], F.lit("")), F.col("change")

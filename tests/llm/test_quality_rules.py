@@ -52,16 +52,15 @@ def test_common_lines_go_and_depleted_documents_with_them(spark):
     assert kept[210].text == copied  # copies of one document do not make its lines common
 
 
-def test_versions_of_one_document_count_as_one(spark):
+def test_one_of_many_versions_of_a_document_stays_whole(spark):
     notice = "All rights of this site are reserved by its owners"
     lines = [own_text(700 + k, 12) for k in range(15)]
     versions = [(k, "\n".join([*lines[:7], f"version {own_text(k, 3)}", *lines[7:]]), "a", 0, None) for k in range(40)]
     others = [(100 + k, f"{own_text(100 + k)}\n{notice}", "a", 0, None) for k in range(40)]
-    docs = spark.createDataFrame(versions + others, SCHEMA)
-    assert {r.doc_id for r in qr.clean_documents(docs, max_documents=30).collect()} == {r[0] for r in others}
-    groups = docs.where("doc_id < 40").selectExpr("doc_id", "xxhash64(text) as text_hash", "7L as group")
-    kept = {r.doc_id: r.text for r in qr.clean_documents(docs, max_documents=30, groups=groups).collect()}
-    assert kept == {r[0]: r[1].removesuffix(f"\n{notice}") for r in versions + others}
+    menus = [(200 + k, "\n".join([*(f"menu {own_text(900 + j, 3)}" for j in range(20)), own_text(k, 2)]), "a", 0, None) for k in range(40)]
+    docs = spark.createDataFrame([*versions, versions[0], *others, *menus], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in qr.clean_documents(docs, max_documents=30).collect()]
+    assert sorted(kept) == sorted([versions[0][:2]] * 2 + [(r[0], r[1].removesuffix(f"\n{notice}")) for r in others])
 
 
 def test_documents_that_share_many_lines_are_still_distinct(spark):
