@@ -7,8 +7,10 @@ order across all archives.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +20,12 @@ from shelterstar.llm.common import stored, table
 from shelterstar.session import new_run_dir
 
 CRLF = "\r\n"
+#: How every record begins, whatever its minor version.
+MARK = "WARC/1."
 #: Payloads of at least so many bytes are stored once.
 MIN_REVISIT_BYTES = 0
+#: About so many index entries are merged by one task.
+RANGE_ENTRIES = 100_000
 
 
 def _digest(payload: Column) -> Column:
@@ -41,8 +47,8 @@ def _utc_text(at: Column) -> Column:
     return F.concat(F.translate(clock.cast("string"), " ", "T"), F.lit("Z"))
 
 
-def write_archives(pages: DataFrame, path: str, captured_at: Column | None = None) -> str:
-    """Write a WARC record for each page (page_id, url, html) under path; returns the archives' run id.
+def write_archives(pages: DataFrame, path: str, captured_at: Column | None = None) -> None:
+    """Write a WARC record for each page (page_id, url, html) under path, in archives led by a warcinfo record.
 
     The payload is the html in UTF-8; null is empty.  Of pages with equal payloads the one with the
     smallest page_id has the response record, the others revisit it.  Pages without an id revisit
@@ -73,41 +79,120 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
         ("Content-Type", F.lit("application/http; msgtype=response")),
         ("Content-Length", F.octet_length(block).cast("string")),
     ]
-    head = F.concat(*(F.coalesce(F.concat(F.lit(f"{k}: "), v, F.lit(CRLF)), F.lit("")) for k, v in fields))
-    record = F.concat(F.lit(_mark(run)), head, F.lit(CRLF), block)
+    about = f"software: shelterstar{CRLF}format: WARC File Format 1.1{CRLF}"
+    archive = F.concat(F.lit(f"<urn:archive:{run}:"), F.spark_partition_id().cast("string"), F.lit(">"))
+    lead = [
+        ("WARC-Type", F.lit("warcinfo")),
+        ("WARC-Record-ID", archive),
+        ("WARC-Date", _utc_text(F.current_timestamp())),
+        ("Content-Type", F.lit("application/warc-fields")),
+        ("Content-Length", F.lit(str(len(about)))),
+    ]
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0  # of its partition, hence of its archive
+    record = F.concat(F.when(first, F.concat(_record(lead, F.lit(about)), F.lit(CRLF * 2))).otherwise(""), _record(fields, block))
     rows.sortWithinPartitions("key", "at", "page_id").select(record.alias("value")).write.option("lineSep", CRLF * 2).text(path)
-    return run
 
 
-def _mark(run: str) -> str:
-    """How every record of a run begins; no payload written earlier can contain the run's id."""
-    return f"WARC/1.1{CRLF}WARC-Warcinfo-ID: <urn:uuid:{run}>{CRLF}"
+def _record(fields: list[tuple[str, Column]], block: Column) -> Column:
+    """A record of these header fields, without those that are null."""
+    head = (F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit(CRLF)), F.lit("")) for name, value in fields)
+    return F.concat(F.lit(f"{MARK}1{CRLF}"), *head, F.lit(CRLF), block)
+
+
+def _field(name: str) -> Column:
+    """A field of the column head, null if missing or empty."""
+    return F.nullif(F.btrim(F.regexp_extract("head", rf"(?i)(?:^|\n){name}:([^\r\n]*)", 1)), F.lit(""))
+
+
+def rejoined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole records from the pieces (archive, value) between marks, in the order of each archive.
+
+    A record goes on over marks in its head or block until it has the length that it states.  One
+    that its archive cuts short is given back as far as it goes.
+    """
+    end, mark = CRLF.encode() * 2, MARK.encode()
+    current, held, size, wanted, ready = None, [], 0, None, 0
+    out: list[tuple[str, bytes]] = []
+
+    def pack() -> pa.RecordBatch:
+        names, values = zip(*out)
+        out.clear()
+        return pa.record_batch([pa.array(names, pa.string()), pa.array(values, pa.binary())], ["archive", "value"])
+
+    for batch in batches:
+        for archive, piece in zip(batch["archive"].to_pylist(), batch["value"].to_pylist()):
+            if held and archive != current:
+                out.append((current, b"".join(held)))
+                held = []
+            current = archive
+            if held:
+                piece = mark + piece
+            elif not piece.strip():
+                continue
+            else:
+                size, wanted = 0, None
+            held.append(piece)
+            size += len(piece)
+            if wanted is None and end in piece:
+                head = b"".join(held).partition(end)[0]
+                length = re.search(rb"(?i)\ncontent-length:[ \t]*([0-9]+)", head)
+                wanted = len(head) + len(end) + (int(length[1]) if length else 0)
+            if wanted is not None and size >= wanted:
+                out.append((archive, b"".join(held)))
+                held, ready = [], ready + size
+            if ready > 4 << 20:
+                yield pack()
+                ready = 0
+    if held:
+        out.append((current, b"".join(held)))
+    if out:
+        yield pack()
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The records under path as rows (archive, value), value without the mark.
+
+    Large archives are split at marks and read by many tasks.  If every piece of an archive has just
+    the length that its head states, the pieces are its records.  In other archives some record
+    contains a mark; one task goes through each of these from start to end.
+    """
+    text = spark.read.option("lineSep", MARK).text(path)
+    pieces = text.select(F.col("_metadata.file_path").alias("archive"), F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("n"), "value")
+    blank = F.btrim("value", F.lit(" \t\r\n")) == ""
+    heads = pieces.where(~blank).withColumn("head", F.substring_index("value", CRLF * 2, 1))
+    stated = F.octet_length("head") + _field("Content-Length").try_cast("long") + 8  # an empty line ends the head, two end the record
+    uneven = stored(heads.where(~stated.eqNullSafe(F.octet_length("value").cast("long"))).select("archive").distinct(), "web_archive")
+    even = pieces.where(~blank).join(uneven, "archive", "left_anti").select("archive", F.col("value").cast("binary").alias("value"))
+    ordered = pieces.join(uneven, "archive", "left_semi").repartition("archive").sortWithinPartitions("archive", "start", "n")
+    return even.union(ordered.select("archive", F.col("value").cast("binary").alias("value")).mapInArrow(rejoined, "archive string, value binary"))
 
 
-def read_archives(spark: SparkSession, path: str, run: str) -> DataFrame:
-    """The records of a run's archives, one row each, with payload (null for revisits) and the archive's name.
+def read_archives(spark: SparkSession, path: str) -> DataFrame:
+    """The records of all WARC archives under path, plain or gzipped, one row each.
 
-    Archives are split at record marks, so large ones are read by many tasks.  Size and digest of a
-    response are taken from its payload, those of a revisit from its headers.
+    payload is the body of an HTTP message as it was sent, the whole block of other records, and null
+    for revisits, whose size and digest come from their headers.  page_id and refers_to are null in
+    archives that write_archives did not write; record_id and refers_to_id hold for all.
     """
-    raw = spark.read.option("lineSep", _mark(run)).text(path).select("value", F.input_file_name().alias("archive")).where("value <> ''")
-    head = F.substring_index("value", CRLF * 2, 1)
-    rows = raw.select("archive", head.alias("head"), F.col("value").cast("binary").alias("raw"))
-    field = lambda name: F.nullif(F.regexp_extract("head", rf"(?:^|\n){name}: ([^\r\n]*)", 1), F.lit(""))
-    page = lambda name: F.regexp_extract(field(name), r":([^:>]*)>$", 1).try_cast("long")
-    block = F.substring(F.col("raw"), F.octet_length("head") + 5, field("Content-Length").cast("int"))
-    rows = rows.select("archive", "head", block.alias("block")).withColumn("http", F.substring_index(F.col("block").cast("string"), CRLF * 2, 1))
-    response = field("WARC-Type") == "response"
+    rows = _records(spark, path).withColumn("head", F.substring_index(F.col("value").cast("string"), CRLF * 2, 1))
+    page = lambda name: F.regexp_extract(_field(name), r"^<urn:page:[^:]*:(-?[0-9]+)>$", 1).try_cast("long")
+    block = F.substring(F.col("value"), F.octet_length("head") + 5, F.coalesce(_field("Content-Length").try_cast("int"), F.lit(0)))
+    rows = rows.select("archive", "head", block.alias("block"))
+    is_http = F.coalesce(F.startswith(F.lower(_field("Content-Type")), F.lit("application/http")), F.lit(False))
+    rows = rows.withColumn("http", F.when(is_http, F.substring_index(F.col("block").cast("string"), CRLF * 2, 1)))
+    body = F.when(is_http, F.substring(F.col("block"), F.octet_length("http") + 5, F.octet_length("block"))).otherwise(F.col("block"))
     rows = rows.select(
         "archive",
-        url_key(field("WARC-Target-URI")).alias("url_key"),
-        F.to_timestamp(field("WARC-Date")).alias("captured_at"),
+        url_key(_field("WARC-Target-URI")).alias("url_key"),
+        F.try_to_timestamp(_field("WARC-Date")).alias("captured_at"),
         page("WARC-Record-ID").alias("page_id"),
-        field("WARC-Type").alias("record_type"),
+        F.lower(_field("WARC-Type")).alias("record_type"),
         page("WARC-Refers-To").alias("refers_to"),
-        F.regexp_extract("http", r"\nContent-Length: ([0-9]+)", 1).cast("long").alias("stated_bytes"),
-        F.regexp_replace(field("WARC-Payload-Digest"), "^sha1:", "").alias("stated_digest"),
-        F.when(response, F.substring(F.col("block"), F.octet_length("http") + 5, F.octet_length("block"))).alias("payload"),
+        _field("WARC-Record-ID").alias("record_id"),
+        _field("WARC-Refers-To").alias("refers_to_id"),
+        F.regexp_extract("http", r"(?i)\ncontent-length:[ \t]*([0-9]+)", 1).try_cast("long").alias("stated_bytes"),
+        F.regexp_replace(_field("WARC-Payload-Digest"), "^sha1:", "").alias("stated_digest"),
+        F.when(~F.lower(_field("WARC-Type")).eqNullSafe("revisit"), body).alias("payload"),
     )
     size, digest = F.coalesce(F.octet_length("payload").cast("long"), "stated_bytes"), F.coalesce(_digest(F.col("payload")), "stated_digest")
     return rows.withColumn("payload_bytes", size).withColumn("payload_digest", digest).drop("stated_bytes", "stated_digest")
@@ -146,7 +231,8 @@ def capture_histories(index: DataFrame) -> DataFrame:
     """The index entries of all archives in order of URL key, time and page; same columns.
 
     Ranges of the order are dealt to tasks, also within a URL with very many captures, and each
-    task merges the runs of its range.  Nulls come first.
+    task merges the runs of its range.  There are so many ranges that each has about RANGE_ENTRIES
+    at most, however large the index.  It is read twice, so it should be a stored table.  Nulls come first.
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +248,8 @@ def capture_histories(index: DataFrame) -> DataFrame:
             run.sort()  # linear: pieces of a run arrive sorted
         yield from entries.take([entry[-1] for entry in merged(list(runs.values()))]).drop_columns(["order_at"]).to_batches()
 
-    ordered = index.withColumn("order_at", F.unix_micros("captured_at")).repartitionByRange("url_key", "captured_at", "page_id")
+    ranges = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(index.count() / RANGE_ENTRIES))
+    ordered = index.withColumn("order_at", F.unix_micros("captured_at")).repartitionByRange(ranges, "url_key", "captured_at", "page_id", "archive")
     return ordered.mapInArrow(merge, index.schema)
 
 
@@ -172,6 +259,7 @@ def page_captures(spark: SparkSession, folder: str) -> DataFrame:
     An empty table gives no rows; columns other than page_id, url and html are not read.
     """
     path = new_run_dir(spark, "web_archive")
-    run = write_archives(table(spark, folder, "pages"), path)
-    index = stored(read_archives(spark, path, run).drop("payload"), "web_archive")
+    write_archives(table(spark, folder, "pages"), path)
+    captures = read_archives(spark, path).where(F.col("record_type").isin("response", "revisit"))
+    index = stored(captures.drop("payload", "record_id", "refers_to_id"), "web_archive")
     return capture_histories(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")

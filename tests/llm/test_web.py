@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import itertools
 import random
@@ -18,8 +19,8 @@ def test_archives_give_back_every_page(spark, tmp_path):
     html = ["<p>one</p>", "<p>one</p>", None, "", "é\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n", "x" * 200_000, "\r\n", "<p>one</p>"]
     rows = [(9 - k, f"http://www.A.example.com:80/p{k % 3}?q#f" if k else None, h, "x") for k, h in enumerate(html)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, payload string")
-    run = wa.write_archives(pages, f"{tmp_path}/warc")
-    got = wa.read_archives(spark, f"{tmp_path}/warc", run)
+    wa.write_archives(pages, f"{tmp_path}/warc")
+    got = wa.read_archives(spark, f"{tmp_path}/warc").where("record_type <> 'warcinfo'")
     records = {r.page_id: r for r in got.collect()}
     assert len(records) == got.count() == len(rows)
     payloads = {page: (h or "").encode() for page, _, h, _ in rows}
@@ -33,13 +34,59 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert records[8].url_key == "com,example,a)/p1?q"
 
 
+def by_hand(kind: str, name: str, block: bytes, more: str = "") -> bytes:
+    http = "Content-Type: application/http\r\n" if kind in ("response", "revisit") else ""
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:uuid:{name}>\r\nWARC-Date: 2020-02-03T04:05:06Z\r\n{http}{more}content-length:{len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_writers(spark, tmp_path):
+    inner = by_hand("resource", "inner", b"looks like a record")  # archives made up for the test
+    page = lambda body: b"HTTP/1.1 200 OK\r\nX: y\r\n\r\n" + body
+    records = {
+        "a": by_hand("warcinfo", "a", b"software: other\r\n"),
+        "b": by_hand("response", "b", page(inner * 3 + b"WARC/1."), "WARC-Target-URI: http://x.org/WARC/1.0/WARC/1.1\r\n"),
+        "c": by_hand("revisit", "c", page(b""), "WARC-Refers-To: <urn:uuid:b>\r\nWARC-Payload-Digest: sha1:ABC\r\n"),
+        "d": by_hand("resource", "d", bytes(range(256)) * 9),
+        "e": by_hand("response", "e", page(b"")),
+    }
+    want = {"a": b"software: other\r\n", "b": inner * 3 + b"WARC/1.", "c": None, "d": bytes(range(256)) * 9, "e": b""}
+    (tmp_path / "w").mkdir()
+    (tmp_path / "w" / "one.warc").write_bytes(b"".join(records.values()))
+    (tmp_path / "w" / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, records.values())))
+    (tmp_path / "w" / "cut.warc").write_bytes(records["d"] + records["d"][:-1000])
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for split in (size, "300b"):  # the second cuts archives within their records
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            got = wa.read_archives(spark, f"{tmp_path}/w").collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        for name in ("one.warc", "two.warc.gz"):
+            own = {r.record_id[10:-1]: r for r in got if r.archive.endswith(name)}
+            assert {k: r.payload and bytes(r.payload) for k, r in own.items()} == {k: v for k, v in want.items()}
+            assert own["b"].url_key == "org,x)/warc/1.0/warc/1.1" and own["b"].captured_at.year == 2020
+            assert (own["c"].refers_to_id, own["c"].payload_digest, own["c"].page_id) == ("<urn:uuid:b>", "ABC", None)
+        assert sorted(r.payload_bytes for r in got if r.archive.endswith("cut.warc")) == [256 * 9 - 996, 256 * 9]
+        assert len(got) == 12
+
+
+def test_every_archive_begins_with_a_warcinfo_record(spark, tmp_path):
+    pages = spark.range(40).selectExpr("id as page_id", "concat('http://a.org/', id) as url", "repeat('x', int(id)) as html").repartition(4)
+    wa.write_archives(pages, f"{tmp_path}/warc")
+    files = [f.read_bytes() for f in (tmp_path / "warc").glob("part-*") if f.stat().st_size]
+    assert files and all(f.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") and f.count(b"WARC-Type: warcinfo") == 1 for f in files)
+    names = [r.record_id for r in wa.read_archives(spark, f"{tmp_path}/warc").collect()]
+    assert len(set(names)) == len(names) == 40 + len(files)
+
+
 def test_pages_without_an_id_and_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([(None, "u", "same"), (4, "u", "same"), (None, None, None)], "page_id long, url string, html string")
-    run = wa.write_archives(pages, f"{tmp_path}/a")
-    found = wa.read_archives(spark, f"{tmp_path}/a", run).select("page_id", "record_type", "refers_to").collect()
+    wa.write_archives(pages, f"{tmp_path}/a")
+    found = wa.read_archives(spark, f"{tmp_path}/a").where("record_type <> 'warcinfo'").select("page_id", "record_type", "refers_to").collect()
     assert {tuple(r) for r in found} == {(None, "revisit", 4), (4, "response", None), (None, "response", None)} and len(found) == 3
-    run = wa.write_archives(pages.where("page_id > 9"), f"{tmp_path}/b")
-    assert wa.capture_histories(wa.read_archives(spark, f"{tmp_path}/b", run).drop("payload")).count() == 0
+    wa.write_archives(pages.where("page_id > 9"), f"{tmp_path}/b")
+    assert wa.capture_histories(wa.read_archives(spark, f"{tmp_path}/b").where("record_type <> 'warcinfo'").drop("payload")).count() == 0
 
 
 def test_capture_times_keep_in_any_session_zone(spark, tmp_path):
@@ -48,8 +95,8 @@ def test_capture_times_keep_in_any_session_zone(spark, tmp_path):
     try:
         seconds = [1_730_613_600, 1_730_615_400, 1_730_617_200, 1_710_054_000]  # around both changes of the clocks
         pages = spark.createDataFrame([(s, "u", str(s)) for s in seconds], "page_id long, url string, html string")
-        run = wa.write_archives(pages, f"{tmp_path}/warc", F.timestamp_seconds("page_id"))
-        got = wa.read_archives(spark, f"{tmp_path}/warc", run).select("page_id", F.unix_seconds("captured_at")).collect()
+        wa.write_archives(pages, f"{tmp_path}/warc", F.timestamp_seconds("page_id"))
+        got = wa.read_archives(spark, f"{tmp_path}/warc").where("record_type <> 'warcinfo'").select("page_id", F.unix_seconds("captured_at")).collect()
         head = spark.read.text(f"{tmp_path}/warc").where("value = 'WARC-Date: 2024-11-03T06:00:00Z'").count()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
