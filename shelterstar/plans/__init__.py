@@ -8,6 +8,7 @@
 * ``exports``, ``flat`` -- raw CSV ingest and the flat CSV job;
 * ``arrival`` -- how late rows reach the exports;
 * ``change_points`` -- weeks in which a site's counts shift;
+* ``cube`` -- counts at every level of detail;
 * ``normalize`` -- third normal form.
 
 Each ``*_sql`` module holds plain SQL statements of the same results, used by the tests.

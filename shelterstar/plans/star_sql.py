@@ -331,3 +331,10 @@ OUTCOMES_BY_SITE_AND_WEEK_SQL = CLEAN_STAR_ROWS_CTE + _WITH_EXPORT + """
 SELECT site, CAST(date_trunc('week', ts) AS DATE) AS week_start, count(*) AS ct,
   count(*) FILTER (WHERE export_date > CAST(date_trunc('week', ts) AS DATE) + 13) AS arrived_later
 FROM g GROUP BY 1, 2"""
+
+OUTCOME_CUBE_SQL = CLEAN_STAR_ROWS_CTE + r"""
+, located AS (
+  SELECT regexp_extract(o.export_file, '^(site\d+)_', 1) AS site, c.animal_type, c.outcome_type_id, CAST(year(c.ts) AS SMALLINT) AS year
+  FROM clean_star_rows c JOIN outcome_rows o USING (src_row))
+SELECT site, animal_type, outcome_type_id, year, grouping(site, animal_type, outcome_type_id, year) AS totalled, count(*) AS ct
+FROM located GROUP BY CUBE (site, animal_type, outcome_type_id, year)"""
