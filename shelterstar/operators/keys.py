live_feed_star_load: number rows within pages in one shuffle

Symptom: The star load shuffled its records twice for every numbering: once to look up how many rows lie before their page, and once more to number them within it.
Evidence: The null-safe join and the window asked for different partitionings, so records with all their columns (about 95 MB of 0.04 GB input) were written twice, for the animal dimension and for the fact.
Fix: Rows are joined and numbered by one struct of their page keys. It is never null and its null fields compare equal, so Spark sorts the joined rows where they are. Numbering without a bucket column is as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1853 -> 1337 s, shuffle 7.90 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.24 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 336 -> 403 MB; at 6 GB of input CPU 7620 -> 6169 s, shuffle 49.11 -> 32.03 GB, spill 7.22 -> 6.50 GB, read 14.57 -> 13.54 GB, longest task 62 -> 53 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 1623 -> 1580 s, shuffle 7.90 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 2.24 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -19,16 +19,23 @@ from pyspark.sql import functions as F
 _BUCKET = "__bucket"
 _BASE = "__base"
 _COUNT = "__n"
+_PLACE = "__bucket_place"
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on the named columns where null matches null; keeps the left key columns."""
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", never_null: bool = False
+) -> DataFrame:
+    """Equi-join on the named columns where null matches null; keeps the left key columns.
+
+    Keys that are never_null are compared by plain equality, so that a window over them after the
+    join needs no shuffle of its own.
+    """
     if not keys:
         raise ValueError("a join needs at least one key column")
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:
-        term = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        term = left[k] == renamed[f"__r_{k}"] if never_null else left[k].eqNullSafe(renamed[f"__r_{k}"])
         cond = term if cond is None else cond & term
     joined = left.join(renamed, cond, how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
@@ -99,9 +106,14 @@ def number_rows(
     keys = [*partition_cols, *prefix_cols, bucket]
     counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COUNT))
     offsets = _bucket_offsets(counts, partition_cols, prefix_cols, bucket, two_level=bucket_col is None)
-    joined = null_safe_join(b, offsets, keys)
-    rw = Window.partitionBy(*keys).orderBy(order_col, *tie_cols)
-    numbered = joined.withColumn(out_col, (F.col(_BASE) + F.row_number().over(rw)).cast("bigint")).drop(_BASE)
+    if bucket_col is None:
+        joined, place = null_safe_join(b, offsets, keys), keys
+    else:
+        # A struct is never null and its null fields compare equal: join and window share one shuffle.
+        struct, place = F.struct(*keys).alias(_PLACE), [_PLACE]
+        joined = null_safe_join(b.select("*", struct), offsets.select(struct, _BASE), place, never_null=True)
+    rw = Window.partitionBy(*place).orderBy(order_col, *tie_cols)
+    numbered = joined.withColumn(out_col, (F.col(_BASE) + F.row_number().over(rw)).cast("bigint")).drop(_PLACE, _BASE)
     return numbered.drop(_BUCKET) if bucket == _BUCKET else numbered
 
 

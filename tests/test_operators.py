@@ -48,6 +48,34 @@ def test_number_rows_with_prefix_and_bucket_column(spark):
     assert [r[3] for r in got] == [1, 2, 3, 4, 5, 6]
 
 
+def test_number_rows_with_null_keys_and_repeated_rows(spark):
+    rows = [(g, f, p, o) for g in ("a", None) for f in ("f1", None) for p in (0, 100, None) for o in (0, 1, 1, None)]
+    df = spark.createDataFrame(rows, "g string, feed string, page bigint, pos int").repartition(5)
+    numbered = number_rows(df, "pos", "n", partition_cols=["g"], prefix_cols=["feed"], bucket_col="page").collect()
+
+    def nulls_first(row):
+        return [(v is not None, v or 0) for v in (row.page, row.pos)]
+
+    for g in ("a", None):
+        got = sorted((r for r in numbered if r.g == g), key=lambda r: r.n)
+        assert [r.n for r in got] == list(range(1, 25))
+        assert got == sorted(got, key=lambda r: (r.feed is not None, nulls_first(r)))
+
+
+def test_number_rows_shuffles_the_rows_once(spark, tmp_path):
+    spark.createDataFrame([("f1", 0, 0, "x")], "feed string, page bigint, pos int, v string").write.parquet(f"{tmp_path}/rows")
+    stored = spark.read.parquet(f"{tmp_path}/rows")
+    most = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = number_rows(stored, "pos", "n", partition_cols=["feed"], bucket_col="page")
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    # two shuffles count the pages and sum them up; one brings the sums and one the rows to the join
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 4
+
+
 def test_number_rows_on_empty_input(spark):
     df = spark.createDataFrame([], "o bigint")
     assert number_rows(df, "o", "n").count() == 0
