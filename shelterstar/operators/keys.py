fct_keyed: number facts after their keys are looked up

Symptom: The snapshot fact shuffled whole records, names and breeds included, only to number them.
Evidence: Records were numbered first and joined to the dimensions afterwards, so every column needed for the joins went through the numbering shuffle as well.
Fix: The dimension keys are looked up first, and only the record's place and its three keys are shuffled for the numbering. Page sizes are counted from the cleaned records, so the joins are not computed twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1337 -> 1399 s, shuffle 7.31 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 268 -> 269 MB; at 6 GB of input CPU 5793 -> 5631 s, shuffle 45.47 -> 29.01 GB, spill 2.37 -> 2.37 GB, read 9.38 -> 9.38 GB, longest task 74 -> 78 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1375 -> 1224 s, shuffle 7.31 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 268 -> 269 MB.

@@ -81,6 +81,7 @@ def number_rows(
     bucket_col: str | None = None,
     width: int | None = None,
     target_buckets: int = 1 << 16,
+    sizes_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add out_col: 1-based position of each row ordered by
     (prefix_cols, bucket_col, order_col, tie_cols) within each partition_cols group, no gaps.
@@ -91,6 +92,8 @@ def number_rows(
     over the column's range so that there are at most target_buckets buckets.  With
     bucket_col (for example the page a record came from), that column is the bucket.  Then
     one partial aggregate counts bucket sizes and one shuffle numbers rows within buckets.
+    sizes_from, only with bucket_col, is a table with as many rows in every bucket as df: it is
+    counted instead where df would have to be computed twice.
     """
     bucket = _BUCKET
     if bucket_col is not None:
@@ -104,7 +107,7 @@ def number_rows(
         width = max(1, -(-(int(hi) - int(lo) + 1) // target_buckets))
         b = df.withColumn(_BUCKET, ((F.col(order_col) - F.lit(lo)) / F.lit(width)).cast("bigint"))
     keys = [*partition_cols, *prefix_cols, bucket]
-    counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COUNT))
+    counts = (b if sizes_from is None else sizes_from).groupBy(*keys).agg(F.count(F.lit(1)).alias(_COUNT))
     offsets = _bucket_offsets(counts, partition_cols, prefix_cols, bucket, two_level=bucket_col is None)
     if bucket_col is None:
         joined, place = null_safe_join(b, offsets, keys), keys

@@ -110,13 +110,17 @@ def dim_observed_outcomes_from(clean: DataFrame) -> DataFrame:
 
 
 def fct_keyed_from(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Each record with its three dimension keys (null-safe lookups on all columns)."""
+    """Each record with its three dimension keys (null-safe lookups on all columns).
+
+    Records are numbered last, when their keys stand for their values and little is left to shuffle.
+    """
+    facts = null_safe_join(clean, dims["dim_months"], ["snapshot_date", "year_recorded", "month_recorded"])
+    facts = null_safe_join(facts, dims["dim_observed_outcomes"], ["snapshot_date", "outcome_type"])
+    facts = null_safe_join(facts, dims["dim_animal_versions"], ["snapshot_date", *ANIMAL_VERSION_COLS])
     facts = number_rows(
-        clean, "position", "outcome_id", partition_cols=["snapshot_date"], prefix_cols=["feed"], bucket_col="page_offset"
+        facts.select(*RECORD_KEY, "animal_key", "date_key", "outcome_type_key"), "position", "outcome_id",
+        partition_cols=["snapshot_date"], prefix_cols=["feed"], bucket_col="page_offset", sizes_from=clean,
     )
-    facts = null_safe_join(facts, dims["dim_animal_versions"], ["snapshot_date", *ANIMAL_VERSION_COLS])
-    facts = null_safe_join(facts, dims["dim_months"], ["snapshot_date", "year_recorded", "month_recorded"])
-    facts = null_safe_join(facts, dims["dim_observed_outcomes"], ["snapshot_date", "outcome_type"])
     return facts.select("snapshot_date", "outcome_id", "animal_key", "date_key", "outcome_type_key")
 
 

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from shelterstar.operators import keys
 from shelterstar.plans import snapshot as P, snapshot_sql as S
 from shelterstar.sources import feed
 from shelterstar.sources.tables import read_feed_pages
@@ -132,6 +133,23 @@ def test_refresh_checks_find_injected_violations(spark):
     assert not any(p.startswith("fct_keyed.animal_key") for p in problems)
 
 
+def test_facts_are_numbered_without_their_values(spark, monkeypatch):
+    numbered = []
+
+    def number_rows(df, *args, **kwargs):
+        numbered.append(set(df.columns))
+        return keys.number_rows(df, *args, **kwargs)
+
+    monkeypatch.setattr(P, "number_rows", number_rows)
+    # records made up for the test: one comes back on the next page, one has no values at all
+    bo = {"animal_id": "A2", "name": "Bo", "monthyear": "2024-01-03T00:00:00", "outcome_type": "Adoption"}
+    rows, _ = feed.snapshot_rows(_pages(spark, [_page(0, 0, [bo, {}]), _page(1, 2, [{"animal_id": "A1"}, bo]), _page(2, 4, [{}])]))
+    clean = P.clean_snapshot_from(rows).cache()
+    got = sorted(tuple(r)[1:] for r in P.fct_keyed_from(clean, P.snapshot_dimensions_from(clean)).collect())
+    assert got == [(1, 1, 1, 1), (2, 2, 2, 2), (3, 3, 2, 2), (4, 1, 1, 1), (5, 2, 2, 2)]
+    assert len(numbered) == 1 and not numbered[0] & set(P.ANIMAL_VERSION_COLS)
+
+
 def test_failed_rerun_retires_its_own_rows_only(spark):
     path, rec = tempfile.mkdtemp(prefix="snapshot-") + "/snap", [{"animal_id": "A1"}]
     other = tuple("site01" if v == "site00" else v for v in _page(9, 0, [{"animal_id": "C1"}]))
