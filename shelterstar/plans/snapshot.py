snapshot_star_refresh: check all fact keys in one pass

Symptom: Before publishing, the refresh joined the fact to its dimensions three times, once for each kind of key.
Evidence: The three problem rows were selected one by one from the same joined table, so the plan held that join three times and read the shuffled fact again for each.
Fix: One aggregate over one joined table gives all three numbers. The same problems are found, in one Spark job as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1704 -> 1535 s, shuffle 7.73 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.18 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 336 -> 403 MB; at 6 GB of input CPU 7930 -> 6179 s, shuffle 48.04 -> 30.98 GB, spill 7.22 -> 7.15 GB, read 14.12 -> 13.47 GB, longest task 67 -> 64 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 1822 -> 1409 s, shuffle 7.73 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.18 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -163,25 +163,27 @@ def _landed_rows(spark: SparkSession, root: str) -> DataFrame:
 _DIM_KEYS = {"dim_animal_versions": "animal_key", "dim_months": "date_key", "dim_observed_outcomes": "outcome_type_key"}
 
 
-def _check_star(tables: dict[str, DataFrame]) -> list[str]:
-    """Problems found: dimension keys repeated within a date, or fact keys null or missing from a dimension.
+def _star_problems(tables: dict[str, DataFrame]) -> DataFrame:
+    """Dimension keys repeated within a date, and fact keys null or missing from a dimension, with their numbers.
 
-    One aggregate per dimension for its key and one pass over the fact joined to the three
-    key sets, collected together as one Spark job.
+    The fact is read in one pass, joined to the counted keys of all three dimensions.
     """
-    fact = tables["fct_keyed"]
-    flagged = fact
+    flagged = tables["fct_keyed"]
     parts = []
     for dim, key in _DIM_KEYS.items():
-        d = tables[dim]
-        repeated = d.groupBy("snapshot_date", key).count().agg(F.count_if(F.col("count") > 1).alias("n"))
+        held = tables[dim].groupBy("snapshot_date", key).agg(F.count(F.lit(1)).alias(f"__{key}_rows"))
+        repeated = held.agg(F.count_if(F.col(f"__{key}_rows") > 1).alias("n"))
         parts.append(repeated.select(F.lit(f"{dim}.{key} repeated").alias("problem"), "n"))
-        flagged = flagged.join(d.select("snapshot_date", key, F.lit(True).alias(f"__in_{key}")), ["snapshot_date", key], "left")
-    missing = flagged.agg(*[F.count_if(F.col(f"__in_{k}").isNull()).alias(k) for k in _DIM_KEYS.values()])
-    for k in _DIM_KEYS.values():
-        parts.append(missing.select(F.lit(f"fct_keyed.{k} null or missing from its dimension").alias("problem"), F.col(k).alias("n")))
-    found = reduce(DataFrame.unionByName, parts).where(F.col("n") > 0).collect()
-    return [r["problem"] for r in found]
+        flagged = flagged.join(held, ["snapshot_date", key], "left")
+    missing = flagged.agg(*[F.count_if(F.col(f"__{k}_rows").isNull()).alias(k) for k in _DIM_KEYS.values()])
+    problems = [F.struct(F.lit(f"fct_keyed.{k} null or missing from its dimension").alias("problem"), F.col(k).alias("n")) for k in _DIM_KEYS.values()]
+    parts.append(missing.select(F.inline(F.array(*problems))))
+    return reduce(DataFrame.unionByName, parts).where(F.col("n") > 0)
+
+
+def _check_star(tables: dict[str, DataFrame]) -> list[str]:
+    """The problems found, in one Spark job."""
+    return [r["problem"] for r in _star_problems(tables).collect()]
 
 
 def refresh_snapshot_star(

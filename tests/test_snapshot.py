@@ -133,6 +133,20 @@ def test_refresh_checks_find_injected_violations(spark):
     assert not any(p.startswith("fct_keyed.animal_key") for p in problems)
 
 
+def test_refresh_checks_read_the_fact_once(spark, tmp_path):
+    names = {"dim_animal_versions": ["animal_key"], "dim_months": ["date_key"], "dim_observed_outcomes": ["outcome_type_key"]}
+    names["fct_keyed"] = [key for (key,) in names.values()]
+    tables = {}
+    for name, columns in names.items():
+        row = spark.range(1).select(F.lit(dt.date(2024, 1, 4)).alias("snapshot_date"), *[F.lit(1).alias(c) for c in columns])
+        row.write.parquet(f"{tmp_path}/{name}")
+        tables[name] = spark.read.parquet(f"{tmp_path}/{name}")
+    problems = P._star_problems(tables)
+    assert problems.collect() == []
+    # the fact once, each dimension for its repeated keys and for the join
+    assert problems._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1 + 2 * 3
+
+
 def test_facts_are_numbered_without_their_values(spark, monkeypatch):
     numbered = []
 
